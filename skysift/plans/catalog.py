@@ -196,3 +196,138 @@ def colour_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Colour indices and concentration for every object."""
     photo = _photo(spark, folder)
     return with_colours(photo).select("objid", "u_g", "g_r", "r_i", "i_z", "u_r", "concentration")
+
+
+# Reference SQL (DuckDB dialect) stating what the catalog jobs return, over
+# views named after the input tables. Tests compare the jobs with them.
+
+HAVERSINE_DEG = """degrees(2 * asin(least(1.0, sqrt(
+    pow(sin(radians({d2} - {d1}) / 2), 2)
+    + cos(radians({d1})) * cos(radians({d2})) * pow(sin(radians({r2} - {r1}) / 2), 2)))))"""
+
+SURVEY_TARGETS_SQL = """
+SELECT p.objid, p.ra, p.dec, p.u, p.g, p.r, p.i, p.z, p.petroRad_r, p.petroR50_r, p.petroR90_r,
+       p.deVAB_r, p.expAB_r, p.lnLDeV_r, p.lnLExp_r, p.lnLStar_r, p.fracDeV_r,
+       s.z AS redshift, s.zErr, s.velDisp, s.velDispErr
+FROM photo_obj p JOIN spec_obj s ON s.bestobjid = p.objid
+WHERE p.clean = 1 AND p.r BETWEEN 14 AND 17.77 AND NOT isnan(p.r)
+  AND s.z BETWEEN 0.02 AND 0.25 AND NOT isnan(s.z) AND s.zWarning = 0 AND s.class = 'GALAXY'
+"""
+
+SURVEY_TARGETS_FAINT_SQL = """
+SELECT p.objid, p.ra, p.dec, p.u, p.g, p.r, p.i, p.z, p.petroRad_r, p.petroR50_r, p.petroR90_r,
+       p.deVAB_r, p.expAB_r, p.lnLDeV_r, p.lnLExp_r, p.lnLStar_r, p.fracDeV_r,
+       s.z AS redshift, s.zErr, s.velDisp, s.velDispErr
+FROM photo_obj p JOIN spec_obj s ON s.bestobjid = p.objid
+WHERE p.clean = 1 AND p.r BETWEEN 14 AND 19.5 AND NOT isnan(p.r)
+  AND s.z BETWEEN 0.02 AND 0.25 AND NOT isnan(s.z) AND s.zWarning = 0
+  AND """ + HAVERSINE_DEG.format(d1="p.dec", d2="-1.0", r1="p.ra", r2="300.0") + """ < 1.0
+"""
+
+JOIN_PHOTO_SPEC_SQL = """
+SELECT s.specobjid, p.objid, p.run, s.class, s.zWarning, s.z
+FROM photo_obj p JOIN spec_obj s ON s.bestobjid = p.objid
+"""
+
+CONE_SEARCH_SQL = """
+SELECT objid, ra, dec, sep * 60 AS sep_arcmin FROM (
+  SELECT objid, ra, dec, """ + HAVERSINE_DEG.format(d1="dec", d2="-1.0", r1="ra", r2="300.0") + """ AS sep
+  FROM photo_obj) WHERE sep < 0.5
+"""
+
+READ_VOTES_SQL = """
+SELECT dr7objid AS gz2_objid,
+       CASE WHEN isnan(ra) THEN NULL ELSE ra END AS gz2_ra,
+       CASE WHEN isnan(dec) THEN NULL ELSE dec END AS gz2_dec,
+       CASE WHEN isnan(t01_smooth_or_features_a01_smooth_fraction) THEN NULL ELSE t01_smooth_or_features_a01_smooth_fraction END AS t01_smooth_or_features_a01_smooth_fraction,
+       CASE WHEN isnan(t01_smooth_or_features_a02_features_or_disk_fraction) THEN NULL ELSE t01_smooth_or_features_a02_features_or_disk_fraction END AS t01_smooth_or_features_a02_features_or_disk_fraction,
+       CASE WHEN isnan(t01_smooth_or_features_a03_star_or_artifact_fraction) THEN NULL ELSE t01_smooth_or_features_a03_star_or_artifact_fraction END AS t01_smooth_or_features_a03_star_or_artifact_fraction,
+       CASE WHEN isnan(t03_bar_a06_bar_fraction) THEN NULL ELSE t03_bar_a06_bar_fraction END AS t03_bar_a06_bar_fraction,
+       CASE WHEN isnan(t03_bar_a07_no_bar_fraction) THEN NULL ELSE t03_bar_a07_no_bar_fraction END AS t03_bar_a07_no_bar_fraction,
+       CASE WHEN isnan(t04_spiral_a08_spiral_fraction) THEN NULL ELSE t04_spiral_a08_spiral_fraction END AS t04_spiral_a08_spiral_fraction,
+       CASE WHEN isnan(t04_spiral_a09_no_spiral_fraction) THEN NULL ELSE t04_spiral_a09_no_spiral_fraction END AS t04_spiral_a09_no_spiral_fraction,
+       total_votes AS total_votes_gz2
+FROM zoo_votes
+"""
+
+VOTE_RULE_SQL = """CASE
+    WHEN {votes} < 20 THEN 'Uncertain'
+    WHEN {s} >= 0.8 AND {d} >= 0.8 THEN 'Lenticular'
+    WHEN {s} >= 0.8 THEN 'Elliptical'
+    WHEN {d} >= 0.8 AND {sp} >= 0.8 THEN 'Spiral'
+    WHEN {d} >= 0.8 THEN 'Irregular'
+    ELSE 'Uncertain' END"""
+
+
+def _nn(c: str) -> str:
+    return f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
+
+
+VOTE_RULE = VOTE_RULE_SQL.format(
+    votes="total_votes", s=_nn("t01_smooth_or_features_a01_smooth_fraction"),
+    d=_nn("t01_smooth_or_features_a02_features_or_disk_fraction"), sp=_nn("t04_spiral_a08_spiral_fraction"))
+
+LABEL_VOTES_SQL = f"""
+SELECT DISTINCT dr7objid, {VOTE_RULE} AS morph_class FROM zoo_votes
+"""
+
+SKY_CROSSMATCH_SQL = """
+WITH v AS (SELECT DISTINCT dr7objid, ra, dec FROM zoo_votes),
+pairs AS (
+  SELECT p.objid, v.dr7objid,
+         """ + HAVERSINE_DEG.format(d1="p.dec", d2="v.dec", r1="p.ra", r2="v.ra") + """ * 3600 AS sep_arcsec
+  FROM photo_obj p JOIN v ON abs(v.dec - p.dec) < 2.0 / 3600)
+SELECT objid, dr7objid, sep_arcsec FROM pairs WHERE sep_arcsec <= 1.0
+QUALIFY row_number() OVER (PARTITION BY objid ORDER BY sep_arcsec, dr7objid) = 1
+"""
+
+LABELLED_ROWS_CTE = """
+targets AS (""" + SURVEY_TARGETS_SQL + """),
+v AS (SELECT DISTINCT * FROM zoo_votes),
+pairs AS (
+  SELECT t.objid, v.dr7objid,
+         """ + HAVERSINE_DEG.format(d1="t.dec", d2="v.dec", r1="t.ra", r2="v.ra") + """ * 3600 AS sep
+  FROM (SELECT DISTINCT objid, ra, dec FROM targets) t JOIN v ON abs(v.dec - t.dec) < 2.0 / 3600),
+best AS (
+  SELECT objid, dr7objid FROM pairs WHERE sep <= 1.0
+  QUALIFY row_number() OVER (PARTITION BY objid ORDER BY sep, dr7objid) = 1),
+labelled AS (
+  SELECT t.*, v.dr7objid AS gz2_objid, v.ra AS gz2_ra, v.dec AS gz2_dec,
+         """ + ", ".join(f"{_nn(c)} AS {c}" for c in (
+    "t01_smooth_or_features_a01_smooth_fraction", "t01_smooth_or_features_a02_features_or_disk_fraction",
+    "t01_smooth_or_features_a03_star_or_artifact_fraction", "t03_bar_a06_bar_fraction",
+    "t03_bar_a07_no_bar_fraction", "t04_spiral_a08_spiral_fraction", "t04_spiral_a09_no_spiral_fraction")) + """,
+         v.total_votes AS total_votes_gz2, """ + VOTE_RULE.replace("total_votes", "v.total_votes").replace(
+    "isnan(t0", "isnan(v.t0").replace("ELSE t0", "ELSE v.t0") + """ AS morph_class
+  FROM targets t JOIN best b ON b.objid = t.objid JOIN v ON v.dr7objid = b.dr7objid),
+catalog AS (SELECT * FROM labelled WHERE morph_class <> 'Uncertain')
+"""
+
+BUILD_LABELLED_CATALOG_SQL = "WITH " + LABELLED_ROWS_CTE + "SELECT * FROM catalog"
+
+BUILD_LABELLED_CATALOG_BY_ID_SQL = f"""
+SELECT * FROM (
+  SELECT t.objid, t.redshift, v.dr7objid, {VOTE_RULE.replace("total_votes", "v.total_votes")} AS morph_class
+  FROM ({SURVEY_TARGETS_SQL}) t JOIN zoo_votes v ON v.objid = t.objid)
+WHERE morph_class <> 'Uncertain'
+"""
+
+HEADLINE_CLASS_SUMMARY_SQL = "WITH " + LABELLED_ROWS_CTE + """
+SELECT morph_class, count(*) AS n,
+       quantile_cont(CASE WHEN NOT isnan(g - r) THEN g - r END, 0.5) AS median_g_r,
+       quantile_cont(CASE WHEN petroR50_r <> 0 AND NOT isnan(petroR90_r / petroR50_r)
+                     THEN petroR90_r / petroR50_r END, 0.5) AS median_concentration
+FROM catalog GROUP BY morph_class
+"""
+
+CLASS_DISTRIBUTION_SQL = "WITH " + LABELLED_ROWS_CTE + """
+SELECT morph_class, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM catalog GROUP BY morph_class ORDER BY n DESC, morph_class
+"""
+
+COLOUR_CONCENTRATION_SQL = """
+SELECT objid, u - g AS u_g, g - r AS g_r, r - i AS r_i, i - z AS i_z, u - r AS u_r,
+       CASE WHEN petroR50_r = 0 THEN NULL ELSE petroR90_r / petroR50_r END AS concentration
+FROM (SELECT objid, """ + ", ".join(f"{_nn(c)} AS {c}" for c in (
+    "u", "g", "r", "i", "z", "petroR50_r", "petroR90_r")) + """ FROM photo_obj)
+"""
