@@ -77,12 +77,26 @@ def image_struct(arrays: list[np.ndarray | None]) -> pa.Array:
 
 def image_arrays(column: pa.Array) -> list[np.ndarray | None]:
     """Arrays (h, w, c) from an Arrow column of image structs."""
+    if isinstance(column, pa.ChunkedArray):
+        column = column.combine_chunks()
+    n = len(column)
+    if n == 0:
+        return []
+    valid = column.is_valid().to_numpy(zero_copy_only=False)
+    hs = column.field("height").to_numpy(zero_copy_only=False)
+    ws = column.field("width").to_numpy(zero_copy_only=False)
+    cs = column.field("channels").to_numpy(zero_copy_only=False)
+    data = column.field("data")
+    data_valid = data.is_valid().to_numpy(zero_copy_only=False)
+    offsets = data.offsets.to_numpy()
+    values = data.values.to_numpy(zero_copy_only=False).astype(np.float32, copy=False)
     out = []
-    for rec in column.to_pylist():
-        if rec is None or rec["data"] is None:
+    for k in range(n):
+        if not valid[k] or not data_valid[k]:
             out.append(None)
         else:
-            out.append(np.asarray(rec["data"], dtype=np.float32).reshape(rec["height"], rec["width"], rec["channels"]))
+            flat = values[offsets[k]:offsets[k + 1]]
+            out.append(flat.reshape(int(hs[k]), int(ws[k]), int(cs[k])))
     return out
 
 
