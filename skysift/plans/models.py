@@ -205,3 +205,90 @@ def train_fusion(spark: SparkSession, folder: str) -> dict:
 def train_fusion_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predictions of the late-fusion classifier (features and images) on test objects."""
     return train_fusion(spark, folder)["predictions"]
+
+
+# ---------------------------------------------------------------- balancing
+
+def smote_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Training features, scaled on themselves, balanced by SMOTE."""
+    ft = build_feature_table(spark, folder)
+    split = sm.stratified_split(feature_units(ft))
+    train = _first_per_objid(ft).join(split.where(F.col("split") == "train").select("objid"), "objid")
+    means, scales = scaler_values(fit_scaler(train))
+    scaled = apply_scaler(train, means, scales, out_col="vec")
+    out = smote(scaled.select("objid", "morph_class", "vec"))
+    return out.select("objid", "morph_class", F.col("vec").alias("features"), "is_synthetic", "parent_a", "parent_b")
+
+
+def smote_multimodal(spark: SparkSession, folder: str) -> DataFrame:
+    """Training rows balanced over scaled features and pixels together; pixels clipped to [0, 1]."""
+    aligned = align(build_feature_table(spark, folder), preprocess_image_set(spark, folder))
+    split = sm.stratified_split(aligned.select("objid", "morph_class"))
+    train = aligned.join(split.where(F.col("split") == "train").select("objid"), "objid")
+    means, scales = scaler_values(fit_scaler(train))
+    scaled = apply_scaler(train, means, scales, out_col="tab")
+    vec = scaled.select("objid", "morph_class", F.concat("tab", F.col("image.data")).alias("vec"))
+    out = smote(vec, clip_from=len(FEATURES))
+    return out.select("objid", "morph_class", F.slice("vec", 1, len(FEATURES)).alias("features"),
+                      _vec_image(out, offset=len(FEATURES)).alias("image"), "is_synthetic", "parent_a", "parent_b")
+
+
+# ---------------------------------------------------------------- image features
+
+def conv_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened convolutional features of every preprocessed image."""
+    images = preprocess_image_set(spark, folder)
+    bank = learn_bank(images)
+    return feature_frame(images, bank, ["path", "objid"], out_col="features")
+
+
+def augment_images(spark: SparkSession, folder: str) -> DataFrame:
+    """Randomly rotated, zoomed and flipped copies of the training images only."""
+    rows = labelled_image_rows(spark, folder)
+    split = sm.stratified_split(rows.select("objid", "morph_class"))
+    train = rows.join(split.where(F.col("split") == "train").select("objid"), "objid")
+    return augment(train.select("objid", "image"))
+
+
+# ---------------------------------------------------------------- explanations
+
+def gradcam_maps(spark: SparkSession, folder: str, per_class: int = 3) -> DataFrame:
+    """Class-activation heatmaps of the fusion model for the first test rows of each class."""
+    from skysift.operators.evaluation import ranked_first
+    from skysift.operators.explain import gradcam_frame
+    trained = train_fusion(spark, folder)
+    chosen = ranked_first(trained["predictions"], ["y_true"], [F.col("objid")], per_class).select("objid")
+    rows = trained["test_rows"].join(chosen, "objid")
+    return gradcam_frame(rows, trained["bank"], trained["network"], CLASSES)
+
+
+def survey_feature_rows(spark: SparkSession, folder: str, objids: DataFrame) -> DataFrame:
+    """The 15 features of chosen survey objects from their photometry and first spectrum."""
+    from skysift.operators.features import feature_vector
+    from skysift.sources.tables import read_table
+    photo = read_table(spark, folder, "photo_obj").join(objids.select("objid").distinct(), "objid")
+    spec = read_table(spark, folder, "spec_obj")
+    first = spec.groupBy("bestobjid").agg(F.min_by(F.struct(
+        F.col("z").alias("redshift"), "velDisp"), "specobjid").alias("_s"))
+    rows = photo.join(first, photo["objid"] == first["bestobjid"]).select("*", "_s.redshift", "_s.velDisp")
+    return feature_vector(rows.withColumn("morph_class", F.lit("")))
+
+
+def top_deviating_features(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
+    """For the chosen misclassified objects, the features furthest from the training mean.
+
+    Chosen objects are the representative fusion-model errors. Their 15
+    features come from the survey tables (the scored objects are survey
+    objects); deviations are z-scores against the scaler fitted on the
+    training split of the feature table, with sign and unscaled value.
+    """
+    from skysift.operators.explain import top_deviations
+    from skysift.plans.evaluation import error_examples
+    ft = build_feature_table(spark, folder)
+    split = sm.stratified_split(feature_units(ft))
+    train = ft.join(split.where(F.col("split") == "train").select("objid"), "objid")
+    means, scales = scaler_values(fit_scaler(train))
+    chosen = error_examples(spark, folder).select("objid", "y_true", "y_pred")
+    rows = survey_feature_rows(spark, folder, chosen)
+    return top_deviations(rows, FEATURES, means, scales, n).join(chosen, "objid").select(
+        "objid", "y_true", "y_pred", "rank", "feature", "z", "sign", "value")
