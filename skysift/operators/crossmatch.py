@@ -27,41 +27,56 @@ def _cells(x, y, z, lo: float, hi: float, cell: float):
             i.alias("cx"), j.alias("cy"), k.alias("cz")))))))
 
 
-def nearest_within(left: DataFrame, right: DataFrame, left_keys: list[str], right_key: str,
-                   radius_arcsec: float = 1.0, left_pos: tuple[str, str] = ("ra", "dec"),
-                   right_pos: tuple[str, str] = ("ra", "dec")) -> DataFrame:
-    """For each left row, its nearest right row within `radius_arcsec`.
-
-    Returns `left_keys`, `right_key` and `sep_arcsec`; left rows with no
-    right row in range (or a NULL position) are absent. An exact tie in
-    separation goes to the smaller right key. Several left rows may share
-    a right row. Left keys should identify a position: rows repeating a
-    key are matched once.
-    """
+def right_cells(right: DataFrame, right_key: str, right_pos: tuple[str, str], radius_arcsec: float,
+                extra: list[str] = ()) -> DataFrame:
+    """Right rows with their unit vector and the one grid cell they fall in."""
     chord = chord_for_deg(radius_arcsec / ARCSEC_PER_DEG)
     cell = chord * CELL_FACTOR
-    lra, ldec = left_pos
     rra, rdec = right_pos
-
     rx, ry, rz = unit_vector(F.col(rra), F.col(rdec))
-    r = (right.where(F.col(rra).isNotNull() & F.col(rdec).isNotNull())
-         .select(F.col(right_key).alias("_rkey"), rx.alias("_rx"), ry.alias("_ry"), rz.alias("_rz"))
-         .withColumn("cx", F.floor(F.col("_rx") / cell))
-         .withColumn("cy", F.floor(F.col("_ry") / cell))
-         .withColumn("cz", F.floor(F.col("_rz") / cell)))
+    return (right.where(F.col(rra).isNotNull() & F.col(rdec).isNotNull())
+            .select(F.col(right_key).alias("_rkey"), *extra, rx.alias("_rx"), ry.alias("_ry"), rz.alias("_rz"))
+            .withColumn("cx", F.floor(F.col("_rx") / cell))
+            .withColumn("cy", F.floor(F.col("_ry") / cell))
+            .withColumn("cz", F.floor(F.col("_rz") / cell)))
+
 
+def left_cells(left: DataFrame, left_keys: list[str], left_pos: tuple[str, str], radius_arcsec: float) -> DataFrame:
+    """Left rows sent to every grid cell their tolerance sphere touches (at most eight)."""
+    chord = chord_for_deg(radius_arcsec / ARCSEC_PER_DEG)
+    cell = chord * CELL_FACTOR
+    lra, ldec = left_pos
     lx, ly, lz = unit_vector(F.col(lra), F.col(ldec))
     l_sel = (left.where(F.col(lra).isNotNull() & F.col(ldec).isNotNull())
              .select(*left_keys, lx.alias("_lx"), ly.alias("_ly"), lz.alias("_lz")))
-    l_cells = l_sel.select(*left_keys, "_lx", "_ly", "_lz", F.explode(
+    return l_sel.select(*left_keys, "_lx", "_ly", "_lz", F.explode(
         _cells(F.col("_lx"), F.col("_ly"), F.col("_lz"), -chord, chord, cell)).alias("_cell")
     ).select(*left_keys, "_lx", "_ly", "_lz", "_cell.cx", "_cell.cy", "_cell.cz")
 
-    pairs = l_cells.join(r, ["cx", "cy", "cz"], "inner")
+
+def pairs_within(lcells: DataFrame, rcells: DataFrame, left_keys: list[str], radius_arcsec: float,
+                 extra: list[str] = ()) -> DataFrame:
+    """(left keys, _rkey, extra, sep_arcsec) for every pair closer than the radius."""
+    pairs = lcells.join(rcells, ["cx", "cy", "cz"], "inner")
     d = F.sqrt(F.pow(F.col("_lx") - F.col("_rx"), 2) + F.pow(F.col("_ly") - F.col("_ry"), 2)
                + F.pow(F.col("_lz") - F.col("_rz"), 2))
     sep = chord_to_deg(d) * ARCSEC_PER_DEG
-    near = pairs.select(*left_keys, "_rkey", sep.alias("sep_arcsec")).where(
+    return pairs.select(*left_keys, "_rkey", *extra, sep.alias("sep_arcsec")).where(
         F.col("sep_arcsec") <= radius_arcsec)
+
+
+def nearest_within(left: DataFrame, right: DataFrame, left_keys: list[str], right_key: str,
+                   radius_arcsec: float = 1.0, left_pos: tuple[str, str] = ("ra", "dec"),
+                   right_pos: tuple[str, str] = ("ra", "dec")) -> DataFrame:
+    """For each left row, its nearest right row within `radius_arcsec`.
+
+    Returns `left_keys`, `right_key` and `sep_arcsec`; left rows with no
+    right row in range (or a NULL position) are absent. An exact tie in
+    separation goes to the smaller right key. Several left rows may share
+    a right row. Left keys should identify a position: rows repeating a
+    key are matched once.
+    """
+    near = pairs_within(left_cells(left, left_keys, left_pos, radius_arcsec),
+                        right_cells(right, right_key, right_pos, radius_arcsec), left_keys, radius_arcsec)
     best = near.groupBy(*left_keys).agg(F.min(F.struct("sep_arcsec", "_rkey")).alias("_m"))
     return best.select(*left_keys, F.col("_m._rkey").alias(right_key), F.col("_m.sep_arcsec").alias("sep_arcsec"))
