@@ -145,3 +145,115 @@ def early_stopping(spark: SparkSession, folder: str) -> DataFrame:
 def plateau_schedule(spark: SparkSession, folder: str) -> DataFrame:
     """Step size in effect at each logged round under halve-on-plateau."""
     return tl.plateau_schedule(read_table(spark, folder, "train_history"))
+
+
+# Reference SQL (DuckDB dialect) stating what the evaluation jobs return,
+# over a view named `predictions`. Tests compare the jobs with them.
+
+SCORED_CTE = """
+scored AS (
+  SELECT model, objid, y_true, probability,
+         ['Elliptical', 'Irregular', 'Spiral'][list_position(probability, list_max(probability))] AS y_pred
+  FROM (SELECT DISTINCT ON (model, objid) * FROM predictions)),
+grid AS (
+  SELECT m.model, t.c AS y_true, p.c AS y_pred
+  FROM (SELECT DISTINCT model FROM predictions) m,
+       (VALUES ('Elliptical'), ('Irregular'), ('Spiral')) t(c),
+       (VALUES ('Elliptical'), ('Irregular'), ('Spiral')) p(c)),
+cm AS (
+  SELECT g.model, g.y_true, g.y_pred, count(s.objid) AS n
+  FROM grid g LEFT JOIN scored s USING (model, y_true, y_pred)
+  GROUP BY ALL),
+pc AS (
+  SELECT model, c AS class,
+         sum(CASE WHEN y_true = c THEN n ELSE 0 END) AS support,
+         sum(CASE WHEN y_true = c AND y_pred = c THEN n ELSE 0 END) AS tp,
+         sum(CASE WHEN y_pred = c AND y_true <> c THEN n ELSE 0 END) AS fp
+  FROM cm, (VALUES ('Elliptical'), ('Irregular'), ('Spiral')) k(c)
+  GROUP BY ALL),
+cr AS (
+  SELECT model, class, support, tp, fp, support - tp AS fn,
+         CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS completeness,
+         CASE WHEN tp + fp = 0 THEN 0.0 ELSE tp / (tp + fp) END AS reliability
+  FROM pc),
+f AS (
+  SELECT *, CASE WHEN completeness + reliability = 0 THEN 0.0
+                 ELSE 2 * completeness * reliability / (completeness + reliability) END AS f1
+  FROM cr)
+"""
+
+ARGMAX_LABELS_SQL = "WITH " + SCORED_CTE + "SELECT model, objid, y_true, y_pred FROM scored"
+
+CONFUSION_MATRIX_SQL = "WITH " + SCORED_CTE + "SELECT model, y_true, y_pred, n FROM cm"
+
+COMPLETENESS_RELIABILITY_SQL = "WITH " + SCORED_CTE + """
+SELECT model, class, support, tp, fp, fn, completeness, reliability FROM cr"""
+
+SUMMARY_METRICS_SQL = "WITH " + SCORED_CTE + """
+SELECT model, sum(support) AS rows, sum(tp) / sum(support) AS accuracy,
+       coalesce(avg(f1) FILTER (WHERE support > 0 OR tp + fp > 0), 0.0) AS macro_f1,
+       sum(f1 * support) / sum(support) AS weighted_f1
+FROM f GROUP BY model"""
+
+MODEL_COMPARISON_LONG_SQL = "WITH " + SCORED_CTE + """
+SELECT model, class, support, completeness, reliability, f1 FROM f"""
+
+CLASSIFICATION_REPORT_SQL = "WITH " + SCORED_CTE + """,
+seen AS (SELECT * FROM f WHERE support > 0 OR tp + fp > 0)
+SELECT model, class AS label, reliability AS precision, completeness AS recall, f1, support FROM seen
+UNION ALL
+SELECT model, 'accuracy', NULL, NULL, sum(tp) / sum(support), sum(support) FROM seen GROUP BY model
+UNION ALL
+SELECT model, 'macro avg', avg(reliability), avg(completeness), avg(f1), sum(support) FROM seen GROUP BY model
+UNION ALL
+SELECT model, 'weighted avg', sum(reliability * support) / sum(support), sum(completeness * support) / sum(support),
+       sum(f1 * support) / sum(support), sum(support) FROM seen GROUP BY model"""
+
+CROSS_ENTROPY_SQL = "WITH " + SCORED_CTE + """
+SELECT model, count(*) AS rows,
+       avg(-ln(least(greatest(probability[list_position(['Elliptical', 'Irregular', 'Spiral'], y_true)]
+                              / list_sum(probability), 1e-7), 1 - 1e-7))) AS loss,
+       avg(CASE WHEN y_pred = y_true THEN 1.0 ELSE 0.0 END) AS accuracy
+FROM scored GROUP BY model"""
+
+MISCLASSIFIED_ROWS_SQL = "WITH " + SCORED_CTE + """
+SELECT model, objid, y_true, y_pred, probability FROM scored WHERE y_pred <> y_true"""
+
+ERROR_RANKING_SQL = "WITH " + SCORED_CTE + """
+SELECT model, CAST(row_number() OVER (PARTITION BY model ORDER BY n DESC, y_true, y_pred) AS INTEGER) AS rank,
+       y_true, y_pred, n
+FROM (SELECT model, y_true, y_pred, count(*) AS n FROM scored WHERE y_pred <> y_true GROUP BY ALL)"""
+
+FIRST_PER_CLASS_SQL = """
+SELECT y_true, CAST(rank AS INTEGER) AS rank, objid FROM (
+  SELECT y_true, objid, row_number() OVER (PARTITION BY y_true ORDER BY objid) AS rank
+  FROM (SELECT DISTINCT ON (model, objid) * FROM predictions) WHERE model = 'Hybrid')
+WHERE rank <= 3"""
+
+BEST_MODEL_SQL = "WITH " + SCORED_CTE + """,
+s AS (
+  SELECT model, sum(tp) / sum(support) AS accuracy,
+         coalesce(avg(f1) FILTER (WHERE support > 0 OR tp + fp > 0), 0.0) AS macro_f1
+  FROM f GROUP BY model),
+l AS (
+  SELECT 'accuracy' AS criterion, model, accuracy AS value FROM s
+  UNION ALL SELECT 'macro_f1', model, macro_f1 FROM s)
+SELECT criterion, model, value FROM l
+QUALIFY row_number() OVER (PARTITION BY criterion ORDER BY value DESC,
+  CASE model WHEN 'MLP' THEN 1 WHEN 'CNN' THEN 2 WHEN 'Hybrid' THEN 3 ELSE 4 END, model) = 1"""
+
+ERROR_EXAMPLES_SQL = "WITH " + SCORED_CTE + """,
+kinds AS (
+  SELECT y_true, y_pred, min(objid) AS objid FROM scored
+  WHERE model = 'Hybrid' AND y_pred <> y_true GROUP BY ALL),
+pri AS (
+  SELECT * FROM (VALUES (1, 'Spiral', 'Elliptical'), (2, 'Irregular', 'Elliptical'), (3, 'Irregular', 'Spiral'),
+                        (4, 'Spiral', 'Irregular'), (5, 'Elliptical', 'Spiral'), (6, 'Elliptical', 'Irregular'))
+         p(priority, y_true, y_pred)),
+listed AS (
+  SELECT p.priority, k.y_true, k.y_pred, k.objid FROM kinds k JOIN pri p USING (y_true, y_pred)
+  ORDER BY p.priority LIMIT 3)
+SELECT CAST(priority AS INTEGER) AS priority, y_true, y_pred, objid FROM listed
+UNION ALL
+SELECT NULL, y_true, y_pred, objid FROM (SELECT * FROM kinds ORDER BY objid LIMIT 1)
+WHERE NOT EXISTS (SELECT 1 FROM listed)"""
