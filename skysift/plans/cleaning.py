@@ -152,3 +152,89 @@ def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB dialect) stating what the cleaning jobs return, over
+# views named after the input tables. Tests compare the jobs with them.
+
+def _num(c: str) -> str:
+    v = f"TRY_CAST(trim({c}) AS DOUBLE)"
+    return f"(CASE WHEN isnan({v}) THEN NULL ELSE {v} END)"
+
+
+def _decimals(c: str) -> str:
+    return (f"coalesce(length(regexp_extract(regexp_split_to_array(trim({c}), '[eE]')[1], '\\.(.*)$', 1)), 0)")
+
+
+PARSED_SQL = ("SELECT TRY_CAST(trim(objid) AS BIGINT) AS objid, "
+              + ", ".join(f"{_num(c)} AS {c}" for c in CATALOG_COLUMNS[1:]) + ", "
+              + ", ".join(f"{c} AS {c}_raw" for c in CATALOG_COLUMNS[1:]) + " FROM catalog_text")
+
+PARSE_CATALOG_TOKENS_SQL = PARSED_SQL
+
+
+def _value_fix(c: str, lo: float, hi: float, v: str | None = None) -> str:
+    v = v or c
+    return (f"CASE WHEN {v} IS NOT NULL AND {v} = floor({v}) AND {v} > {hi} AND {v} / 1000 >= {lo} "
+            f"AND {v} / 1000 <= {hi} THEN {v} / 1000 ELSE {v} END")
+
+
+def _token_fix(c: str, lo: float, hi: float, v: str | None = None) -> str:
+    v = v or c
+    return (f"CASE WHEN {v} IS NOT NULL AND {c}_raw IS NOT NULL AND NOT contains({c}_raw, '.') "
+            f"AND {v} / 1000 >= {lo} AND {v} / 1000 <= {hi} THEN {v} / 1000 ELSE {v} END")
+
+
+def _changes_sql(fix) -> str:
+    parts = [f"SELECT objid, '{c}' AS \"column\", {c}_raw AS token, {c} AS old_value, {fix(c, lo, hi)} AS new_value "
+             f"FROM parsed" for c, (lo, hi) in cl.REPAIR_RANGES.items()]
+    return ("WITH parsed AS (" + PARSED_SQL + ") SELECT * FROM (" + " UNION ALL ".join(parts)
+            + ") WHERE old_value <> new_value")
+
+
+REPAIR_DECIMAL_VALUES_SQL = _changes_sql(_value_fix)
+REPAIR_DECIMAL_TOKENS_SQL = _changes_sql(_token_fix)
+
+PROFILE_CTE = """
+dec AS (""" + " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", {_decimals(c)} AS d FROM catalog_text" for c in cl.PRECISION_COLUMNS) + """),
+modes AS (
+  SELECT "column", d AS mode FROM (SELECT "column", d, count(*) AS n FROM dec GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY "column" ORDER BY n DESC, d) = 1),
+profile AS (
+  SELECT "column", CAST(mode AS INTEGER) AS mode,
+         CAST(CASE WHEN mode >= 3 THEN greatest(2, mode - 2) END AS INTEGER) AS threshold FROM modes)
+"""
+
+PRECISION_PROFILE_SQL = "WITH " + PROFILE_CTE + "SELECT * FROM profile"
+
+
+def _precision_ok_sql(alias: str = "") -> str:
+    p = f"{alias}." if alias else ""
+    return " AND ".join(
+        f"({_decimals(p + c)} >= coalesce((SELECT threshold FROM profile WHERE \"column\" = '{c}'), 0))"
+        for c in cl.PRECISION_COLUMNS)
+
+
+PRECISION_FILTER_SQL = "WITH " + PROFILE_CTE + "SELECT * FROM catalog_text WHERE " + _precision_ok_sql()
+
+SENTINEL_RANGE_FILTER_SQL = """
+SELECT specobjid, velDisp FROM spec_obj
+WHERE velDisp IS NOT NULL AND NOT isnan(velDisp) AND (velDisp = 0 OR velDisp < 1000)
+"""
+
+_TWICE = {c: _token_fix(c, lo, hi, "(" + _value_fix(c, lo, hi) + ")") for c, (lo, hi) in cl.REPAIR_RANGES.items()}
+
+CLEANED_CTE = PROFILE_CTE + """,
+text_ok AS (SELECT *, """ + _precision_ok_sql() + """ AS precision_ok FROM catalog_text),
+parsed AS (SELECT TRY_CAST(trim(objid) AS BIGINT) AS objid, """ + ", ".join(
+    f"{_num(c)} AS {c}" for c in CATALOG_COLUMNS[1:]) + ", " + ", ".join(
+    f"{c} AS {c}_raw" for c in CATALOG_COLUMNS[1:]) + """, precision_ok FROM text_ok),
+repaired AS (SELECT objid, """ + ", ".join(
+    _TWICE.get(c, c) + f" AS {c}" for c in CATALOG_COLUMNS[1:]) + """, precision_ok FROM parsed),
+cleaned AS (
+  SELECT """ + ", ".join(CATALOG_COLUMNS) + """ FROM repaired
+  WHERE precision_ok AND velDisp IS NOT NULL AND (velDisp = 0 OR velDisp < 1000))
+"""
+
+CLEAN_CATALOG_SQL = "WITH " + CLEANED_CTE + "SELECT * FROM cleaned"

@@ -56,3 +56,11 @@ def test_vote_rule_edges(spark):
     df = spark.createDataFrame([r[:4] for r in rows], "s double, d double, sp double, v long")
     got = [r[0] for r in df.select(morph_class(F.col("s"), F.col("d"), F.col("sp"), F.col("v"))).collect()]
     assert got == [r[4] for r in rows]
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, name, sql):
+    import os
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    assert_same(getattr(cat, name)(spark, odd), sql, odd)
