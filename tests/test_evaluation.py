@@ -28,6 +28,14 @@ def test_matches_reference_sql(spark, sf01, name, sql):
     assert_same(getattr(ev, name)(spark, sf01), sql, sf01)
 
 
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_odd_rows_match_reference_sql(spark, name, sql):
+    import os
+    from tests.conftest import data_root
+    odd = os.path.join(data_root(), "odd")
+    assert_same(getattr(ev, name)(spark, odd), sql, odd)
+
+
 def test_published_metrics_from_counts(spark):
     """Counts per true class (rows) and predicted class (columns) give 0.865 / 0.632 / 0.884."""
     from skysift.operators import evaluation as op
