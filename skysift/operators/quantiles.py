@@ -68,7 +68,32 @@ def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: li
         T.StructField("_k0", T.LongType()), T.StructField("_k1", T.LongType()),
         T.StructField("_frac", T.DoubleType()), T.StructField("_lo", T.DoubleType()),
         T.StructField("_hi", T.DoubleType())])
-    brackets = spark.createDataFrame(rows, schema)
+    small_rows = [r for r in rows if math.isinf(r[-2])]
+    large_rows = [r for r in rows if not math.isinf(r[-2])]
+    parts = []
+    if small_rows:
+        # Groups of at most `whole_group_limit` values: Spark's exact percentile
+        # holds at most that many distinct values per group.
+        small = spark.createDataFrame(small_rows, schema).select(*group_cols, "n").distinct()
+        exact = values.join(F.broadcast(small), group_cols, "inner").groupBy(*group_cols, "n").agg(
+            F.percentile("_v", F.array(*[F.lit(float(q)) for q in qs])).alias("_p"))
+        parts.append(exact.select(*group_cols, F.explode(F.arrays_zip(
+            F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("value"))).alias("_z"), "n"
+        ).select(*group_cols, F.col("_z.q").alias("q"), "n", F.col("_z.value").alias("value")))
+    if large_rows:
+        parts.append(_bracketed(values, spark.createDataFrame(large_rows, schema), group_cols))
+    if not parts:
+        return spark.createDataFrame([], T.StructType(gfields + [
+            T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType()),
+            T.StructField("value", T.DoubleType())]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _bracketed(values: DataFrame, brackets: DataFrame, group_cols: list[str]) -> DataFrame:
+    """Exact values at the target ranks of large groups, read from narrow value brackets."""
     # The bracket table has one row per group and quantile; its size is
     # bounded by MAX_GROUPS * len(qs), so it is broadcast.
     tagged = values.join(F.broadcast(brackets), group_cols, "inner").where(F.col("_v") <= F.col("_hi"))
