@@ -238,3 +238,36 @@ cleaned AS (
 """
 
 CLEAN_CATALOG_SQL = "WITH " + CLEANED_CTE + "SELECT * FROM cleaned"
+
+
+def _feature_table_cte() -> str:
+    from skysift.plans.catalog import HAVERSINE_DEG, VOTE_RULE
+    feats = ["u", "g", "r", "i", "z", "u_g", "g_r", "r_i", "i_z", "redshift", "velDisp", "concentration",
+             "deVAB_r", "expAB_r", "fracDeV_r"]
+    complete = " AND ".join(f"{f} IS NOT NULL" for f in feats)
+    return CLEANED_CTE + """,
+v AS (SELECT DISTINCT * FROM zoo_votes),
+pos AS (SELECT DISTINCT objid, ra, dec FROM cleaned WHERE ra IS NOT NULL AND dec IS NOT NULL),
+pairs AS (
+  SELECT p.objid, p.ra, p.dec, v.dr7objid,
+         """ + HAVERSINE_DEG.format(d1="p.dec", d2="v.dec", r1="p.ra", r2="v.ra") + """ * 3600 AS sep
+  FROM pos p JOIN v ON abs(v.dec - p.dec) < 2.0 / 3600),
+best AS (
+  SELECT objid, ra, dec, dr7objid FROM pairs WHERE sep <= 1.0
+  QUALIFY row_number() OVER (PARTITION BY objid, ra, dec ORDER BY sep, dr7objid) = 1),
+lab AS (
+  SELECT c.*, """ + VOTE_RULE + """ AS morph_class
+  FROM cleaned c JOIN best b ON b.objid = c.objid AND b.ra = c.ra AND b.dec = c.dec
+  JOIN v ON v.dr7objid = b.dr7objid),
+wide AS (
+  SELECT *, u - g AS u_g, g - r AS g_r, r - i AS r_i, i - z AS i_z,
+         CASE WHEN petroR50_r = 0 THEN NULL ELSE petroR90_r / petroR50_r END AS concentration
+  FROM lab WHERE morph_class <> 'Uncertain'),
+features AS (
+  SELECT objid, morph_class, [""" + ", ".join(f"CAST({f} AS FLOAT)" for f in feats) + """] AS features
+  FROM wide WHERE """ + complete + """)
+"""
+
+
+FEATURE_TABLE_CTE = _feature_table_cte()
+BUILD_FEATURE_TABLE_SQL = "WITH " + FEATURE_TABLE_CTE + "SELECT * FROM features"

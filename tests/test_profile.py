@@ -49,3 +49,20 @@ def test_approx_column_quantiles_rank_bound(spark, sf01):
                             f"{r['value']}) FROM '{path}' WHERE {c} IS NOT NULL AND NOT isnan({c})").fetchall()[0]
         target, slack = r["q"] * r["n"], 0.01 * r["n"] + 1
         assert below - slack <= target <= at + slack, (c, r["q"], below, at, target)
+
+
+FEATURE_CASES = [
+    ("class_feature_stats", "CLASS_FEATURE_STATS_SQL"),
+    ("box_stats", "BOX_STATS_SQL"),
+    ("feature_correlation", "FEATURE_CORRELATION_SQL"),
+]
+
+
+@pytest.mark.parametrize("name,sql", FEATURE_CASES, ids=[c[0] for c in FEATURE_CASES])
+def test_feature_profiles_match_reference_sql(spark, sf01, name, sql):
+    assert_same(getattr(pj, name)(spark, sf01), getattr(pj, sql), sf01, rel=1e-6, abs_tol=1e-7)
+
+
+def test_feature_table_matches_reference_sql(spark, sf01):
+    from skysift.plans import cleaning as cj
+    assert_same(cj.build_feature_table(spark, sf01), cj.BUILD_FEATURE_TABLE_SQL, sf01)
