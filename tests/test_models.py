@@ -104,3 +104,25 @@ def test_augment_quarter_turn_and_identity():
     for _ in range(4):
         turned = transform_image(turned, 90.0, 1.0, 1.0, False, False)
     assert np.allclose(turned, img, atol=1e-5)
+
+
+def test_history_obeys_its_own_stopping_rules(spark):
+    import datetime
+    from skysift.operators import training_log as tl
+    from skysift.operators.mlp import fit
+    rng = np.random.default_rng(4)
+    # made-up noisy rows so the validation loss plateaus and stops the run
+    rows = [(rng.normal(size=3).tolist(), int(rng.integers(0, 3)), 1.0, k % 4 != 0) for k in range(400)]
+    data = spark.createDataFrame(rows, "x array<double>, y int, sw double, is_train boolean")
+    result = fit(data, [3, 8, 3], max_rounds=60, patience=10, plateau_patience=5)
+    t0 = datetime.datetime(2025, 3, 1)
+    log = spark.createDataFrame(
+        [(1, "MLP", h["round"], h["loss"], h["accuracy"], h["val_loss"], h["val_accuracy"],
+          t0 + datetime.timedelta(minutes=h["round"])) for h in result.history],
+        "run_id long, model string, round int, loss double, accuracy double, val_loss double, "
+        "val_accuracy double, logged_at timestamp")
+    stop = tl.early_stopping(log).first()
+    assert stop["stop_round"] == len(result.history)
+    assert stop["best_round"] == result.best_round
+    lrs = {r["round"]: r["lr"] for r in tl.plateau_schedule(log).collect()}
+    assert all(lrs[h["round"]] == pytest.approx(h["lr"]) for h in result.history)
