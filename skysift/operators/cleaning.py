@@ -120,6 +120,11 @@ def precision_keep(thresholds: dict[str, int | None]) -> Column:
     return keep
 
 
-def sentinel_keep(v: Column) -> Column:
-    """velDisp = 0 (unmeasured) or below 1000; NULL or NaN fails."""
+def sentinel_keep(v: Column, measured_only: bool = False) -> Column:
+    """velDisp = 0 (unmeasured) or below 1000; NULL or NaN fails.
+
+    With `measured_only`, only measured values (velDisp > 0) below 1000 pass.
+    """
+    if measured_only:
+        return F.coalesce(~F.isnan(v) & (v > 0) & (v < 1000.0), F.lit(False))
     return F.coalesce(~F.isnan(v) & ((v == 0) | (v < 1000.0)), F.lit(False))

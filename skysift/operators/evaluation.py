@@ -123,3 +123,18 @@ def ranked_first(df: DataFrame, partition: list[str], order: list[Column], n: in
     """
     w = Window.partitionBy(*partition).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).where(F.col(rank_col) <= n)
+
+
+def formatted(df: DataFrame, metric_cols: list[str], pct_cols: list[str] = (), digits: int = 3,
+              pct_digits: int = 1) -> DataFrame:
+    """Report view: metrics as text with `digits` decimals, percentages with `pct_digits`.
+
+    Rounds half to even on the way, like Python's formatting; the
+    operators themselves always return doubles.
+    """
+    out = df
+    for c in metric_cols:
+        out = out.withColumn(c, F.format_string(f"%.{digits}f", F.bround(F.col(c), digits)))
+    for c in pct_cols:
+        out = out.withColumn(c, F.format_string(f"%.{pct_digits}f%%", F.bround(F.col(c), pct_digits)))
+    return out

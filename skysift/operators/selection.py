@@ -52,11 +52,13 @@ def cone_search(df: DataFrame, ra0: float, dec0: float, radius_deg: float,
 
 
 def select_targets(photo: DataFrame, spec: DataFrame, cuts: QualityCuts = BRIGHT,
-                   cone: tuple[float, float, float] | None = None) -> DataFrame:
+                   cone: tuple[float, float, float] | None = None, max_records: int | None = None) -> DataFrame:
     """The 21-column catalog of object-spectrum pairs that pass the cuts.
 
     Filters are written per side so each reaches its own scan; the cone,
     when given as (ra0, dec0, radius_deg), keeps objects strictly inside.
+    `max_records`, when given, keeps the first rows by (objid, redshift) —
+    a deliberate sample size, planned by Spark as a distributed top-k.
     """
     p = photo.where(
         (F.col("clean") == 1) & (F.col("r") >= cuts.r_min) & (F.col("r") <= cuts.r_max) & ~F.isnan("r"))
@@ -70,4 +72,7 @@ def select_targets(photo: DataFrame, spec: DataFrame, cuts: QualityCuts = BRIGHT
     p = p.select(*PHOTO_CATALOG_COLUMNS)
     s = s.select("bestobjid", F.col("z").alias("redshift"), "zErr", "velDisp", "velDispErr")
     joined = join_photo_spec(p, s)
-    return joined.select(*PHOTO_CATALOG_COLUMNS, "redshift", "zErr", "velDisp", "velDispErr")
+    out = joined.select(*PHOTO_CATALOG_COLUMNS, "redshift", "zErr", "velDisp", "velDispErr")
+    if max_records is not None:
+        out = out.orderBy("objid", "redshift").limit(max_records)
+    return out

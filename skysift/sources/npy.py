@@ -120,3 +120,58 @@ def read_image_files(files: DataFrame) -> DataFrame:
         "path", F.regexp_extract("path", r"/([0-9]+)\.npy$", 1).cast("bigint").alias("objid"), "content")
     schema = f"path string, objid bigint, status string, image {IMAGE_TYPE.simpleString()}"
     return named.mapInArrow(_decode_batches, schema)
+
+
+def object_path(objid_col, folder: str) -> "F.Column":
+    """`<folder>/<objid>.npy` for an object id column."""
+    return F.concat(F.lit(folder.rstrip("/") + "/"), objid_col.cast("string"), F.lit(".npy"))
+
+
+def encode_npy(arr: np.ndarray) -> bytes:
+    """NumPy format 1.0 bytes of a float32 (h, w, c) array, C order."""
+    a = np.ascontiguousarray(arr, dtype="<f4")
+    header = repr({"descr": "<f4", "fortran_order": False, "shape": tuple(int(x) for x in a.shape)})
+    pad = 64 - (10 + len(header) + 1) % 64
+    text = (header + " " * pad + "\n").encode("latin1")
+    return MAGIC + b"\x01\x00" + _struct.pack("<H", len(text)) + text + a.tobytes()
+
+
+def write_image_files(images: DataFrame, folder: str) -> DataFrame:
+    """Export each image as `<folder>/<objid>.npy`, keeping files that already exist.
+
+    Each task writes to a temporary name and renames it into place, so a
+    retried task never leaves a partial file and an existing file is never
+    replaced. Returns objid, path and status ('written' or 'kept').
+    """
+    import os
+    import uuid
+
+    def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            ids = b.column("objid").to_pylist()
+            arrays = image_arrays(b.column("image"))
+            paths, status = [], []
+            for oid, arr in zip(ids, arrays):
+                target = os.path.join(folder.replace("file:", ""), f"{oid}.npy")
+                paths.append(target)
+                if arr is None:
+                    status.append("no_image")
+                    continue
+                if os.path.exists(target):
+                    status.append("kept")
+                    continue
+                os.makedirs(os.path.dirname(target), exist_ok=True)
+                tmp = f"{target}.{uuid.uuid4().hex}.tmp"
+                with open(tmp, "wb") as fh:
+                    fh.write(encode_npy(arr))
+                try:
+                    os.link(tmp, target)
+                    status.append("written")
+                except FileExistsError:
+                    status.append("kept")
+                finally:
+                    os.remove(tmp)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(paths), pa.array(status)],
+                                             names=["objid", "path", "status"])
+
+    return images.select("objid", "image").mapInArrow(part, "objid bigint, path string, status string")

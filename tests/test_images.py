@@ -90,3 +90,18 @@ def test_image_stats_bounds(spark, sf01):
     rows = image_stats(spark, sf01).collect()
     assert sum(1 for r in rows if r["path"] is None) == 1
     assert all(r["pmin"] >= 0 and r["pmax"] <= 1 for r in rows)
+
+
+def test_write_image_files_round_trip_and_keeps_existing(spark, tmp_path):
+    from skysift.sources.npy import write_image_files, encode_npy, decode_npy
+    from skysift.schema import IMAGE_TYPE
+    arr = np.arange(2 * 2 * 3, dtype=np.float32).reshape(2, 2, 3)
+    assert np.array_equal(decode_npy(encode_npy(arr)), arr)
+    assert np.array_equal(np.load(__import__("io").BytesIO(encode_npy(arr))), arr)
+    img = (2, 2, 3, arr.ravel().tolist())
+    df = spark.createDataFrame([(7, img), (8, img)], f"objid long, image {IMAGE_TYPE.simpleString()}")
+    (tmp_path / "8.npy").write_bytes(b"kept")
+    got = {r["objid"]: r["status"] for r in write_image_files(df, str(tmp_path)).collect()}
+    assert got == {7: "written", 8: "kept"}
+    assert (tmp_path / "8.npy").read_bytes() == b"kept"
+    assert np.array_equal(np.load(tmp_path / "7.npy"), arr)
