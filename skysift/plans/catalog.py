@@ -15,7 +15,7 @@ from skysift.operators.crossmatch import nearest_within
 from skysift.operators.features import concentration, with_colours
 from skysift.operators.labels import label_votes as label_vote_rows
 from skysift.operators.labels import morph_class, with_morph_class
-from skysift.operators.quantiles import quantile_columns
+from skysift.operators.quantiles import exact_quantiles
 from skysift.operators.selection import BRIGHT, FAINT, cone_search as cone_rows, select_targets
 from skysift.plans.common import materialize, missing_metrics, write_csv_observed
 from skysift.schema import (CATALOG_COLUMNS, CLASSES, DISK, LABELLED_COLUMNS, SMOOTH, SPIRAL, UNCERTAIN,
@@ -174,10 +174,15 @@ def headline_class_summary(spark: SparkSession, folder: str) -> DataFrame:
     cat = labelled_catalog(spark, folder).select(
         "morph_class", (F.col("g") - F.col("r")).alias("g_r"), concentration().alias("concentration"))
     counts = cat.groupBy("morph_class").agg(F.count(F.lit(1)).alias("n"))
-    med_gr = quantile_columns(cat, ["morph_class"], "g_r", {"median_g_r": 0.5}).drop("n")
-    med_c = quantile_columns(cat, ["morph_class"], "concentration", {"median_concentration": 0.5}).drop("n")
-    return (counts.join(med_gr, "morph_class", "left").join(med_c, "morph_class", "left")
-            .select("morph_class", "n", "median_g_r", "median_concentration"))
+    cells = F.array(F.struct(F.lit("g_r").alias("q"), F.col("g_r").alias("v")),
+                    F.struct(F.lit("concentration").alias("q"), F.col("concentration").alias("v")))
+    long = cat.select("morph_class", F.explode(cells).alias("_c")).select(
+        "morph_class", F.col("_c.q").alias("quantity"), F.col("_c.v").alias("value"))
+    med = exact_quantiles(long, ["morph_class", "quantity"], "value", [0.5]).groupBy("morph_class").agg(
+        F.first(F.when(F.col("quantity") == "g_r", F.col("value")), ignorenulls=True).alias("median_g_r"),
+        F.first(F.when(F.col("quantity") == "concentration", F.col("value")), ignorenulls=True).alias(
+            "median_concentration"))
+    return counts.join(med, "morph_class", "left").select("morph_class", "n", "median_g_r", "median_concentration")
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,9 +62,16 @@ def fetch_one(address: str, opener: Callable[[str, float], bytes], attempts: int
 
 
 def fetch(addresses: DataFrame, attempts: int = 3, waits: tuple[float, ...] = (5.0, 10.0), timeout: float = 60.0,
-          opener: Callable[[str, float], bytes] = default_opener, address_col: str = "address") -> DataFrame:
-    """One status row (and the content when fetched) per distinct address."""
+          opener: Callable[[str, float], bytes] = default_opener, address_col: str = "address",
+          parallelism: int | None = None) -> DataFrame:
+    """One status row (and the content when fetched) per distinct address.
+
+    `parallelism` sets how many fetches may run at once (one per task);
+    by default it is the shuffle partition count of the de-duplication.
+    """
     distinct = addresses.select(address_col).distinct().withColumnRenamed(address_col, "address")
+    if parallelism:
+        distinct = distinct.repartition(parallelism)
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -1,4 +1,4 @@
-"""Evaluation jobs against their reference SQL, and the published metrics."""
+"""Evaluation jobs against their reference SQL, and metrics from known counts."""
 
 from __future__ import annotations
 
@@ -36,7 +36,7 @@ def test_odd_rows_match_reference_sql(spark, name, sql):
     assert_same(getattr(ev, name)(spark, odd), sql, odd)
 
 
-def test_published_metrics_from_counts(spark):
+def test_known_metrics_from_counts(spark):
     """Counts per true class (rows) and predicted class (columns) give 0.865 / 0.632 / 0.884."""
     from skysift.operators import evaluation as op
     classes = ["Elliptical", "Irregular", "Spiral"]
