@@ -34,7 +34,8 @@ def gradcam(image: np.ndarray, tab: np.ndarray | None, bank: FilterBank, net: Ne
             class_idx: int | None = None) -> tuple[np.ndarray, int, float]:
     """Grad-CAM map of the last convolution block for one image.
 
-    The target is the softmax probability of `class_idx` (the predicted
+    The classifier head reads the per-channel means of the last block's
+    pooled output. The target is the softmax probability of `class_idx` (the predicted
     class when None). Channel weights are the spatial means of the
     gradient at the last block's rectified activations; the map is
     max(h, 0) / (max(h) + 1e-8) for h = activations . weights. The
@@ -44,13 +45,14 @@ def gradcam(image: np.ndarray, tab: np.ndarray | None, bank: FilterBank, net: Ne
     acts = block_outputs(x, bank)
     a = acts[-1]
     pooled = maxpool2(normalise(a))
-    feats = pooled.reshape(1, -1)
+    feats = pooled.mean(axis=(1, 2))
     inp = np.concatenate([tab[None].astype(np.float64), feats], axis=1) if tab is not None else feats
     probs = net.predict(inp)[0]
     cls = int(np.argmax(probs)) if class_idx is None else class_idx
     g_in = net.input_gradient(inp, np.array([cls]))[0]
     g_feat = g_in[len(tab):] if tab is not None else g_in
-    g_pool = g_feat.reshape(pooled.shape)
+    # each head input is a channel mean over the pooled grid
+    g_pool = np.broadcast_to(g_feat[None, None, None, :] / (pooled.shape[1] * pooled.shape[2]), pooled.shape)
     n, h, w, c = a.shape
     normed = normalise(a)
     blocks = normed[:, : h // 2 * 2, : w // 2 * 2, :].reshape(n, h // 2, 2, w // 2, 2, c)

@@ -135,7 +135,7 @@ def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val:
     cols = ["objid", "morph_class", "tab"] if tab_dims else ["objid", "morph_class"]
 
     def feats(df):
-        f = feature_frame(df, bank, cols)
+        f = feature_frame(df, bank, cols, pooled=True)
         x = F.concat(F.col("tab"), F.col("conv")) if tab_dims else F.col("conv")
         return f.withColumn("x", x)
 

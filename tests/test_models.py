@@ -82,13 +82,13 @@ def test_stored_model_scores_like_training(spark, sf01):
 
 
 def test_gradcam_map_shape_and_range():
-    from skysift.operators.convnet import random_bank, features
+    from skysift.operators.convnet import random_bank, pooled_features
     from skysift.operators.explain import gradcam
     from skysift.operators.mlp import Network
     rng = np.random.default_rng(0)
     img = rng.uniform(0, 1, (64, 64, 3))
     bank = random_bank(3)
-    dims = features(img[None], bank).shape[1]
+    dims = pooled_features(img[None], bank).shape[1]
     net = Network.init([dims, 8, 3])
     hm, cls, p = gradcam(img, None, bank, net)
     assert hm.shape == (16, 16) and hm.min() >= 0 and hm.max() <= 1
@@ -126,3 +126,17 @@ def test_history_obeys_its_own_stopping_rules(spark):
     assert stop["best_round"] == result.best_round
     lrs = {r["round"]: r["lr"] for r in tl.plateau_schedule(log).collect()}
     assert all(lrs[h["round"]] == pytest.approx(h["lr"]) for h in result.history)
+
+
+def test_input_gradient_matches_finite_differences():
+    from skysift.operators.mlp import Network
+    net = Network.init([6, 5, 3], seed=3)
+    x = np.random.default_rng(7).normal(size=(1, 6))
+    g = net.input_gradient(x, np.array([2]))[0]
+    eps = 1e-6
+    for j in range(6):
+        up, down = x.copy(), x.copy()
+        up[0, j] += eps
+        down[0, j] -= eps
+        fd = (net.predict(up)[0, 2] - net.predict(down)[0, 2]) / (2 * eps)
+        assert g[j] == pytest.approx(fd, rel=1e-4, abs=1e-8)
