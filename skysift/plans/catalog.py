@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.operators.crossmatch import nearest_within
@@ -138,9 +138,14 @@ def build_labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
                F.count_if(F.col("morph_class") != UNCERTAIN).alias("labelled")]
     metrics += [F.count_if(F.col("morph_class") == c).alias(f"class_{c}") for c in CLASSES + ["Lenticular"]]
     # Observe before the Uncertain rows are dropped, so one pass reports both.
-    obs_rows = rows.observe("labelling", *metrics)
-    kept = obs_rows.where(F.col("morph_class") != UNCERTAIN)
+    obs = Observation("labelling")
+    kept = rows.observe(obs, *metrics).where(F.col("morph_class") != UNCERTAIN)
     out, _, _ = write_csv_observed(spark, kept, "labelled_catalog", labelled_schema(), [])
+    counts = obs.get
+    log.info("labelled catalog: matched %s, labelled %s, dropped as Uncertain %s, classes %s",
+             counts.get("matched"), counts.get("labelled"),
+             (counts.get("matched") or 0) - (counts.get("labelled") or 0),
+             {k[6:]: v for k, v in counts.items() if k.startswith("class_")})
     return out
 
 

@@ -55,3 +55,13 @@ def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
     ft = build_feature_table(spark, folder)
     means, scales = scaler_values(fit_scaler(ft))
     return apply_scaler(ft, means, scales).select("objid", "morph_class", "scaled")
+
+
+def split_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Objects per class within each split, with the class's share of the split."""
+    from pyspark.sql import Window
+    split = split_of(build_feature_table(spark, folder))
+    counts = split.groupBy("split", "morph_class").agg(F.count(F.lit(1)).alias("n"))
+    # One row per split and class: the window over it is small.
+    total = F.sum("n").over(Window.partitionBy("split"))
+    return counts.select("split", "morph_class", F.col("n").cast("bigint"), (F.col("n") * 100.0 / total).alias("pct"))

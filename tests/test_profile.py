@@ -66,3 +66,20 @@ def test_feature_profiles_match_reference_sql(spark, sf01, name, sql):
 def test_feature_table_matches_reference_sql(spark, sf01):
     from skysift.plans import cleaning as cj
     assert_same(cj.build_feature_table(spark, sf01), cj.BUILD_FEATURE_TABLE_SQL, sf01)
+
+
+def test_approx_class_medians_within_rank_bounds(spark, sf01):
+    import numpy as np
+    from skysift.plans.catalog import labelled_catalog
+    cat = labelled_catalog(spark, sf01).select("morph_class", "g", "r", "petroR50_r", "petroR90_r").collect()
+    got = {r["morph_class"]: r for r in pj.approx_class_medians(spark, sf01).collect()}
+    for cls, row in got.items():
+        members = [r for r in cat if r["morph_class"] == cls]
+        assert row["n"] == len(members)
+        for col, vals in (("median_g_r", [r["g"] - r["r"] for r in members if r["g"] is not None and r["r"] is not None]),
+                          ("median_concentration", [r["petroR90_r"] / r["petroR50_r"] for r in members
+                                                    if r["petroR50_r"] and r["petroR90_r"] is not None])):
+            v = np.sort([x for x in vals if not np.isnan(x)])
+            m = len(v)
+            below, at = np.searchsorted(v, row[col], "left"), np.searchsorted(v, row[col], "right")
+            assert below - 0.01 * m - 1 <= m / 2 <= at + 0.01 * m + 1

@@ -71,3 +71,12 @@ def test_standard_scale_law(spark, sf01):
     assert np.allclose(scaled.mean(axis=0), 0.0, atol=1e-4)
     std = scaled.std(axis=0)
     assert np.all((np.abs(std - 1.0) < 1e-3) | (std < 1e-6))
+
+
+def test_split_class_distribution_matches_split(spark, sf01):
+    from skysift.plans.training_sets import split_class_distribution, stratified_split
+    split = Counter((r["split"], r["morph_class"]) for r in stratified_split(spark, sf01).collect())
+    dist = {(r["split"], r["morph_class"]): r for r in split_class_distribution(spark, sf01).collect()}
+    assert {k: v["n"] for k, v in dist.items()} == dict(split)
+    for s in {k[0] for k in dist}:
+        assert sum(v["pct"] for k, v in dist.items() if k[0] == s) == pytest.approx(100.0)
