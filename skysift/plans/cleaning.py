@@ -271,3 +271,28 @@ features AS (
 
 FEATURE_TABLE_CTE = _feature_table_cte()
 BUILD_FEATURE_TABLE_SQL = "WITH " + FEATURE_TABLE_CTE + "SELECT * FROM features"
+
+
+def _stage_audit_sql() -> str:
+    from skysift.plans.catalog import LABELLED_ROWS_CTE, SURVEY_TARGETS_SQL
+    changed = " + ".join(
+        f"(CASE WHEN ({_TWICE[c]}) IS DISTINCT FROM {c} THEN 1 ELSE 0 END)" for c in cl.REPAIR_RANGES)
+    ok_veldisp = "(velDisp IS NOT NULL AND (velDisp = 0 OR velDisp < 1000))"
+    return f"""
+SELECT 'photo_rows' AS stage, (SELECT count(*) FROM photo_obj) AS n
+UNION ALL SELECT 'spec_rows', (SELECT count(*) FROM spec_obj)
+UNION ALL SELECT 'vote_rows', (SELECT count(*) FROM zoo_votes)
+UNION ALL SELECT 'targets', (SELECT count(*) FROM ({SURVEY_TARGETS_SQL}))
+UNION ALL SELECT 'matched', (WITH {LABELLED_ROWS_CTE} SELECT count(*) FROM labelled)
+UNION ALL SELECT 'labelled', (WITH {LABELLED_ROWS_CTE} SELECT count(*) FROM catalog)
+UNION ALL SELECT 'uncertain_dropped', (WITH {LABELLED_ROWS_CTE} SELECT count(*) FILTER (WHERE morph_class = 'Uncertain') FROM labelled)
+UNION ALL SELECT 'text_rows', (SELECT count(*) FROM catalog_text)
+UNION ALL SELECT 'cells_repaired', (WITH {CLEANED_CTE} SELECT CAST(sum({changed}) AS BIGINT) FROM parsed)
+UNION ALL SELECT 'precision_dropped', (WITH {CLEANED_CTE} SELECT count(*) FILTER (WHERE NOT precision_ok) FROM text_ok)
+UNION ALL SELECT 'veldisp_dropped', (WITH {CLEANED_CTE} SELECT count(*) FILTER (WHERE precision_ok AND NOT coalesce({ok_veldisp}, false)) FROM repaired)
+UNION ALL SELECT 'cleaned', (WITH {CLEANED_CTE} SELECT count(*) FROM cleaned)
+UNION ALL SELECT 'features', (WITH {FEATURE_TABLE_CTE} SELECT count(*) FROM features)
+"""
+
+
+STAGE_AUDIT_SQL = _stage_audit_sql()

@@ -61,3 +61,11 @@ def test_repairs_by_value_and_token(spark):
     assert by_token[(4, "petroRad_r")] == pytest.approx(0.15) and (3, "u") not in by_token
     both = {r["objid"]: r["petroRad_r"] for r in cl.repaired(parsed).collect()}
     assert both[5] == pytest.approx(0.15) and both[4] == pytest.approx(0.15)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_stage_audit_matches_reference_sql(spark, scale):
+    import os
+    from tests.conftest import data_root
+    folder = os.path.join(data_root(), scale)
+    assert_same(cj.stage_audit(spark, folder), cj.STAGE_AUDIT_SQL, folder)
