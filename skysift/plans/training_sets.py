@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skysift.operators import sampling as sm
 from skysift.operators.features import apply_scaler, fit_scaler, scaler_values
-from skysift.plans.cleaning import build_feature_table
+from skysift.plans.cleaning import FEATURE_TABLE_CTE, build_feature_table
 
 
 def feature_units(features: DataFrame) -> DataFrame:
@@ -65,3 +65,27 @@ def split_class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     # One row per split and class: the window over it is small.
     total = F.sum("n").over(Window.partitionBy("split"))
     return counts.select("split", "morph_class", F.col("n").cast("bigint"), (F.col("n") * 100.0 / total).alias("pct"))
+
+
+# Reference SQL (DuckDB dialect) for the jobs whose results are fixed.
+
+def _units_sql() -> str:
+    return "WITH " + FEATURE_TABLE_CTE + """,
+units AS (SELECT objid, arg_min(morph_class, features) AS morph_class FROM features GROUP BY objid),
+sizes AS (SELECT morph_class, count(*) AS n FROM units GROUP BY morph_class),
+train AS (SELECT morph_class, n - CAST(floor((3 * n + 5) / 10) AS BIGINT) AS n_train FROM sizes)
+"""
+
+
+CLASS_WEIGHTS_SQL = _units_sql() + """
+SELECT morph_class, n_train, sum(n_train) OVER () / (count(*) OVER () * n_train) AS weight
+FROM train WHERE n_train > 0"""
+
+STANDARD_SCALE_SQL = "WITH " + FEATURE_TABLE_CTE + """,
+rows AS (SELECT row_number() OVER () AS rid, objid, morph_class, features FROM features),
+cells AS (SELECT rid, k, CAST(features[k] AS DOUBLE) AS v FROM rows, range(1, 16) r(k)),
+stats AS (SELECT k, avg(v) AS m, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stddev_pop(v) END AS s
+          FROM cells GROUP BY k),
+scaled AS (SELECT c.rid, list(CAST((c.v - st.m) / st.s AS FLOAT) ORDER BY c.k) AS scaled
+           FROM cells c JOIN stats st USING (k) GROUP BY c.rid)
+SELECT r.objid, r.morph_class, s.scaled FROM rows r JOIN scaled s USING (rid)"""

@@ -80,3 +80,10 @@ def test_split_class_distribution_matches_split(spark, sf01):
     assert {k: v["n"] for k, v in dist.items()} == dict(split)
     for s in {k[0] for k in dist}:
         assert sum(v["pct"] for k, v in dist.items() if k[0] == s) == pytest.approx(100.0)
+
+
+@pytest.mark.parametrize("name,sql", [("class_weights", "CLASS_WEIGHTS_SQL"), ("standard_scale", "STANDARD_SCALE_SQL")])
+def test_fixed_results_match_reference_sql(spark, sf01, name, sql):
+    from skysift.plans import training_sets as ts
+    from tests.compare import assert_same
+    assert_same(getattr(ts, name)(spark, sf01), getattr(ts, sql), sf01, rel=1e-5, abs_tol=1e-5)
