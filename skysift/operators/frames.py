@@ -51,11 +51,19 @@ def frame_radius_deg(frames: DataFrame) -> Column:
     return F.sqrt(F.pow(fx * sx, 2) + F.pow(fy * sy, 2))
 
 
-def match_frames(objects: DataFrame, frames: DataFrame) -> DataFrame:
+JOIN_SALTS = 16
+
+
+def match_frames(objects: DataFrame, frames: DataFrame, salts: int = JOIN_SALTS) -> DataFrame:
     """For each object and band, the covering frame whose centre is nearest.
 
     `frames` holds decoded usable frames (path, band, width, height, wcs);
     returns objid, band, path, x, y. Ties go to the smaller path.
+
+    Cells are about two frame diagonals wide, so a densely observed region
+    puts many objects in one cell. Objects therefore carry a salt drawn
+    from their id, and each frame's cell rows (metadata only, no pixels)
+    are repeated once per salt, spreading a hot cell over `salts` tasks.
     """
     meta = frames.select("path", "band", "width", "height", "wcs", frame_radius_deg(frames).alias("_rad"))
     max_rad = meta.agg(F.max("_rad")).first()[0]
@@ -65,12 +73,13 @@ def match_frames(objects: DataFrame, frames: DataFrame) -> DataFrame:
     cell = 2.0 * chord
     fx, fy, fz = unit_vector(F.col("wcs.crval1"), F.col("wcs.crval2"))
     frame_cells = meta.select("*", F.explode(_cells(fx, fy, fz, -chord, chord, cell)).alias("_c")).select(
-        "path", "band", "width", "height", "wcs", "_c.cx", "_c.cy", "_c.cz")
+        "path", "band", "width", "height", "wcs", "_c.cx", "_c.cy", "_c.cz",
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     ox, oy, oz = unit_vector(F.col("ra"), F.col("dec"))
     obj = objects.where(F.col("ra").isNotNull() & F.col("dec").isNotNull()).select(
         "objid", "ra", "dec", F.floor(ox / cell).alias("cx"), F.floor(oy / cell).alias("cy"),
-        F.floor(oz / cell).alias("cz"))
-    pairs = obj.join(frame_cells, ["cx", "cy", "cz"])
+        F.floor(oz / cell).alias("cz"), F.pmod(F.xxhash64("objid"), F.lit(salts)).cast("int").alias("_salt"))
+    pairs = obj.join(frame_cells, ["cx", "cy", "cz", "_salt"])
     x, y, cos_c = sky_to_pixel(F.col("ra"), F.col("dec"), F.col("wcs"))
     pos = pairs.select("objid", "band", "path", "width", "height", x.alias("x"), y.alias("y"), cos_c.alias("_cc"))
     covered = pos.where((F.col("_cc") > 0) & (F.col("x") >= 0.5) & (F.col("x") <= F.col("width") + 0.5)
