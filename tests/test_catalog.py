@@ -49,7 +49,8 @@ def test_crossmatch_plan_has_no_nested_loop(spark, sf01):
 
 def test_vote_rule_edges(spark):
     from skysift.operators.labels import morph_class
-    rows = [  # smooth, disk, spiral, votes -> expected
+    # made-up vote fractions covering each rule: smooth, disk, spiral, votes -> expected
+    rows = [
         (0.9, 0.0, 0.0, 10, "Uncertain"), (0.9, 0.0, 0.0, None, "Elliptical"), (0.85, 0.85, 0.0, 30, "Lenticular"),
         (0.0, 0.9, 0.9, 30, "Spiral"), (0.0, 0.9, None, 30, "Irregular"), (0.0, 0.9, float("nan"), 30, "Irregular"),
         (float("nan"), 0.5, 0.5, 30, "Uncertain"), (0.8, 0.0, 0.0, 20, "Elliptical")]

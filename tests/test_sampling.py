@@ -11,6 +11,7 @@ from skysift.operators import sampling as sm
 
 
 def _units(spark, sizes):
+    # made-up object ids, a block of consecutive ids per class
     rows = [(1_000_000 + 1000 * c + k, name) for c, (name, n) in enumerate(sizes.items()) for k in range(n)]
     return spark.createDataFrame(rows, "objid long, morph_class string")
 
