@@ -93,12 +93,26 @@ def fit_with_validation(spark: SparkSession, folder: str) -> DataFrame:
     return train_tabular(spark, folder)["history"]
 
 
-def score_with_model(spark: SparkSession, path: str, features: DataFrame) -> DataFrame:
-    """Scores feature rows with a stored tabular model: probabilities and predicted class."""
+def score_with_model(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
+    """Scores rows with a stored model: class probabilities and the predicted class.
+
+    A tabular model reads `features`; an image model reads `image`; a
+    fusion model reads both. Features are scaled with the stored scaler
+    and images turned into features with the stored filters, so nothing
+    is refitted.
+    """
     model = load_model(spark, path)
-    means, scales = model["scaler"]
-    x = apply_scaler(features, means, scales, out_col="x")
-    return predict_frame(x, model["network"], "x", ["objid"], model["classes"])
+    net, classes, bank = model["network"], model["classes"], model["bank"]
+    x = rows
+    if model["scaler"] is not None and "features" in rows.columns:
+        means, scales = model["scaler"]
+        x = apply_scaler(x, means, scales, out_col="tab")
+    if bank is None:
+        return predict_frame(x, net, "tab", ["objid"], classes)
+    keep = ["objid", "tab"] if model["kind"] == "Hybrid" else ["objid"]
+    f = feature_frame(x, bank, keep, pooled=True)
+    f = f.withColumn("x", F.concat("tab", "conv") if model["kind"] == "Hybrid" else F.col("conv"))
+    return predict_frame(f, net, "x", ["objid"], classes)
 
 
 def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,7 +140,8 @@ def _vec_image(df: DataFrame, h: int = 64, w: int = 64, c: int = 3, offset: int
 
 
 def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val: DataFrame, test: DataFrame,
-                   tab_dims: int, patience: int = 15, plateau: int = 7) -> dict:
+                   tab_dims: int, patience: int = 15, plateau: int = 7,
+                   scaler: tuple[list[float], list[float]] | None = None) -> dict:
     """Learn filters on training images, turn all images into features and fit the head.
 
     Each input has objid, morph_class, image and (for fusion) tab.
@@ -150,7 +165,7 @@ def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val:
     result = fit(data, [dims, 128, 64, len(CLASSES)], patience=patience, plateau_patience=plateau)
     data.unpersist()
     path = new_output_path(spark, f"{model.lower()}_model")
-    save_model(spark, path, model, result.network, CLASSES, None, bank)
+    save_model(spark, path, model, result.network, CLASSES, scaler, bank)
     test_f = feats(test)
     preds = predict_frame(test_f, result.network, "x", ["objid", "morph_class"], CLASSES).select(
         F.lit(model).alias("model"), "objid", F.col("morph_class").alias("y_true"), "probability", "y_pred")
@@ -197,7 +212,7 @@ def train_fusion(spark: SparkSession, folder: str) -> dict:
     train_imgs = balanced.unionByName(aug.select("objid", "morph_class", "tab", "image"))
     val = scaled.where(F.col("split") == "val").select("objid", "morph_class", "tab", "image")
     test = scaled.where(F.col("split") == "test").select("objid", "morph_class", "tab", "image")
-    out = _train_on_conv(spark, "Hybrid", train_imgs, val, test, len(FEATURES))
+    out = _train_on_conv(spark, "Hybrid", train_imgs, val, test, len(FEATURES), scaler=(means, scales))
     out["test_rows"] = test
     return out
 

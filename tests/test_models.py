@@ -140,3 +140,18 @@ def test_input_gradient_matches_finite_differences():
         down[0, j] -= eps
         fd = (net.predict(up)[0, 2] - net.predict(down)[0, 2]) / (2 * eps)
         assert g[j] == pytest.approx(fd, rel=1e-4, abs=1e-8)
+
+
+def test_stored_fusion_model_rescores_its_test_rows(spark, sf01):
+    from skysift.plans.cleaning import build_feature_table
+    from skysift.plans.images import align, preprocess_image_set
+    from skysift.plans.models import score_with_model, train_fusion
+    out = train_fusion(spark, sf01)
+    preds = {r["objid"]: r["probability"] for r in out["predictions"].collect()}
+    # raw aligned rows of the test objects: the stored scaler and filters do the rest
+    raw = align(build_feature_table(spark, sf01), preprocess_image_set(spark, sf01)).join(
+        out["test_rows"].select("objid"), "objid")
+    again = {r["objid"]: r["probability"] for r in score_with_model(spark, out["path"], raw).collect()}
+    assert preds.keys() == again.keys()
+    for k in preds:
+        assert np.allclose(preds[k], again[k], atol=1e-6)
