@@ -117,9 +117,19 @@ def match_and_label(catalog: DataFrame, votes: DataFrame, left_keys: list[str],
     return with_morph_class(joined)
 
 
+def stored_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """The survey targets written once, so matching and output read one join result."""
+    return materialize(spark, survey_targets(spark, folder), "survey_targets_parquet")
+
+
 def labelled_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Survey targets matched to votes and labelled, Uncertain included (lazy)."""
-    targets = survey_targets(spark, folder)
+    """Survey targets matched to votes and labelled, Uncertain included.
+
+    The targets are stored first: matching reads their positions and the
+    output reads all their columns, and neither repeats the join of
+    objects and spectra.
+    """
+    targets = stored_targets(spark, folder)
     votes = read_table(spark, folder, "zoo_votes")
     return match_and_label(targets, votes, ["objid"]).select(*LABELLED_COLUMNS)
 

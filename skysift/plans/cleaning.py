@@ -116,13 +116,13 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts entering and leaving each stage of catalog building and cleaning."""
-    from skysift.plans.catalog import labelled_rows, survey_targets
+    from skysift.plans.catalog import labelled_rows, stored_targets
     from skysift.operators.crossmatch import nearest_within
     from skysift.sources.votes import read_votes
     photo = read_table(spark, folder, "photo_obj")
     spec = read_table(spark, folder, "spec_obj")
     votes = read_table(spark, folder, "zoo_votes")
-    targets = survey_targets(spark, folder)
+    targets = stored_targets(spark, folder)
     v = read_votes(votes)
     matched = targets.join(nearest_within(targets.select("objid", "ra", "dec"), v, ["objid"], "gz2_objid", 1.0,
                                           ("ra", "dec"), ("gz2_ra", "gz2_dec")).select("objid"), "objid")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skysift.operators import training_log as tl
 from skysift.operators.crossmatch import left_cells, pairs_within, right_cells
 from skysift.operators.labels import morph_class
-from skysift.plans.catalog import MATCH_RADIUS_ARCSEC, survey_targets
+from skysift.plans.catalog import MATCH_RADIUS_ARCSEC, stored_targets
 from skysift.schema import DISK, SMOOTH, SPIRAL, UNCERTAIN
 from skysift.session import new_output_path
 from skysift.sources.fits import decode_frames
@@ -71,7 +71,7 @@ def run_labelled_catalog(spark: SparkSession, folder: str, state_dir: str | None
     """
     base = _state(spark, "stream_labelled_catalog", state_dir)
     table = UpsertTable(f"{base}/matches", ["objid"])
-    targets = survey_targets(spark, folder)
+    targets = stored_targets(spark, folder)
     positions = targets.select("objid", "ra", "dec").dropDuplicates(["objid"])
     lcells = left_cells(positions, ["objid"], ("ra", "dec"), MATCH_RADIUS_ARCSEC)
     votes = read_table_stream(spark, folder, "zoo_votes", max_files_per_trigger).select(
