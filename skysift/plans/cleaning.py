@@ -96,7 +96,9 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned rows matched to votes, labelled and turned into features (lazy)."""
     votes = read_table(spark, folder, "zoo_votes")
-    labelled = match_and_label(cleaned_rows(spark, folder), votes, ["objid", "ra", "dec"])
+    # Stored once: the match reads positions, the output every column.
+    cleaned = materialize(spark, cleaned_rows(spark, folder), "cleaned_rows")
+    labelled = match_and_label(cleaned, votes, ["objid", "ra", "dec"])
     return feature_vector(labelled.where(F.col("morph_class") != UNCERTAIN))
 
 
