@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skysift.functions.hashing import hash_key
 
-RANK_BUCKETS = 1024
+RANK_BUCKETS = 4096
 SEED = 42
 
 

@@ -142,6 +142,7 @@ def build_labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
     Matched, labelled and per-class counts are gathered while writing.
     """
     require_rows(_photo(spark, folder), "photo_obj")
+    require_rows(_spec(spark, folder), "spec_obj")
     require_rows(read_table(spark, folder, "zoo_votes"), "zoo_votes")
     rows = labelled_rows(spark, folder)
     metrics = [F.count(F.lit(1)).alias("matched"),

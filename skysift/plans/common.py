@@ -37,7 +37,7 @@ def write_csv_observed(spark: SparkSession, df: DataFrame, job: str, schema, met
     write_csv(observed, path)
     values = obs.get if metrics else {}
     log.info("%s written to %s: %s", job, path, values)
-    return read_csv(spark, path, schema), values, path
+    return read_csv(spark, path, schema, check_header=False), values, path
 
 
 def missing_metrics(columns: list[str], numeric: set[str]) -> list[Column]:

@@ -31,17 +31,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV written by `write_csv`, casting by column name.
+def read_csv(spark: SparkSession, path: str, schema, check_header: bool = True) -> DataFrame:
+    """Read a CSV with a header row, casting by column name.
 
     The header is checked against the schema so that a reordered file
-    cannot bind values to the wrong names.
+    cannot bind values to the wrong names; a job reading back the file it
+    has just written with that schema may skip the check.
     """
-    header = spark.read.option("header", True).csv(path).columns
-    missing = [f.name for f in schema.fields if f.name not in header]
-    if missing:
-        raise ValueError(f"{path} lacks columns {missing}")
     raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    if check_header:
+        missing = [f.name for f in schema.fields if f.name not in raw.columns]
+        if missing:
+            raise ValueError(f"{path} lacks columns {missing}")
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 

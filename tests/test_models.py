@@ -155,3 +155,26 @@ def test_stored_fusion_model_rescores_its_test_rows(spark, sf01):
     assert preds.keys() == again.keys()
     for k in preds:
         assert np.allclose(preds[k], again[k], atol=1e-6)
+
+
+def test_neighbour_blocks_bound_the_distance_matrix(spark):
+    from skysift.operators import smote as sm_mod
+    assert sm_mod._block_count(10_000_000, 15) >= 10_000_000 // sm_mod.BLOCK_ROWS
+    assert sm_mod._block_count(100, 15) == 1
+    old = sm_mod.BLOCK_ROWS
+    sm_mod.BLOCK_ROWS = 64
+    try:
+        rng = np.random.default_rng(9)
+        pts = rng.normal(size=(300, 2))
+        df = spark.createDataFrame([(i, "A", pts[i].tolist()) for i in range(300)],
+                                   "objid long, morph_class string, vec array<float>")
+        got = {}
+        for r in sm_mod.nearest_same_class(df, 2, 2).collect():
+            got.setdefault(r["objid"], []).append((r["rank"], r["nb"]))
+        p32 = pts.astype(np.float32).astype(np.float64)
+        for i in range(0, 300, 37):
+            d = ((p32 - p32[i]) ** 2).sum(1)
+            d[i] = np.inf
+            assert [nb for _, nb in sorted(got[i])] == list(np.argsort(d, kind="stable")[:2])
+    finally:
+        sm_mod.BLOCK_ROWS = old
