@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skysift.functions.values import token_to_double, token_to_long
 from skysift.schema import CATALOG_COLUMNS, catalog_schema
@@ -38,11 +39,15 @@ def read_csv(spark: SparkSession, path: str, schema, check_header: bool = True)
     cannot bind values to the wrong names; a job reading back the file it
     has just written with that schema may skip the check.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     if check_header:
+        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
         missing = [f.name for f in schema.fields if f.name not in raw.columns]
         if missing:
             raise ValueError(f"{path} lacks columns {missing}")
+    else:
+        # Columns are in schema order: read them as text without a header scan.
+        text = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+        raw = spark.read.option("header", True).schema(text).csv(path)
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
