@@ -21,7 +21,8 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     """
     path = new_output_path(spark, job)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known: reading it back needs no footer scan.
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def write_csv_observed(spark: SparkSession, df: DataFrame, job: str, schema, metrics: list[Column]
