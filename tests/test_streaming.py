@@ -44,3 +44,48 @@ def test_file_ingest_equals_batch(spark, sf01, runner, batch):
     want = getattr(module, batch)(spark, sf01)
     assert sorted(r["path"] for r in got.collect()) == sorted(r["path"] for r in want.collect())
     assert {(r["path"], r["status"]) for r in got.collect()} == {(r["path"], r["status"]) for r in want.collect()}
+
+
+def test_votes_arriving_in_two_phases_and_many_files(spark, sf01, tmp_path):
+    """Votes land in several files over two runs with a restart between them."""
+    from pyspark.sql import functions as F
+    from skysift.plans.catalog import build_labelled_catalog, label_votes
+    folder = str(tmp_path / "tables")
+    for name in ("photo_obj", "spec_obj"):
+        spark.read.parquet(f"{sf01}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    votes = spark.read.parquet(f"{sf01}/zoo_votes.parquet").withColumn("_part", F.pmod(F.xxhash64("dr7objid"), F.lit(6)))
+    target = f"{folder}/zoo_votes.parquet"
+
+    def land(parts):
+        for p in parts:
+            votes.where(F.col("_part") == p).drop("_part").coalesce(1).write.mode("append").parquet(target)
+
+    state = new_output_path(spark, "t_two_phase")
+    land([5, 1, 3])
+    jobs.run_labelled_catalog(spark, folder, state, max_files_per_trigger=1).collect()
+    jobs.run_vote_labels(spark, folder, state + "-labels", max_files_per_trigger=1).collect()
+    land([0, 4, 2])
+    cat = _rows(jobs.run_labelled_catalog(spark, folder, state, max_files_per_trigger=1), "objid")
+    labels = _rows(jobs.run_vote_labels(spark, folder, state + "-labels", max_files_per_trigger=2), "dr7objid")
+    want = _rows(build_labelled_catalog(spark, sf01).select("objid", "redshift", "gz2_objid", "morph_class"), "objid")
+    assert cat == want
+    assert labels == _rows(label_votes(spark, sf01), "dr7objid")
+
+
+def test_training_logs_arriving_out_of_order(spark, sf01, tmp_path):
+    """Log rows of every run arrive spread over files, later rounds first."""
+    from pyspark.sql import functions as F
+    from skysift.plans.evaluation import early_stopping
+    folder = str(tmp_path / "tables")
+    logs = spark.read.parquet(f"{sf01}/train_history.parquet")
+    target = f"{folder}/train_history.parquet"
+    # descending round bands: the latest rounds land first
+    bands = logs.withColumn("_band", F.floor(F.col("round") / 20))
+    top = bands.agg(F.max("_band")).first()[0]
+    state = new_output_path(spark, "t_monitor_order")
+    for k, band in enumerate(range(top, -1, -1)):
+        bands.where(F.col("_band") == band).drop("_band").coalesce(1).write.mode("append").parquet(target)
+        if k == 1:
+            jobs.run_training_monitor(spark, folder, state, max_files_per_trigger=1).collect()
+    got = _rows(jobs.run_training_monitor(spark, folder, state, max_files_per_trigger=1), "run_id")
+    assert got == _rows(early_stopping(spark, sf01), "run_id")
