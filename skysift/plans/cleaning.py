@@ -109,10 +109,15 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     labelled, Uncertain and incomplete rows dropped. The table is written
     as Parquet and the stored copy is returned.
     """
+    from skysift.schema import CLASSES
     obs = Observation("features")
-    rows = feature_rows(spark, folder).observe(obs, F.count(F.lit(1)).alias("rows"))
+    rows = feature_rows(spark, folder).observe(
+        obs, F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(F.col("morph_class") == c).alias(c) for c in CLASSES + ["Lenticular"]])
     stored = materialize(spark, rows, "feature_table")
-    log.info("feature table: %s rows x 15 features", obs.get.get("rows"))
+    counts = obs.get
+    log.info("feature table: %s rows x 15 features; classes after cleaning %s", counts.get("rows"),
+             {c: counts.get(c) for c in CLASSES + ["Lenticular"]})
     return stored
 
 
