@@ -257,3 +257,19 @@ SELECT CAST(priority AS INTEGER) AS priority, y_true, y_pred, objid FROM listed
 UNION ALL
 SELECT NULL, y_true, y_pred, objid FROM (SELECT * FROM kinds ORDER BY objid LIMIT 1)
 WHERE NOT EXISTS (SELECT 1 FROM listed)"""
+
+COMPARE_MODELS_SQL = "WITH " + SCORED_CTE + """,
+s AS (
+  SELECT model, sum(support) AS rows, sum(tp) / sum(support) AS accuracy,
+         coalesce(avg(f1) FILTER (WHERE support > 0 OR tp + fp > 0), 0.0) AS macro_f1,
+         sum(f1 * support) / sum(support) AS weighted_f1
+  FROM f GROUP BY model)
+SELECT s.*,
+       max(completeness) FILTER (WHERE class = 'Elliptical') AS Elliptical_completeness,
+       max(reliability) FILTER (WHERE class = 'Elliptical') AS Elliptical_reliability,
+       max(completeness) FILTER (WHERE class = 'Irregular') AS Irregular_completeness,
+       max(reliability) FILTER (WHERE class = 'Irregular') AS Irregular_reliability,
+       max(completeness) FILTER (WHERE class = 'Spiral') AS Spiral_completeness,
+       max(reliability) FILTER (WHERE class = 'Spiral') AS Spiral_reliability
+FROM s JOIN f USING (model)
+GROUP BY ALL"""

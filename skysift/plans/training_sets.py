@@ -89,3 +89,12 @@ stats AS (SELECT k, avg(v) AS m, CASE WHEN stddev_pop(v) = 0 THEN 1.0 ELSE stdde
 scaled AS (SELECT c.rid, list(CAST((c.v - st.m) / st.s AS FLOAT) ORDER BY c.k) AS scaled
            FROM cells c JOIN stats st USING (k) GROUP BY c.rid)
 SELECT r.objid, r.morph_class, s.scaled FROM rows r JOIN scaled s USING (rid)"""
+
+SPLIT_CLASS_DISTRIBUTION_SQL = _units_sql() + """,
+parts AS (
+  SELECT morph_class, n, CAST(floor((3 * n + 5) / 10) AS BIGINT) AS held FROM sizes),
+counts AS (
+  SELECT 'train' AS split, morph_class, n - held AS n FROM parts
+  UNION ALL SELECT 'val', morph_class, held - CAST(floor((held + 1) / 2) AS BIGINT) FROM parts
+  UNION ALL SELECT 'test', morph_class, CAST(floor((held + 1) / 2) AS BIGINT) FROM parts)
+SELECT split, morph_class, n, 100.0 * n / sum(n) OVER (PARTITION BY split) AS pct FROM counts WHERE n > 0"""

@@ -20,6 +20,7 @@ CASES = [
     ("first_per_class", ev.FIRST_PER_CLASS_SQL),
     ("best_model", ev.BEST_MODEL_SQL),
     ("error_examples", ev.ERROR_EXAMPLES_SQL),
+    ("model_comparison_wide", ev.COMPARE_MODELS_SQL),
 ]
 
 

@@ -83,7 +83,8 @@ def test_split_class_distribution_matches_split(spark, sf01):
         assert sum(v["pct"] for k, v in dist.items() if k[0] == s) == pytest.approx(100.0)
 
 
-@pytest.mark.parametrize("name,sql", [("class_weights", "CLASS_WEIGHTS_SQL"), ("standard_scale", "STANDARD_SCALE_SQL")])
+@pytest.mark.parametrize("name,sql", [("class_weights", "CLASS_WEIGHTS_SQL"), ("standard_scale", "STANDARD_SCALE_SQL"),
+                                      ("split_class_distribution", "SPLIT_CLASS_DISTRIBUTION_SQL")])
 def test_fixed_results_match_reference_sql(spark, sf01, name, sql):
     from skysift.plans import training_sets as ts
     from tests.compare import assert_same
