@@ -352,3 +352,5 @@ SELECT objid, u - g AS u_g, g - r AS g_r, r - i AS r_i, i - z AS i_z, u - r AS u
 FROM (SELECT objid, """ + ", ".join(f"{_nn(c)} AS {c}" for c in (
     "u", "g", "r", "i", "z", "petroR50_r", "petroR90_r")) + """ FROM photo_obj)
 """
+
+LABELLED_MATCHES_SQL = "WITH " + LABELLED_ROWS_CTE + "SELECT objid, redshift, gz2_objid, morph_class FROM catalog"

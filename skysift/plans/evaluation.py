@@ -273,3 +273,57 @@ SELECT s.*,
        max(reliability) FILTER (WHERE class = 'Spiral') AS Spiral_reliability
 FROM s JOIN f USING (model)
 GROUP BY ALL"""
+
+# Replays of the training-control rules over the latest row of each round.
+LATEST_ROUNDS_CTE = """
+latest AS (
+  SELECT run_id, model, round, val_loss FROM (
+    SELECT *, row_number() OVER (PARTITION BY run_id, round ORDER BY logged_at DESC) AS rn FROM train_history)
+  WHERE rn = 1),
+l AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY round) AS idx FROM latest)
+"""
+
+EARLY_STOPPING_SQL = "WITH RECURSIVE " + LATEST_ROUNDS_CTE + """,
+walk AS (
+  SELECT run_id, CAST(0 AS BIGINT) AS idx, CAST('inf' AS DOUBLE) AS best, 0 AS wait,
+         CAST(NULL AS INTEGER) AS best_round, CAST(NULL AS DOUBLE) AS best_val, CAST(NULL AS INTEGER) AS stop
+  FROM (SELECT DISTINCT run_id FROM l)
+  UNION ALL
+  SELECT run_id, idx,
+         CASE WHEN better THEN v ELSE best END,
+         CASE WHEN better THEN 0 WHEN live THEN wait + 1 ELSE wait END,
+         CASE WHEN better THEN round ELSE best_round END,
+         CASE WHEN better THEN v ELSE best_val END,
+         CASE WHEN live AND NOT better AND wait + 1 >= patience THEN round ELSE stop END
+  FROM (
+    SELECT w.run_id, w.idx + 1 AS idx, w.best, w.wait, w.best_round, w.best_val, w.stop, x.round,
+           x.val_loss AS v, (w.stop IS NULL AND x.val_loss IS NOT NULL) AS live,
+           (w.stop IS NULL AND x.val_loss IS NOT NULL AND NOT isnan(x.val_loss) AND x.val_loss < w.best) AS better,
+           CASE WHEN x.model = 'MLP' THEN 10 ELSE 15 END AS patience
+    FROM walk w JOIN l x ON x.run_id = w.run_id AND x.idx = w.idx + 1)),
+last AS (SELECT run_id, max(round) AS last_round, any_value(model) AS model FROM l GROUP BY run_id),
+final AS (SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY run_id ORDER BY idx DESC) = 1)
+SELECT f.run_id, t.model, CAST(coalesce(f.stop, t.last_round) AS INTEGER) AS stop_round,
+       CAST(f.best_round AS INTEGER) AS best_round, f.best_val AS best_val_loss,
+       coalesce(f.stop, t.last_round) < t.last_round AS stopped_early
+FROM final f JOIN last t USING (run_id)"""
+
+PLATEAU_SCHEDULE_SQL = "WITH RECURSIVE " + LATEST_ROUNDS_CTE + """,
+walk AS (
+  SELECT run_id, CAST(0 AS BIGINT) AS idx, CAST(NULL AS INTEGER) AS round, CAST(NULL AS DOUBLE) AS rec_lr,
+         CAST(0.001 AS DOUBLE) AS lr, CAST('inf' AS DOUBLE) AS best, 0 AS wait
+  FROM (SELECT DISTINCT run_id FROM l)
+  UNION ALL
+  SELECT run_id, idx, round, lr AS rec_lr,
+         CASE WHEN cut THEN greatest(lr * 0.5, 1e-7) ELSE lr END,
+         CASE WHEN better THEN v ELSE best END,
+         CASE WHEN cut THEN 0 ELSE wait1 END
+  FROM (
+    SELECT *, known AND wait1 >= patience AND lr > 1e-7 AS cut FROM (
+      SELECT *, CASE WHEN better THEN 0 WHEN known THEN wait + 1 ELSE wait END AS wait1 FROM (
+        SELECT w.run_id, w.idx + 1 AS idx, x.round, w.lr, w.best, w.wait, x.val_loss AS v,
+               x.val_loss IS NOT NULL AS known,
+               (x.val_loss IS NOT NULL AND NOT isnan(x.val_loss) AND x.val_loss < w.best - 0.0001) AS better,
+               CASE WHEN x.model = 'MLP' THEN 5 ELSE 7 END AS patience
+        FROM walk w JOIN l x ON x.run_id = w.run_id AND x.idx = w.idx + 1))))
+SELECT run_id, CAST(round AS INTEGER) AS round, rec_lr AS lr FROM walk WHERE idx > 0"""

@@ -21,6 +21,8 @@ CASES = [
     ("best_model", ev.BEST_MODEL_SQL),
     ("error_examples", ev.ERROR_EXAMPLES_SQL),
     ("model_comparison_wide", ev.COMPARE_MODELS_SQL),
+    ("early_stopping", ev.EARLY_STOPPING_SQL),
+    ("plateau_schedule", ev.PLATEAU_SCHEDULE_SQL),
 ]
 
 
