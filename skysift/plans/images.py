@@ -113,3 +113,17 @@ def align(features: DataFrame, images: DataFrame) -> DataFrame:
 def align_modalities(spark: SparkSession, folder: str) -> DataFrame:
     """Each object's feature row paired with its preprocessed image."""
     return align(build_feature_table(spark, folder), preprocessed_images(spark, folder))
+
+
+def export_image_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the preprocessed images as one `.npy` file per object.
+
+    Files go to a new folder under the shared folder; an object with
+    several stored cutouts is exported once (smallest path). A file that
+    already exists is kept, so a rerun into the same folder resumes.
+    """
+    from skysift.session import new_output_path
+    from skysift.sources.npy import write_image_files
+    images = preprocess_image_set(spark, folder)
+    first = images.groupBy("objid").agg(F.min_by("image", "path").alias("image"))
+    return write_image_files(first, new_output_path(spark, "image_export"))

@@ -139,12 +139,16 @@ def encode_npy(arr: np.ndarray) -> bytes:
 def write_image_files(images: DataFrame, folder: str) -> DataFrame:
     """Export each image as `<folder>/<objid>.npy`, keeping files that already exist.
 
-    Each task writes to a temporary name and renames it into place, so a
+    Each task writes to a temporary name and links it into place, so a
     retried task never leaves a partial file and an existing file is never
-    replaced. Returns objid, path and status ('written' or 'kept').
+    replaced. `folder` must be a path every executor sees as a file system
+    mount (a local path or file: URI). Returns objid, path and status
+    ('written', 'kept' or 'no_image').
     """
     import os
     import uuid
+    if "://" in folder and not folder.startswith("file:"):
+        raise ValueError("write_image_files needs a mounted folder, not " + folder)
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
