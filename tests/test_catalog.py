@@ -65,3 +65,12 @@ def test_odd_rows_match_reference_sql(spark, name, sql):
     from tests.conftest import data_root
     odd = os.path.join(data_root(), "odd")
     assert_same(getattr(cat, name)(spark, odd), sql, odd)
+
+
+def test_separation_across_the_seam_and_at_small_angles(spark):
+    from skysift.functions.sky import separation_deg
+    df = spark.createDataFrame([(359.9, 0.0, 0.1, 0.0), (10.0, 20.0, 10.0, 20.0 + 1 / 3600)],
+                               "ra1 double, dec1 double, ra2 double, dec2 double")
+    got = [r[0] for r in df.select(separation_deg("ra1", "dec1", "ra2", "dec2")).collect()]
+    assert got[0] == pytest.approx(0.2, abs=1e-12)
+    assert got[1] * 3600 == pytest.approx(1.0, rel=1e-9)

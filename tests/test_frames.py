@@ -90,3 +90,56 @@ def test_extract_cutouts_match_numpy_windows(spark, sf01):
             chans.append(win)
         expected = np.stack(chans, -1).ravel()
         assert np.array_equal(np.asarray(cut[objid]["data"], np.float32), expected, equal_nan=True)
+
+
+def _fits(cards: dict, data: bytes) -> bytes:
+    # made-up header cards for a test frame
+    lines = [f"{k:<8}= {v:>20}".ljust(80) for k, v in cards.items()] + ["END".ljust(80)]
+    head = "".join(lines).encode("ascii")
+    head += b" " * (-len(head) % 2880)
+    return head + data + b"\0" * (-len(data) % 2880)
+
+
+GOOD = {"SIMPLE": "T", "BITPIX": "-32", "NAXIS": "2", "NAXIS1": "3", "NAXIS2": "2", "CTYPE1": "'RA---TAN'",
+        "CTYPE2": "'DEC--TAN'", "CRPIX1": "2.0", "CRPIX2": "1.5", "CRVAL1": "10.0", "CRVAL2": "-5.0",
+        "CD1_1": "-0.0001", "CD1_2": "0.0", "CD2_1": "0.0", "CD2_2": "0.0001", "FILTER": "' r '", "RUN": "1777",
+        "CAMCOL": "3", "FIELD": "42"}
+
+
+def test_decode_frame_rules():
+    from skysift.sources.fits import decode_frame
+    pixels = np.arange(6, dtype=">f4").tobytes()
+    ok = decode_frame(_fits(GOOD, pixels))
+    assert ok["band"] == "r" and (ok["run"], ok["camcol"], ok["field"]) == (1777, 3, 42)
+    assert (ok["width"], ok["height"]) == (3, 2) and ok["wcs"]["crval2"] == -5.0
+    assert np.array_equal(ok["pixels"], np.arange(6, dtype=np.float32))
+    assert decode_frame(_fits({**GOOD, "NAXIS": "0"}, pixels)) is None
+    assert decode_frame(_fits({**GOOD, "BITPIX": "16"}, pixels)) is None
+    assert decode_frame(_fits({**GOOD, "CTYPE1": "'RA---SIN'"}, pixels)) is None
+    assert decode_frame(_fits(GOOD, pixels)[:2880 + 8]) is None
+    assert decode_frame(b"<html><body>503 Service Unavailable</body></html>\n") is None
+
+
+def test_fetch_retries_only_transient_errors():
+    from skysift.sources.fetch import NotFound, fetch_one
+    waits, calls = [], []
+
+    def flaky(address, timeout):
+        calls.append(address)
+        if address == "gone":
+            raise NotFound(address)
+        if len(calls) < 3:
+            raise TimeoutError("slow")
+        return b"data"
+
+    assert fetch_one("x", flaky, 3, (5.0, 10.0), 60.0, sleep=waits.append) == ("ok", 3, b"data", None)
+    assert waits == [5.0, 10.0]
+    waits.clear()
+    status, used, content, err = fetch_one("gone", flaky, 3, (5.0, 10.0), 60.0, sleep=waits.append)
+    assert (status, used, content) == ("missing", 1, None) and waits == []
+
+    def broken(address, timeout):
+        raise ConnectionError("down")
+
+    status, used, _, err = fetch_one("y", broken, 3, (5.0, 10.0), 60.0, sleep=waits.append)
+    assert (status, used) == ("failed", 3) and "ConnectionError" in err and waits == [5.0, 10.0]
