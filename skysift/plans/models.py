@@ -35,7 +35,10 @@ PRED_COLS = ["model", "objid", "y_true", "probability", "y_pred"]
 
 
 def _class_index() -> F.Column:
-    return (F.array_position(F.array(*[F.lit(c) for c in CLASSES]), F.col("morph_class")) - 1).cast("int")
+    """Alphabetical class index; a label outside the model's classes is an error."""
+    pos = F.array_position(F.array(*[F.lit(c) for c in CLASSES]), F.col("morph_class"))
+    unseen = F.raise_error(F.concat(F.lit("label not among the model classes: "), F.col("morph_class")))
+    return F.when(pos == 0, unseen.cast("bigint")).otherwise(pos - 1).cast("int")
 
 
 def _history_frame(spark: SparkSession, model: str, history: list[dict]) -> DataFrame:

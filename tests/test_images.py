@@ -105,3 +105,21 @@ def test_write_image_files_round_trip_and_keeps_existing(spark, tmp_path):
     assert got == {7: "written", 8: "kept"}
     assert (tmp_path / "8.npy").read_bytes() == b"kept"
     assert np.array_equal(np.load(tmp_path / "7.npy"), arr)
+
+
+def test_feature_and_image_stores_round_trip(spark, sf01, tmp_path):
+    from skysift.plans.cleaning import build_feature_table
+    from skysift.plans.images import preprocessed_images
+    from skysift.sources.stores import load_features, load_images, save_features, save_images
+    ft = build_feature_table(spark, sf01)
+    scaler = ([0.5] * 15, [2.0] * 15)
+    save_features(spark, ft, str(tmp_path / "f"), scaler)
+    back, sc = load_features(spark, str(tmp_path / "f"))
+    key = lambda r: (r["objid"], tuple(r["features"]))
+    assert sorted(map(key, back.collect())) == sorted(map(key, ft.collect())) and sc == scaler
+    save_features(spark, ft, str(tmp_path / "g"))
+    assert load_features(spark, str(tmp_path / "g"))[1] is None
+    imgs = preprocessed_images(spark, sf01).select("objid", "image")
+    save_images(imgs, str(tmp_path / "i"))
+    rows = lambda df: sorted((r["objid"], tuple(r["image"]["data"])) for r in df.collect())
+    assert rows(load_images(spark, str(tmp_path / "i"))) == rows(imgs)
