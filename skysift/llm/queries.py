@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.llm import byte_bpe, decision_list, language, packing, quality_model, sharding, simhash, substring, winnowing
+from skysift.llm import byte_bpe, decision_list, katz, language, packing, quality_model, sharding, simhash, substring, winnowing
 from skysift.llm.text import documents, fold, quality_labels, with_statistics
 
 
@@ -79,3 +79,10 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 or more words that repeats one of an earlier document."""
     return substring.repeated_passages(documents(spark, folder))
+
+
+def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability of every text under a backoff model; a fifth of the documents is held out from learning."""
+    scored = katz.score_documents(documents(spark, folder), fold(5) != 1)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
