@@ -25,13 +25,13 @@ from skysift.plans.common import materialize
 #: Counts up to this are discounted by Good-Turing.
 LARGEST = 5
 #: Tokens in a block, and bytes of text to a bucket of keys; both bound a task's memory.
-BLOCK = 4_000_000
-BUCKET_BYTES = 32_000_000
+BLOCK = 2_000_000
+BUCKET_BYTES = 20_000_000
 #: The token at each text's end, which is also what its first word follows.
 END = np.uint64(1)
 _DOCS = np.dtype([("doc_id", "<i8"), ("known_id", "?"), ("train", "?"), ("length", "<i8")])
 _RESULT = np.dtype([("doc_id", "<i8"), ("known_id", "?"), ("train", "?"), ("n_tokens", "<i8"), ("n_known", "<i8"),
-                    ("base", "<f8"), ("score", "<f8")])
+                    ("base_score", "<f8"), ("score", "<f8")])
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -247,16 +247,9 @@ def _scores(model: _Model, buckets: int):
     return run
 
 
-_PART = "block long, text long, doc_id long, train boolean, n_tokens long, n_known long, base double, score double"
-
-
 def _weights(asked: pd.DataFrame) -> pd.DataFrame:
-    """Adds up each context's backoff weight and what it adds to the texts that need it."""
-    out = []
-    for row in asked[asked["result"].notna()].itertuples():
-        part = pd.DataFrame(np.frombuffer(row.result, _RESULT)).astype({"doc_id": "Int64"})
-        part.loc[~part["known_id"], "doc_id"] = pd.NA
-        out.append(part.drop(columns="known_id").assign(block=row.block, text=np.arange(len(part))))
+    """Adds up each context's backoff weight, and for each block what it adds to the texts that need it."""
+    out = [(row.block, row.result, None, None) for row in asked[asked["result"].notna()].itertuples()]
     asked = asked[asked["keys"].notna()]
     if len(asked):
         keys = [np.frombuffer(k, np.uint64) for k in asked["keys"]]
@@ -270,10 +263,19 @@ def _weights(asked: pd.DataFrame) -> pd.DataFrame:
             if len(uses):
                 texts, which = np.unique(_unpack(row.texts, np.uint32), return_inverse=True)
                 more = np.bincount(which, weights[place[at:at + len(own)][uses]])
-                out.append(pd.DataFrame({"block": row.block, "text": texts.astype(np.int64), "score": more}))
+                out.append((row.block, None, _pack(texts), _pack(more)))
             at += len(own)
-    names = [field.split()[0] for field in _PART.split(", ")]
-    return pd.concat(out).reindex(columns=names) if out else pd.DataFrame(columns=names)
+    return pd.DataFrame(out, columns=["block", "result", "texts", "more"])
+
+
+def _totals(parts: pd.DataFrame) -> pd.DataFrame:
+    """One row for each text of a block."""
+    result = np.frombuffer(parts["result"].dropna().iloc[0], _RESULT).copy()
+    for texts, more in parts[["texts", "more"]].dropna().itertuples(index=False):
+        result["score"][_unpack(texts, np.uint32)] += _unpack(more, np.float64)
+    table = pd.DataFrame(result).astype({"doc_id": "Int64"})
+    table.loc[~table["known_id"], "doc_id"] = pd.NA
+    return table.drop(columns="known_id")
 
 
 def score_documents(docs: DataFrame, train: Column) -> DataFrame:
@@ -305,8 +307,7 @@ def score_documents(docs: DataFrame, train: Column) -> DataFrame:
     model = _Model.fit(*tallies)
     parts = blocks.groupBy("block").cogroup(answers.drop("tally").groupBy("block")).applyInPandas(
         _scores(model, buckets), "bucket int, block long, result binary, keys binary, taken binary, lower binary, "
-        "uses binary, texts binary").groupBy("bucket").applyInPandas(_weights, _PART)
-    return parts.groupBy("block", "text").agg(
-        F.max("doc_id").alias("doc_id"), F.max("train").alias("train"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.lit(model.total).cast("long").alias("train_tokens"),
-        F.sum("base").alias("base_score"), F.sum("score").alias("score")).drop("block", "text")
+        "uses binary, texts binary")
+    scored = parts.groupBy("bucket").applyInPandas(_weights, "block long, result binary, texts binary, more binary").groupBy(
+        "block").applyInPandas(_totals, "doc_id long, train boolean, n_tokens long, n_known long, base_score double, score double")
+    return scored.withColumn("train_tokens", F.lit(model.total).cast("long"))
