@@ -6,6 +6,7 @@ import heapq
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +56,7 @@ def balance(lengths: list[int], windows: int) -> list[list[int]]:
         _, _, second = heap[0]
         merged = [(a + b, m if n is None else n if m is None else (m, n))
                   for (a, m), (b, n) in zip(first, reversed(second))]
-        merged.sort(key=lambda window: window[0])
+        merged.sort(key=itemgetter(0))
         heapq.heapreplace(heap, (merged[0][0] - merged[-1][0], tie, merged))
         tie += 1
     out = []
@@ -96,7 +97,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
     are packed like any other row, and other columns are ignored.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer).encode_to_numpy
+        encode = encoder(tokenizer).encode_ordinary
         sequence = TaskContext.get().partitionId() << 33
         waiting: list[tuple] = []
         tokens = 0
@@ -125,7 +126,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
 
         for batch in batches:
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), end_id).astype("<u4")
+                ids = np.array([*encode(text.as_py() or ""), end_id], "<u4")
                 full = len(ids) // capacity * capacity
                 for start in range(0, full, capacity):
                     place([(doc, start, capacity, ids[start:start + capacity].tobytes(), len(ids))])
