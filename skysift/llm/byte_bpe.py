@@ -15,16 +15,14 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skysift.llm.text import LETTER, NUMBER, OTHER, SPACE, character_classes, codepoints
 
 _CACHED_PIECES = 300_000
 _SHORT = 64
-_ROWS = 1024
+_ROWS = 256
 _NONE = np.int64(1) << 40
 
 # What a character can be; the last three are white space, by what follows it.
@@ -247,31 +245,45 @@ def codec(path: str) -> Codec:
     return Codec(path)
 
 
-def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
+def _encode(ranks: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own = codec(ranks)
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS):
+            part = batch.slice(at, _ROWS)
+            encoded = own.encode([text or "" for text in part.column(1).to_pylist()])
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), pa.array([ids.tobytes() for ids, _ in encoded], pa.binary()),
+                 pa.array([ends.astype("<u4").tobytes() for _, ends in encoded], pa.binary())], ["doc_id", "ids", "ends"])
+
+
+def _decode(ranks: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    own = codec(ranks)
+    for batch in batches:
+        for at in range(0, len(batch), _ROWS):
+            part = batch.slice(at, _ROWS)
+            texts = [own.decode(np.frombuffer(ids.as_py(), "<u4"), np.frombuffer(ends.as_py(), "<u4").astype(np.int64))
+                     for ids, ends in zip(part.column("ids"), part.column("ends"))]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+
+
+ENCODED = "doc_id long, ids binary, ends binary"
+
+
+def encode_documents(docs: DataFrame, ranks: str, decoded: bool = False) -> DataFrame:
     """Ids of every whole text by the rank file `ranks`, with the byte offset at which each id's text ends.
 
-    `ids` holds little-endian unsigned 32-bit integers and `ends` 64-bit
-    ones. A NULL text counts as empty and has no ids. Rows and ids that
-    repeat are kept as they are, and other columns are left out.
+    `ids` and `ends` hold little-endian unsigned 32-bit integers. A NULL text
+    counts as empty and has no ids. Rows and ids that repeat are kept as they
+    are, and other columns are left out. With `decoded`, the bytes that the
+    ids stand for are added in the same pass.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(ranks)
-        for batch in batches:
-            for at in range(0, len(batch), _ROWS):
-                part = batch.slice(at, _ROWS)
-                encoded = own.encode([text or "" for text in part.column(1).to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array([ids.tobytes() for ids, _ in encoded], pa.binary()),
-                     pa.array([ends.tobytes() for _, ends in encoded], pa.binary())], ["doc_id", "ids", "ends"])
-
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(run, "doc_id long, ids binary, ends binary")
+    texts = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    if decoded:
+        return texts.mapInArrow(lambda batches: _decode(ranks, _encode(ranks, batches)), ENCODED + ", decoded binary")
+    return texts.mapInArrow(lambda batches: _encode(ranks, batches), ENCODED)
 
 
 def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """Adds the UTF-8 bytes of each row's ids as `decoded`."""
-    def decode(ids: pd.Series, ends: pd.Series) -> pd.Series:
-        own = codec(ranks)
-        return pd.Series([own.decode(np.frombuffer(i, "<u4"), np.frombuffer(e, np.int64)) for i, e in zip(ids, ends)],
-                         dtype=object)
-
-    return encoded.withColumn("decoded", F.pandas_udf(decode, "binary")("ids", "ends"))
+    """Adds the UTF-8 bytes of each row's ids as `decoded` to what `encode_documents` returned."""
+    return encoded.select("doc_id", "ids", "ends").mapInArrow(
+        lambda batches: _decode(ranks, batches), ENCODED + ", decoded binary")

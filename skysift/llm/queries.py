@@ -30,8 +30,7 @@ def winnowed_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of the ids of every document and of the bytes that they decode to."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(spark, folder), ranks), ranks)
+    decoded = byte_bpe.encode_documents(documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"), decoded=True)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
