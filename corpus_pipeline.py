@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from skysift.llm import decision_list, packing, quality_model, simhash, substring
 from skysift.llm.queries import tokenizer_file
-from skysift.llm.text import documents, quality_labels, with_statistics
+from skysift.llm.text import documents, quality_labels, stored_statistics, with_statistics
 from skysift.plans.common import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the base limits or match a learned rule."""
+    rules = decision_list.fit_rules(*stored_statistics(docs), quality_labels(spark, folder))
     measured, name = with_statistics(docs)
-    rules = decision_list.fit_rules(measured, name, quality_labels(spark, folder))
 
     def count(column: str):
         return F.col(f"{name}.{column}")
@@ -30,8 +30,8 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier scores below one half."""
+    model = quality_model.fit_quality_model(*stored_statistics(docs), quality_labels(spark, folder))
     measured, name = with_statistics(docs)
-    model = quality_model.fit_quality_model(measured, name, quality_labels(spark, folder))
     return measured.filter(quality_model.quality_score(model, name) >= 0.5).select(*docs.columns)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.llm import byte_bpe, decision_list, katz, language, packing, quality_model, sharding, simhash, substring, winnowing
-from skysift.llm.text import documents, fold, quality_labels, with_statistics
+from skysift.llm.text import documents, fold, quality_labels, stored_statistics
 
 
 def tokenizer_file(name: str) -> str:
@@ -50,7 +50,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score of every document; a third of the documents is held out from learning."""
-    measured, name = with_statistics(documents(spark, folder).select("doc_id", "text"), keep_text=False)
+    measured, name = stored_statistics(documents(spark, folder))
     model = quality_model.fit_quality_model(measured.filter(fold(3) != 1), name, quality_labels(spark, folder))
     scored = measured.select("doc_id", (fold(3) == 1).alias("held_out"), quality_model.quality_score(model, name).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
@@ -58,7 +58,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts for every document, and whether the base limits and the learned rules keep it."""
-    measured, name = with_statistics(documents(spark, folder).select("doc_id", "text"), keep_text=False)
+    measured, name = stored_statistics(documents(spark, folder))
     rules = decision_list.fit_rules(measured, name, quality_labels(spark, folder))
     counts = measured.select("doc_id", f"{name}.*")
     rule = decision_list.rejecting_rule(rules)

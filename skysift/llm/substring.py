@@ -244,9 +244,10 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
                     kept.append(raw[at:max(at, start)])
                     at = max(at, end)
                 text = b"".join([*kept, raw[at:]]).decode("utf-8")
-                text = text if text.strip() else "\0"
+                text = text if text.strip() else None
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    cut = F.pandas_udf(run, "string").asNondeterministic()("text", name)
-    return quoting.withColumn("text", cut).filter("text is null or text != '\0'").select(*docs.columns)
+    new = free_name(quoting, "new_text")
+    cut = quoting.withColumn(new, F.pandas_udf(run, "string").asNondeterministic()("text", name))
+    return cut.filter(F.col(new).isNotNull() | F.col("text").isNull()).withColumn("text", F.col(new)).select(*docs.columns)

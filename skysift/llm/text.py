@@ -170,18 +170,20 @@ def free_name(frame: DataFrame, name: str) -> str:
     return name
 
 
-def with_statistics(docs: DataFrame, keep_text: bool = True) -> tuple[DataFrame, str]:
-    """`docs` with a struct of the STATISTICS of each whole text, stored, and the struct's name.
-
-    Storing them lets models be fitted on them and applied to them while each
-    text is measured once.
-    """
+def with_statistics(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` with a struct of the STATISTICS of each whole text, and the struct's name."""
     def measure(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([statistics(text) for text in texts], columns=list(STATISTICS), dtype="int64")
 
     name = free_name(docs, "statistics")
-    measured = docs.withColumn(name, F.pandas_udf(measure, STATISTICS_TYPE)("text"))
-    return materialize(docs.sparkSession, measured if keep_text else measured.drop("text"), "statistics"), name
+    # Declared nondeterministic, or a filter on the counts would measure every text once more.
+    return docs.withColumn(name, F.pandas_udf(measure, STATISTICS_TYPE).asNondeterministic()("text")), name
+
+
+def stored_statistics(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The ids and STATISTICS of `docs`, written once so that models can be fitted on them in several passes."""
+    measured, name = with_statistics(docs.select("doc_id", "text"))
+    return materialize(docs.sparkSession, measured.select("doc_id", name), "statistics"), name
 
 
 def quality_labels(spark: SparkSession, folder: str) -> DataFrame:
