@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skysift.llm.graph import components
+from skysift.llm.text import split_by_ids
 from skysift.plans.common import materialize
 
 _BLOCK = 1 << 16
@@ -114,8 +115,9 @@ def keep_first_of_each(docs: DataFrame, shingle: int = 3, distance: int = 2) ->
     rows of equal id and text count once; an id that different texts share
     stays if it names any group.
     """
-    groups = near_duplicates(docs, shingle, distance)
-    dropped = groups.groupBy("doc_id").agg(F.every(F.col("doc_id") != F.col("component_id")).alias("gone")).filter(
-        "gone").select("doc_id")
-    kept = docs.join(dropped, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    groups = near_duplicates(docs, shingle, distance).groupBy("doc_id").agg(
+        F.every(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("rows"))
+    touched = materialize(docs.sparkSession, groups.filter("gone or rows > 1"), "near-duplicates")
+    within, beyond = split_by_ids(docs, touched)
+    kept = within.join(touched.filter("gone").select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(*docs.columns).union(beyond)

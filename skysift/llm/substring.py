@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skysift.llm.text import free_name, hash_words, shingle_hashes
+from skysift.llm.text import free_name, hash_words, shingle_hashes, split_by_ids
 from skysift.plans.common import materialize
 
 SEED = 5
@@ -176,8 +176,11 @@ def passages_of(text: str | None, quotes) -> list[tuple]:
     return out
 
 
-def _with_quotes(docs: DataFrame, how: str) -> tuple[DataFrame, str]:
-    """`docs` with the parts of earlier documents that may repeat in them, and that column's name."""
+def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str, DataFrame]:
+    """`docs` with the parts of earlier documents that may repeat in them, and that column's name.
+
+    Comes with the documents that repeat nothing, which needn't be moved.
+    """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
     seeds = texts.mapInPandas(_seeds, "seed long, doc long, at int")
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
@@ -189,13 +192,15 @@ def _with_quotes(docs: DataFrame, how: str) -> tuple[DataFrame, str]:
     chains = materialize(docs.sparkSession, chains, "chains")
 
     begin = F.greatest(F.col("other_start") - MARGIN, F.lit(0))
-    quoted = chains.join(texts.withColumnRenamed("doc_id", "other"), "other").select(
+    sources, _ = split_by_ids(texts, chains.select(F.col("other").alias("doc_id")))
+    quoted = chains.join(sources.withColumnRenamed("doc_id", "other"), "other").select(
         "doc", "other", "start", "other_start", begin.alias("begin"),
         F.substring(F.col("text").cast("binary"), begin + 1, F.col("other_last") + MARGIN - begin).alias("quote"))
     name, key = free_name(docs, "quotes"), free_name(docs, "quoting_doc")
     lists = quoted.groupBy(F.col("doc").alias(key)).agg(
         F.collect_list(F.struct("start", "other", "other_start", "begin", "quote")).alias(name))
-    return docs.join(lists, docs["doc_id"].cast("long") == lists[key], how).drop(key), name
+    within, beyond = split_by_ids(docs, chains.select(F.col("doc").alias("doc_id")))
+    return within.join(lists, F.col("doc_id").cast("long") == F.col(key), "left").drop(key), name, beyond
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -215,7 +220,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one id count as one document. A word that is merely said over and over is
     one seed, so such stretches are no passages.
     """
-    quoting, name = _with_quotes(docs.select("doc_id", "text"), "inner")
+    quoting, name, _ = _with_quotes(docs.select("doc_id", "text"))
     kind = ("array<struct<start: long, end: long, words: long, source_doc_id: long, source_start: long, "
             "source_end: long, similarity: double>>")
 
@@ -232,7 +237,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents without a repeated passage are returned as they are, and those
     that have no words left are dropped.
     """
-    quoting, name = _with_quotes(docs, "left")
+    quoting, name, others = _with_quotes(docs)
 
     def run(texts: pd.Series, quotes: pd.Series) -> pd.Series:
         out = []
@@ -250,4 +255,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     new = free_name(quoting, "new_text")
     cut = quoting.withColumn(new, F.pandas_udf(run, "string").asNondeterministic()("text", name))
-    return cut.filter(F.col(new).isNotNull() | F.col("text").isNull()).withColumn("text", F.col(new)).select(*docs.columns)
+    return cut.filter(F.col(new).isNotNull() | F.col("text").isNull()).withColumn(
+        "text", F.col(new)).select(*docs.columns).union(others)

@@ -197,3 +197,24 @@ def bounded_sample(rows: DataFrame, limit: int, seed: int) -> DataFrame:
     """About `limit` rows, or all if there are fewer, chosen by a hash of `doc_id`."""
     share = min(1.0, limit / max(1, rows.count()))
     return rows.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame, bits: int = 1 << 24) -> tuple[DataFrame, DataFrame]:
+    """`docs` that may have a `doc_id` of `ids`, and those that surely don't, without moving a text.
+
+    A joining step then shuffles only the first part. The ids are marked in a
+    bitmap of fixed size, of which at most `bits` / 64 rows reach the driver.
+    The fuller it is, the more other documents the first part holds; nothing
+    else changes. Rows without an id are always in the second part.
+    """
+    slot = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(bits))
+    marked = ids.select(slot.alias("slot")).groupBy(F.expr("slot div 64").alias("place")).agg(
+        F.bit_or(F.expr("shiftleft(1L, int(slot % 64))")).alias("marks")).toPandas()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[marked["place"].to_numpy(np.int64)] = marked["marks"]
+
+    def run(slots: pd.Series) -> pd.Series:
+        return pd.Series((bitmap[slots // 64] >> (slots % 64).to_numpy()) & 1 == 1)
+
+    among = F.col("doc_id").isNotNull() & F.pandas_udf(run, "boolean")(slot)
+    return docs.filter(among), docs.filter(~among)
