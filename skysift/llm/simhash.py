@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,10 +95,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2) -> Dat
     empty; texts without words are linked to each other. Repeated rows keep
     their own rows; a NULL id never names a group unless all its ids are NULL.
     """
-    def run(texts: pd.Series) -> pd.Series:
-        return pd.Series([simhash(text, shingle) for text in texts], dtype="int64")
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([simhash(text.as_py(), shingle) for text in texts], pa.int64())
 
-    prints = materialize(docs.sparkSession, docs.select("doc_id", F.pandas_udf(run, "long")("text").alias("fingerprint")),
+    prints = materialize(docs.sparkSession, docs.select("doc_id", F.arrow_udf(run, "long")("text").alias("fingerprint")),
                          "fingerprints")
     groups = components(near_links(prints, distance)).withColumnRenamed("node", "fingerprint")
     named = (prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))

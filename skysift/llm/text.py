@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from skysift.sources.tables import read_table
 #: Words are runs of bytes outside these six; bytes.split() parts at exactly them.
 WHITE = b" \t\n\r\x0b\x0c"
 MIX = np.uint64(0x9E3779B97F4A7C15)
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 100_000
 
 # Letters and numbers that Unicode 16 added, missing from older tables of the Python library.
 NEW_LETTERS = [
@@ -172,12 +173,13 @@ def free_name(frame: DataFrame, name: str) -> str:
 
 def with_statistics(docs: DataFrame) -> tuple[DataFrame, str]:
     """`docs` with a struct of the STATISTICS of each whole text, and the struct's name."""
-    def measure(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([statistics(text) for text in texts], columns=list(STATISTICS), dtype="int64")
+    def measure(texts: pa.Array) -> pa.Array:
+        counts = np.array([statistics(text.as_py()) for text in texts], np.int64).reshape(-1, len(STATISTICS))
+        return pa.StructArray.from_arrays([pa.array(column) for column in counts.T], list(STATISTICS))
 
     name = free_name(docs, "statistics")
     # Declared nondeterministic, or a filter on the counts would measure every text once more.
-    return docs.withColumn(name, F.pandas_udf(measure, STATISTICS_TYPE).asNondeterministic()("text")), name
+    return docs.withColumn(name, F.arrow_udf(measure, STATISTICS_TYPE).asNondeterministic()("text")), name
 
 
 def stored_statistics(docs: DataFrame) -> tuple[DataFrame, str]:
