@@ -137,7 +137,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id
                 if tokens >= group_windows * capacity:
                     settle()
                     tokens = 0
-                if len(done) >= 4096:
+                if len(done) >= 1024:
                     yield table()
         if waiting:
             settle()
