@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from skysift.llm.text import RATES, bounded_sample, rates
 
-BINS = 8
+#: Shares of the rows below the edges of bins; narrow at both ends, where bad texts stand out.
+EDGES = [0.01, 0.04, 0.12, 0.3, 0.7, 0.88, 0.96, 0.99]
+BINS = len(EDGES) + 1
 SHRINK = 1e-3
 
 
@@ -73,7 +75,7 @@ def fit(good: np.ndarray, any_: np.ndarray, steps: int = 400) -> QualityModel:
     negative in truth, so where it falls below zero, a step goes the other way.
     """
     both = np.concatenate([good, any_])
-    edges = [np.unique(np.quantile(both[:, i], np.linspace(0, 1, BINS + 1)[1:-1], method="lower"))
+    edges = [np.unique(np.quantile(both[:, i], EDGES, method="lower"))
              for i in range(both.shape[1])]
     model = QualityModel(edges, np.zeros(both.shape[1] * BINS + 1))
     # Rank with one half of the rows and estimate on the other, which the ranking doesn't know by heart.
