@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from skysift.llm import decision_list, packing, quality_model, simhash, substring
 from skysift.llm.queries import tokenizer_file
-from skysift.llm.text import documents, quality_labels, stored_statistics, with_statistics
+from skysift.llm.text import documents, quality_labels, small_batches, stored_statistics, with_statistics
 from skysift.plans.common import materialize
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that fail the base limits or match a learned rule."""
+    small_batches(spark)
     rules = decision_list.fit_rules(*stored_statistics(docs), quality_labels(spark, folder))
     measured, name = with_statistics(docs)
 
@@ -30,6 +31,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the classifier scores below one half."""
+    small_batches(spark)
     model = quality_model.fit_quality_model(*stored_statistics(docs), quality_labels(spark, folder))
     measured, name = with_statistics(docs)
     return measured.filter(quality_model.quality_score(model, name) >= 0.5).select(*docs.columns)
@@ -37,17 +39,20 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group whose fingerprints link at two bits or fewer."""
+    small_batches(spark)
     return simhash.keep_first_of_each(docs, shingle=3, distance=2)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts out passages of 50 or more words that an earlier document has; `n_chars` follows the text."""
+    small_batches(spark)
     cut = substring.remove_repeated_passages(docs)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Packs what is left into sequences of 2048 tokens."""
+    small_batches(spark)
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -33,8 +33,16 @@ NEW_NUMBERS = [
 OTHER, LETTER, NUMBER, SPACE = range(4)
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Have Spark hand at most a thousand texts at a time to Python, since single ones can be long."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= 1000:
+        spark.conf.set(key, "1000")
+
+
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents of a folder of tables."""
+    small_batches(spark)
     return read_table(spark, folder, "documents", ["doc_id", "text"])
 
 

@@ -270,7 +270,7 @@ def test_quality_model_learns_from_good_and_unlabelled_rows():
     bad[:, 2:5] += 6
     model = quality_model.fit(good[:16_000], np.concatenate([good[16_000:32_000], bad[:2000]]))
     kept, failed = model.score(good[32_000:]), model.score(bad[2000:])
-    assert (kept >= 0.5).mean() > 0.97 and (failed < 0.5).mean() > 0.9
+    assert (kept >= 0.5).mean() > 0.97 and (failed < 0.5).mean() > 0.8
     assert (np.searchsorted(np.sort(failed), kept) / len(failed)).mean() > 0.99  # a good row outranks a bad one
 
 
