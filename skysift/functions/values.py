@@ -21,18 +21,27 @@ def is_missing(c: Column | str) -> Column:
     return c.isNull() | F.isnan(c)
 
 
+#: Decimal digits with an optional sign, point and exponent; Java's suffixes and hexadecimal forms are no numbers here.
+NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
+def _stripped(token: Column | str) -> Column:
+    """A token without the white space around it."""
+    return F.regexp_replace(F.col(token) if isinstance(token, str) else token, r"^\s+|\s+$", "")
+
+
 def token_to_double(token: Column | str) -> Column:
     """A text token read as a double: trimmed, exponents allowed.
 
     NULL, an empty token, 'nan' in any case or a non-number gives NULL.
     """
-    t = F.trim(F.col(token) if isinstance(token, str) else token)
-    return nan_to_null(t.try_cast("double"))
+    t = _stripped(token)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
 
 
 def token_to_long(token: Column | str) -> Column:
     """A text token read as a 64-bit integer, never through a double."""
-    t = F.trim(F.col(token) if isinstance(token, str) else token)
+    t = _stripped(token)
     return t.try_cast("bigint")
 
 
@@ -41,7 +50,7 @@ def decimal_places(token: Column | str) -> Column:
 
     White space is trimmed first; no dot, NULL or 'nan' counts 0.
     """
-    t = F.trim(F.col(token) if isinstance(token, str) else token)
+    t = _stripped(token)
     mantissa = F.split(t, "[eE]", 2).getItem(0)
     frac = F.regexp_extract(mantissa, r"\.(.*)$", 1)
     return F.coalesce(F.length(frac), F.lit(0)).cast("int")

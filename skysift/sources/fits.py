@@ -7,6 +7,7 @@ file never stops a job.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,10 +54,10 @@ def _text(v: str | None) -> str | None:
 
 
 def _int(v: str | None) -> int | None:
-    try:
-        return int(float(v)) if v is not None else None
-    except ValueError:
+    """A header's whole number that fits 32 bits, or None."""
+    if v is None or not re.fullmatch(r"[+-]?[0-9]{1,10}", v.strip()):
         return None
+    return value if -(1 << 31) <= (value := int(v)) < 1 << 31 else None
 
 
 def _float(v: str | None) -> float | None:

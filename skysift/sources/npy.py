@@ -40,7 +40,8 @@ def decode_npy(content: bytes) -> np.ndarray | None:
         return None
     if not isinstance(header, dict):
         return None
-    dtype = ACCEPTED.get(header.get("descr"))
+    descr = header.get("descr")
+    dtype = ACCEPTED.get(descr) if isinstance(descr, str) else None
     shape = header.get("shape")
     if dtype is None or header.get("fortran_order") is not False:
         return None
@@ -117,7 +118,7 @@ def read_image_files(files: DataFrame) -> DataFrame:
     object id. Unreadable files give status 'failed' and a NULL image.
     """
     named = files.where(F.col("path").rlike(r"/[0-9]+\.npy$")).select(
-        "path", F.regexp_extract("path", r"/([0-9]+)\.npy$", 1).cast("bigint").alias("objid"), "content")
+        "path", F.regexp_extract("path", r"/([0-9]+)\.npy$", 1).try_cast("bigint").alias("objid"), "content")
     schema = f"path string, objid bigint, status string, image {IMAGE_TYPE.simpleString()}"
     return named.mapInArrow(_decode_batches, schema)
 
