@@ -93,11 +93,11 @@ def gradcam_frame(rows: DataFrame, bank: FilterBank, net: Network, classes: list
 
 def top_deviations(df: DataFrame, names: list[str], means: list[float], scales: list[float], n: int = 8
                    ) -> DataFrame:
-    """Per row, the `n` features with the largest |z| (z against the fitted means and scales)."""
+    """Per row, the `n` features with the largest |z| (z against the fitted means and scales); NULL ones are passed over."""
     cells = F.array(*[F.struct(F.lit(name).alias("feature"), F.col("features")[k].cast("double").alias("value"),
                                ((F.col("features")[k].cast("double") - m) / s).alias("z"))
                       for k, (name, m, s) in enumerate(zip(names, means, scales))])
-    long = df.select("objid", F.explode(cells).alias("_c")).select("objid", "_c.feature", "_c.value", "_c.z")
+    long = df.select("objid", F.explode(cells).alias("_c")).select("objid", "_c.feature", "_c.value", "_c.z").where("value is not null")
     w = Window.partitionBy("objid").orderBy(F.desc(F.abs("z")), "feature")
     return long.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
         "objid", "rank", "feature", "z", F.signum("z").cast("int").alias("sign"), "value")

@@ -281,15 +281,20 @@ def gradcam_maps(spark: SparkSession, folder: str, per_class: int = 3) -> DataFr
 
 
 def survey_feature_rows(spark: SparkSession, folder: str, objids: DataFrame) -> DataFrame:
-    """The 15 features of chosen survey objects from their photometry and first spectrum."""
-    from skysift.operators.features import feature_vector
+    """The 15 features of chosen survey objects from their photometry and first spectrum.
+
+    A feature that was not measured, or needs a spectrum that the object lacks, is NULL.
+    """
+    from skysift.functions.values import nan_to_null
+    from skysift.operators.features import with_colours
     from skysift.sources.tables import read_table
     photo = read_table(spark, folder, "photo_obj").join(objids.select("objid").distinct(), "objid")
+    photo = photo.withColumns({band: F.when(F.col(band) != -9999, F.col(band)) for band in ("u", "g", "r", "i", "z")})
     spec = read_table(spark, folder, "spec_obj")
     first = spec.groupBy("bestobjid").agg(F.min_by(F.struct(
         F.col("z").alias("redshift"), "velDisp"), "specobjid").alias("_s"))
-    rows = photo.join(first, photo["objid"] == first["bestobjid"]).select("*", "_s.redshift", "_s.velDisp")
-    return feature_vector(rows.withColumn("morph_class", F.lit("")))
+    rows = photo.join(first, photo["objid"] == first["bestobjid"], "left").select("*", "_s.redshift", "_s.velDisp")
+    return with_colours(rows).select("objid", F.array(*[nan_to_null(f).cast("float") for f in FEATURES]).alias("features"))
 
 
 def top_deviating_features(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:

@@ -178,3 +178,12 @@ def test_neighbour_blocks_bound_the_distance_matrix(spark):
             assert [nb for _, nb in sorted(got[i])] == list(np.argsort(d, kind="stable")[:2])
     finally:
         sm_mod.BLOCK_ROWS = old
+
+
+def test_every_chosen_error_has_its_deviating_features(spark, sf01):
+    from skysift.plans.evaluation import error_examples
+    from skysift.plans.models import top_deviating_features
+    found = {r["objid"]: r["n"] for r in top_deviating_features(spark, sf01).groupBy("objid").agg(
+        F.count("*").alias("n")).collect()}
+    assert set(found) == {r["objid"] for r in error_examples(spark, sf01).collect()}
+    assert all(n == 8 for n in found.values())
