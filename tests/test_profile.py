@@ -83,3 +83,14 @@ def test_approx_class_medians_within_rank_bounds(spark, sf01):
             m = len(v)
             below, at = np.searchsorted(v, row[col], "left"), np.searchsorted(v, row[col], "right")
             assert below - 0.01 * m - 1 <= m / 2 <= at + 0.01 * m + 1
+
+
+def test_the_report_has_every_section_and_right_correlations(spark, sf01):
+    from skysift.plans.catalog import labelled_catalog
+    from skysift.plans.profile import exploratory_profile
+    rows = exploratory_profile(spark, sf01).collect()
+    assert {r["section"] for r in rows} == {"class_mix", "summary", "missing", "redshift_histogram", "box", "correlation",
+                                            "colour_magnitude", "dispersion_redshift", "colour_concentration"}
+    table = labelled_catalog(spark, sf01).select("g", "r").toPandas()
+    found = {frozenset(r["item"].split("/")): r["value"] for r in rows if r["section"] == "correlation"}
+    assert abs(found[frozenset(("g", "r"))] - table["g"].corr(table["r"])) < 1e-6
