@@ -2,122 +2,58 @@
 
 Spark's exact `percentile` keeps every distinct value of a group in one
 aggregation buffer, which fails when one group holds a large share of
-the data. Here each quantile is found in two distributed passes:
-
-1. per group, the count and approximate quantiles a little below and
-   above the target (Greenwald-Khanna sketches merged map-side), which
-   bound the exact answer in a narrow value bracket;
-2. per target, the count of values under the bracket and the distinct
-   values inside it with their counts, from which the values at the
-   needed ranks are read off.
-
-Groups small enough are read whole in pass 2. Only per-group sketches
-and bracket contents, bounded in size, move through a single task.
+the data. Here the values are counted (repeats combine before the
+shuffle), sorted into ranges by group and value, and stored. The number
+of values per group and range then tells which range holds each wanted
+rank, and only those ranges are read again to pick the values. A group
+of any size may span any number of ranges, so there is one path for all.
 """
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from skysift.functions.values import is_missing
-
-WHOLE_GROUP_LIMIT = 200_000
-SKETCH_ACCURACY = 10_000
-MAX_GROUPS = 100_000
+from skysift.plans.common import materialize
 
 
-def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: list[float],
-                    whole_group_limit: int = WHOLE_GROUP_LIMIT) -> DataFrame:
+def exact_quantiles(df: DataFrame, group_cols: list[str], value_col: str, qs: list[float]) -> DataFrame:
     """Linear-interpolated quantiles of `value_col` per group.
 
     The quantile q of n values is the value at zero-based position
     q * (n - 1) of the sorted values, interpolated between neighbours.
-    NULL and NaN are skipped. Returns `group_cols`, `q`, `n` and `value`
-    for every group with at least one value.
+    NULL and NaN are skipped, and so are groups with a NULL key. Returns
+    `group_cols`, `q`, `n` and `value` for every group with a value.
     """
-    spark = df.sparkSession
     values = df.where(~is_missing(value_col)).select(*group_cols, F.col(value_col).cast("double").alias("_v"))
-    margin = 4.0 / SKETCH_ACCURACY
-    probes = sorted({min(1.0, max(0.0, round(q + s * margin, 9))) for q in qs for s in (-1, 1)})
-    stats = values.groupBy(*group_cols).agg(
-        F.count("*").alias("_n"),
-        F.percentile_approx("_v", probes, SKETCH_ACCURACY).alias("_p")).limit(MAX_GROUPS + 1).collect()
-    if len(stats) > MAX_GROUPS:
-        raise ValueError(f"exact_quantiles supports at most {MAX_GROUPS} groups")
-    rows = []
-    for st in stats:
-        n = st["_n"]
-        probe_val = dict(zip(probes, st["_p"]))
-        for q in qs:
-            pos = q * (n - 1)
-            k0 = int(math.floor(pos))
-            k1 = int(math.ceil(pos))
-            if n <= whole_group_limit:
-                lo, hi = -math.inf, math.inf
-            else:
-                lo = probe_val[min(1.0, max(0.0, round(q - margin, 9)))]
-                hi = probe_val[min(1.0, max(0.0, round(q + margin, 9)))]
-            rows.append(tuple(st[g] for g in group_cols) + (float(q), n, k0, k1, pos - k0, lo, hi))
-    gfields = [f for f in values.schema.fields if f.name in group_cols]
-    schema = T.StructType(gfields + [
-        T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType()),
-        T.StructField("_k0", T.LongType()), T.StructField("_k1", T.LongType()),
-        T.StructField("_frac", T.DoubleType()), T.StructField("_lo", T.DoubleType()),
-        T.StructField("_hi", T.DoubleType())])
-    small_rows = [r for r in rows if math.isinf(r[-2])]
-    large_rows = [r for r in rows if not math.isinf(r[-2])]
-    parts = []
-    if small_rows:
-        # Groups of at most `whole_group_limit` values: Spark's exact percentile
-        # holds at most that many distinct values per group.
-        small = spark.createDataFrame(small_rows, schema).select(*group_cols, "n").distinct()
-        exact = values.join(F.broadcast(small), group_cols, "inner").groupBy(*group_cols, "n").agg(
-            F.percentile("_v", F.array(*[F.lit(float(q)) for q in qs])).alias("_p"))
-        parts.append(exact.select(*group_cols, F.explode(F.arrays_zip(
-            F.array(*[F.lit(float(q)) for q in qs]).alias("q"), F.col("_p").alias("value"))).alias("_z"), "n"
-        ).select(*group_cols, F.col("_z.q").alias("q"), "n", F.col("_z.value").alias("value")))
-    if large_rows:
-        parts.append(_bracketed(values, spark.createDataFrame(large_rows, schema), group_cols))
-    if not parts:
-        return spark.createDataFrame([], T.StructType(gfields + [
-            T.StructField("q", T.DoubleType()), T.StructField("n", T.LongType()),
-            T.StructField("value", T.DoubleType())]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def _bracketed(values: DataFrame, brackets: DataFrame, group_cols: list[str]) -> DataFrame:
-    """Exact values at the target ranks of large groups, read from narrow value brackets."""
-    # The bracket table has one row per group and quantile; its size is
-    # bounded by MAX_GROUPS * len(qs), so it is broadcast.
-    tagged = values.join(F.broadcast(brackets), group_cols, "inner").where(F.col("_v") <= F.col("_hi"))
-    inside = F.when(F.col("_v") >= F.col("_lo"), F.col("_v"))
-    keys = [*group_cols, "q", "n", "_k0", "_k1", "_frac"]
-    counted = tagged.groupBy(*keys, inside.alias("_vv")).agg(F.count("*").alias("_c"))
-    hist = counted.groupBy(*keys).agg(
-        F.coalesce(F.sum(F.when(F.col("_vv").isNull(), F.col("_c"))), F.lit(0)).alias("_below"),
-        F.array_sort(F.collect_list(F.when(F.col("_vv").isNotNull(), F.struct(
-            F.col("_vv").alias("v"), F.col("_c").alias("c"))))).alias("_h"))
-    init = F.struct(F.col("_below").alias("cum"), F.lit(None).cast("double").alias("v0"),
-                    F.lit(None).cast("double").alias("v1"))
-
-    def step(acc, x):
-        cum = acc["cum"] + x["c"]
-        return F.struct(
-            cum.alias("cum"),
-            F.when(acc["v0"].isNull() & (cum > F.col("_k0")), x["v"]).otherwise(acc["v0"]).alias("v0"),
-            F.when(acc["v1"].isNull() & (cum > F.col("_k1")), x["v"]).otherwise(acc["v1"]).alias("v1"))
-
-    picked = hist.withColumn("_r", F.aggregate("_h", init, step))
-    v0, v1 = F.col("_r.v0"), F.col("_r.v1")
-    value = F.when(F.col("_frac") == 0, v0).otherwise(v0 + F.col("_frac") * (v1 - v0))
-    return picked.select(*group_cols, "q", "n", value.alias("value"))
+    counted = values.groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranges = counted.repartitionByRange(*group_cols, "_v").withColumn("_part", F.spark_partition_id())
+    ranges = materialize(df.sparkSession, ranges, "value_counts")
+
+    # One row per group and range: where in the group's order the range starts.
+    group = Window.partitionBy(*group_cols)
+    sizes = ranges.groupBy(*group_cols, "_part").agg(F.sum("_c").alias("_size"))
+    starts = sizes.select(*group_cols, "_part", "_size", F.sum("_size").over(group).alias("n"),
+                          (F.sum("_size").over(group.orderBy("_part")) - F.col("_size")).alias("_start"))
+    position = F.col("q") * (F.col("n") - 1)
+    ranks = F.array(F.struct(F.floor(position).alias("rank"), (1 - position + F.floor(position)).alias("weight")),
+                    F.struct((F.floor(position) + 1).alias("rank"), (position - F.floor(position)).alias("weight")))
+    wanted = starts.withColumn("q", F.explode(F.array(*[F.lit(float(q)) for q in qs]))).withColumn(
+        "_r", F.explode(ranks)).where((F.col("_r.weight") > 0) & (F.col("_r.rank") >= F.col("_start"))
+                                      & (F.col("_r.rank") < F.col("_start") + F.col("_size")))
+    # At most two ranks per quantile meet in one range.
+    wanted = wanted.groupBy(*group_cols, "_part", "_start", "n").agg(
+        F.collect_list(F.struct("q", "_r.rank", "_r.weight")).alias("_wanted"))
+
+    end = F.sum("_c").over(Window.partitionBy(*group_cols, "_part").orderBy("_v")) + F.col("_start")
+    picked = ranges.join(wanted, [*group_cols, "_part"]).withColumn("_end", end).select(
+        *group_cols, "n", "_v", F.explode(F.filter("_wanted", lambda w: (w["rank"] < F.col("_end")) & (
+            w["rank"] >= F.col("_end") - F.col("_c")))).alias("_w"))
+    return picked.groupBy(*group_cols, F.col("_w.q").alias("q"), "n").agg(
+        F.min("_v").alias("_lo"), F.max("_v").alias("_hi"), F.max_by("_w.weight", F.col("_w.rank")).alias("_f")
+    ).select(*group_cols, "q", "n", F.when(F.col("_lo") == F.col("_hi"), F.col("_lo")).otherwise(
+        F.col("_lo") + F.col("_f") * (F.col("_hi") - F.col("_lo"))).alias("value"))
 
 
 def quantile_columns(df: DataFrame, group_cols: list[str], value_col: str, named_qs: dict[str, float]) -> DataFrame:

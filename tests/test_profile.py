@@ -21,7 +21,7 @@ def test_matches_reference_sql(spark, sf01, name, sql):
     assert_same(getattr(pj, name)(spark, sf01), sql, sf01, rel=1e-6)
 
 
-def test_exact_quantiles_match_numpy_with_large_groups(spark):
+def test_exact_quantiles_match_numpy_when_a_group_spans_many_ranges(spark):
     import numpy as np
     from skysift.operators.quantiles import exact_quantiles
     rng = np.random.default_rng(1)
@@ -30,7 +30,13 @@ def test_exact_quantiles_match_numpy_with_large_groups(spark):
     rows = [("a", float(v)) for v in vals] + [("b", float(v)) for v in range(7)]
     df = spark.createDataFrame(rows, "g string, v double")
     qs = [0.01, 0.25, 0.5, 0.75, 0.99]
-    got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", qs, whole_group_limit=100).collect()}
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")
+    try:
+        got = {(r["g"], r["q"]): r["value"] for r in exact_quantiles(df, ["g"], "v", qs).collect()}
+    finally:
+        spark.conf.set(coalesce, before)
     clean = vals[~np.isnan(vals)]
     for q in qs:
         assert got[("a", q)] == pytest.approx(np.quantile(clean, q), abs=1e-12)
