@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.operators import evaluation as ev
 from skysift.operators import sampling as sm
 from skysift.operators.augment import augment
 from skysift.operators.convnet import feature_frame, learn_bank
@@ -25,8 +26,8 @@ from skysift.plans.cleaning import build_feature_table
 from skysift.plans.images import align, object_labels, preprocess_image_set
 from skysift.plans.training_sets import feature_units
 from skysift.schema import CLASSES, FEATURES
-from skysift.session import new_output_path
-from skysift.sources.model_store import load_model, save_model, save_rows
+from skysift.session import new_output_path, shared_dir
+from skysift.sources.model_store import latest_model, load_model, save_model, save_rows
 
 log = logging.getLogger("skysift")
 
@@ -48,6 +49,15 @@ def _history_frame(spark: SparkSession, model: str, history: list[dict]) -> Data
     return spark.createDataFrame(rows, HISTORY_DDL)
 
 
+def _log_test_results(predictions: DataFrame) -> None:
+    """Report accuracy, F1 and the per-class report of held-out predictions."""
+    counts = ev.per_class_counts(ev.confusion_counts(predictions))
+    for row in ev.formatted(ev.summary(counts), ["accuracy", "macro_f1", "weighted_f1"]).collect():
+        log.info("%s on %s test objects: accuracy %s, macro F1 %s, weighted F1 %s", *row[:5])
+    for row in ev.formatted(ev.report(counts), ["precision", "recall", "f1"]).collect():
+        log.info("%s %s: precision %s, recall %s, F1 %s, support %s", *row)
+
+
 def _first_per_objid(df: DataFrame) -> DataFrame:
     """One feature row per objid: the smallest features array."""
     first = df.groupBy("objid").agg(F.min(F.struct("features", "morph_class")).alias("_f"))
@@ -69,17 +79,19 @@ def train_tabular(spark: SparkSession, folder: str) -> dict:
         "x", _class_index().alias("y"),
         F.when(F.col("split") == "train", F.coalesce("weight", F.lit(1.0))).otherwise(1.0).alias("sw"),
         (F.col("split") == "train").alias("is_train"))
-    data = materialize(spark, data, "tabular_training_rows").persist()
+    # In random order, as each task trains on its rows batch by batch.
+    data = materialize(spark, data.orderBy(F.rand(42)), "tabular_training_rows").persist()
     result = fit(data, [len(FEATURES), 256, 128, 64, len(CLASSES)], patience=10, plateau_patience=5)
     data.unpersist()
     path = new_output_path(spark, "tabular_model")
-    save_model(spark, path, "tabular", result.network, CLASSES, (means, scales))
+    save_model(spark, path, "tabular", result.network, CLASSES, (means, scales), trained_on=folder)
     test = apply_scaler(_first_per_objid(rows.where(F.col("split") == "test").drop("split")), means, scales,
                         out_col="x")
     save_rows(test.select("objid", "morph_class", "features"), path, "test_rows")
     preds = predict_frame(test, result.network, "x", ["objid", "morph_class"], CLASSES).select(
         F.lit("MLP").alias("model"), "objid", F.col("morph_class").alias("y_true"), "probability", "y_pred")
     preds = materialize(spark, preds, "tabular_predictions")
+    _log_test_results(preds)
     history = _history_frame(spark, "MLP", result.history)
     save_rows(history, path, "history")
     log.info("tabular model stored at %s; best round %s", path, result.best_round)
@@ -118,9 +130,14 @@ def score_with_model(spark: SparkSession, path: str, rows: DataFrame) -> DataFra
     return predict_frame(f, net, "x", ["objid"], classes)
 
 
-def score_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feature row scored by the stored tabular model, without retraining."""
-    path = train_tabular(spark, folder)["path"]
+def score_catalog(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Every feature row scored by a stored tabular model, without retraining.
+
+    `model` is the path of the model; by default it is the newest one that
+    learned from `folder`. Only where none is stored yet is one trained.
+    """
+    path = (model or latest_model(spark, f"{shared_dir(spark)}/skysift/tabular_model", folder)
+            or train_tabular(spark, folder)["path"])
     return score_with_model(spark, path, build_feature_table(spark, folder)).select("objid", "probability", "y_pred")
 
 
@@ -130,13 +147,35 @@ def labelled_image_rows(spark: SparkSession, folder: str) -> DataFrame:
     """One preprocessed image per labelled object (smallest path), with its label."""
     images = preprocess_image_set(spark, folder)
     first = images.groupBy("objid").agg(F.min_by("image", "path").alias("image"))
-    return first.join(object_labels(spark, folder), "objid")
+    return _three_channels(first).join(object_labels(spark, folder), "objid")
+
+
+def _three_channels(df: DataFrame) -> DataFrame:
+    """Images with their first three channels; those an image lacks are zero."""
+    image, have = F.col("image"), F.col("image.channels")
+    size = image["height"] * image["width"] * 3
+    data = F.transform(F.sequence(F.lit(0), size - 1), lambda i: F.when(i % 3 < have, F.element_at(
+        image["data"], (F.floor(i / 3) * have + i % 3 + 1).cast("int"))).otherwise(F.lit(0.0).cast("float")))
+    fitted = F.struct(image["height"].alias("height"), image["width"].alias("width"), F.lit(3).alias("channels"),
+                      data.alias("data"))
+    return df.withColumn("image", F.when(have == 3, image).otherwise(fitted))
 
 
 def _image_vec(df: DataFrame) -> DataFrame:
     return df.withColumn("vec", F.col("image.data"))
 
 
+def _new_id() -> F.Column:
+    """The object's id, or for a new row an id made from its parent and number."""
+    return F.coalesce("objid", F.xxhash64("parent_a", "draw"))
+
+
+def _with_augmented(balanced: DataFrame, carry: tuple[str, ...]) -> DataFrame:
+    """Balanced training images and one augmented copy of each, which keeps the columns in `carry`."""
+    copies = augment(balanced, carry=carry)
+    return balanced.unionByName(copies.select("objid", *carry, "image"))
+
+
 def _vec_image(df: DataFrame, h: int = 64, w: int = 64, c: int = 3, offset: int = 0) -> F.Column:
     data = F.slice("vec", offset + 1, h * w * c)
     return F.struct(F.lit(h).alias("height"), F.lit(w).alias("width"), F.lit(c).alias("channels"), data.alias("data"))
@@ -160,7 +199,8 @@ def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val:
     data = feats(train_imgs).select("x", _class_index().alias("y"), F.lit(1.0).alias("sw"),
                                     F.lit(True).alias("is_train")).unionByName(
         feats(val).select("x", _class_index().alias("y"), F.lit(1.0).alias("sw"), F.lit(False).alias("is_train")))
-    data = materialize(spark, data, f"{model.lower()}_training_rows").persist()
+    # In random order, as each task trains on its rows batch by batch.
+    data = materialize(spark, data.orderBy(F.rand(42)), f"{model.lower()}_training_rows").persist()
     first = data.select("x").first()
     if first is None:
         raise ValueError(f"no training rows for the {model} model")
@@ -175,7 +215,8 @@ def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val:
     preds = materialize(spark, preds, f"{model.lower()}_predictions")
     history = _history_frame(spark, model, result.history)
     save_rows(history, path, "history")
-    save_rows(test.select("objid", "morph_class"), path, "test_rows")
+    save_rows(test.drop("tab"), path, "test_rows")
+    _log_test_results(preds)
     return {"predictions": preds, "history": history, "path": path, "bank": bank, "network": result.network}
 
 
@@ -185,10 +226,9 @@ def train_image(spark: SparkSession, folder: str) -> dict:
     rows = materialize(spark, rows.join(split.select("objid", "split"), "objid"), "image_rows")
     train = rows.where(F.col("split") == "train")
     balanced = smote(_image_vec(train).select("objid", "morph_class", "vec"), clip_from=0)
-    balanced = balanced.withColumn("_id", F.coalesce("objid", F.xxhash64("parent_a", "parent_b", "vec"))).select(
-        F.col("_id").alias("objid"), "morph_class", _vec_image(balanced).alias("image"))
-    aug = augment(balanced.select("objid", "image")).join(balanced.select("objid", "morph_class"), "objid")
-    train_imgs = balanced.unionByName(aug.select("objid", "morph_class", "image"))
+    balanced = materialize(spark, balanced.select(
+        _new_id().alias("objid"), "morph_class", _vec_image(balanced).alias("image")), "balanced_images")
+    train_imgs = _with_augmented(balanced, ("morph_class",))
     val = rows.where(F.col("split") == "val").select("objid", "morph_class", "image")
     test = rows.where(F.col("split") == "test").select("objid", "morph_class", "image")
     return _train_on_conv(spark, "CNN", train_imgs, val, test, 0)
@@ -200,7 +240,7 @@ def train_image_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def train_fusion(spark: SparkSession, folder: str) -> dict:
-    aligned = align(build_feature_table(spark, folder), preprocess_image_set(spark, folder))
+    aligned = _three_channels(align(build_feature_table(spark, folder), preprocess_image_set(spark, folder)))
     split = sm.stratified_split(aligned.select("objid", "morph_class"))
     rows = materialize(spark, aligned.join(split.select("objid", "split"), "objid"), "fusion_rows")
     means, scales = scaler_values(fit_scaler(rows.where(F.col("split") == "train")))
@@ -208,13 +248,12 @@ def train_fusion(spark: SparkSession, folder: str) -> dict:
     train = scaled.where(F.col("split") == "train").withColumn("vec", F.concat(
         F.col("tab"), F.col("image.data")))
     balanced = smote(train.select("objid", "morph_class", "vec"), clip_from=len(FEATURES))
-    balanced = balanced.withColumn("_id", F.coalesce("objid", F.xxhash64("parent_a", "parent_b", "vec"))).select(
-        F.col("_id").alias("objid"), "morph_class", F.slice("vec", 1, len(FEATURES)).alias("tab"),
-        _vec_image(balanced, offset=len(FEATURES)).alias("image"))
-    aug = augment(balanced.select("objid", "image")).join(balanced.select("objid", "morph_class", "tab"), "objid")
-    train_imgs = balanced.unionByName(aug.select("objid", "morph_class", "tab", "image"))
+    balanced = materialize(spark, balanced.select(
+        _new_id().alias("objid"), "morph_class", F.slice("vec", 1, len(FEATURES)).alias("tab"),
+        _vec_image(balanced, offset=len(FEATURES)).alias("image")), "balanced_rows")
+    train_imgs = _with_augmented(balanced, ("morph_class", "tab"))
     val = scaled.where(F.col("split") == "val").select("objid", "morph_class", "tab", "image")
-    test = scaled.where(F.col("split") == "test").select("objid", "morph_class", "tab", "image")
+    test = scaled.where(F.col("split") == "test").select("objid", "morph_class", "features", "tab", "image")
     out = _train_on_conv(spark, "Hybrid", train_imgs, val, test, len(FEATURES), scaler=(means, scales))
     out["test_rows"] = test
     return out
@@ -240,7 +279,7 @@ def smote_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def smote_multimodal(spark: SparkSession, folder: str) -> DataFrame:
     """Training rows balanced over scaled features and pixels together; pixels clipped to [0, 1]."""
-    aligned = align(build_feature_table(spark, folder), preprocess_image_set(spark, folder))
+    aligned = _three_channels(align(build_feature_table(spark, folder), preprocess_image_set(spark, folder)))
     split = sm.stratified_split(aligned.select("objid", "morph_class"))
     train = aligned.join(split.where(F.col("split") == "train").select("objid"), "objid")
     means, scales = scaler_values(fit_scaler(train))

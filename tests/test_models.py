@@ -187,3 +187,57 @@ def test_every_chosen_error_has_its_deviating_features(spark, sf01):
         F.count("*").alias("n")).collect()}
     assert set(found) == {r["objid"] for r in error_examples(spark, sf01).collect()}
     assert all(n == 8 for n in found.values())
+
+
+def test_augmented_training_images_keep_the_balance(spark):
+    from skysift.operators.smote import smote
+    from skysift.plans.models import _new_id, _vec_image, _with_augmented
+    rng = np.random.default_rng(6)
+    # made-up 4 x 4 images; the second class has a single one, so its new rows are copies
+    rows = [(i, "A" if i else "B", rng.uniform(size=48).tolist()) for i in range(12)]
+    df = spark.createDataFrame(rows, "objid long, morph_class string, vec array<float>")
+    out = smote(df, clip_from=0)
+    balanced = out.select(_new_id().alias("objid"), "morph_class", _vec_image(out, 4, 4).alias("image"))
+    found = _with_augmented(balanced, ("morph_class",)).collect()
+    assert Counter(r["morph_class"] for r in found) == {"A": 22, "B": 22}
+    assert len({r["objid"] for r in found}) == 22
+
+
+def test_filters_read_images_with_differing_channels(spark):
+    from skysift.operators.convnet import feature_frame, learn_bank
+    from skysift.plans.models import _three_channels
+    from skysift.schema import IMAGE_TYPE
+    rng = np.random.default_rng(8)
+    rows = [(c, (8, 8, c, rng.uniform(size=64 * c).tolist())) for c in (1, 2, 3, 4)]
+    df = spark.createDataFrame(rows, f"objid long, image {IMAGE_TYPE.simpleString()}")
+    bank = learn_bank(df)
+    assert bank.filters[0].shape == (3, 3, 4, 16)
+    assert len({len(r["conv"]) for r in feature_frame(df, bank, ["objid"]).collect()}) == 1
+    for r in _three_channels(df).collect():
+        was = np.reshape(rows[r["objid"] - 1][1][3], (8, 8, -1))[:, :, :3]
+        want = np.pad(was, ((0, 0), (0, 0), (0, 3 - was.shape[2])))
+        assert np.allclose(np.reshape(r["image"]["data"], (8, 8, 3)), want)
+
+
+def test_first_filters_are_the_leading_components_of_all_patches(spark):
+    from skysift.operators.convnet import learn_bank
+    from skysift.schema import IMAGE_TYPE
+    imgs = np.random.default_rng(9).uniform(size=(6, 7, 7, 2)).astype(np.float32)
+    df = spark.createDataFrame([((7, 7, 2, img.ravel().tolist()),) for img in imgs],
+                               f"image {IMAGE_TYPE.simpleString()}").repartition(3)
+    patches = np.array([img[y:y + 3, x:x + 3].ravel() for img in imgs for y in range(5) for x in range(5)], dtype=float)
+    patches -= patches.mean(axis=1, keepdims=True)
+    top = np.linalg.svd(patches, full_matrices=False)[2][0]
+    assert abs(learn_bank(df).filters[0].reshape(18, 16)[:, 0] @ top) == pytest.approx(1.0, abs=1e-6)
+
+
+def test_scoring_uses_the_stored_model(spark, sf01, monkeypatch):
+    from skysift.plans import models
+    path = models.train_tabular(spark, sf01)["path"]
+
+    def no_training(*_):
+        raise AssertionError("trained again")
+
+    monkeypatch.setattr(models, "train_tabular", no_training)
+    found = {(r["objid"], tuple(r["probability"])) for r in models.score_catalog(spark, sf01).collect()}
+    assert found == {(r["objid"], tuple(r["probability"])) for r in models.score_catalog(spark, sf01, path).collect()}
