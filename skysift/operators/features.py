@@ -27,17 +27,17 @@ def with_colours(df: DataFrame) -> DataFrame:
 
 
 def feature_vector(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
-    """`objid`, `morph_class` and the ordered float feature array.
+    """`objid`, `morph_class`, the ordered float feature array and `complete`.
 
-    Rows missing any feature or the label are dropped.
+    A row missing any feature or the label is not complete.
     """
     with_c = with_colours(df)
     cols = [nan_to_null(F.col(f)) for f in features]
     complete = F.col("morph_class").isNotNull()
     for c in cols:
         complete = complete & c.isNotNull()
-    return with_c.where(complete).select(
-        "objid", "morph_class", F.array(*[c.cast("float") for c in cols]).alias("features"))
+    return with_c.select("objid", "morph_class", F.array(*[c.cast("float") for c in cols]).alias("features"),
+                         complete.alias("complete"))
 
 
 def fit_scaler(df: DataFrame, vector_col: str = "features", size: int = len(FEATURES)) -> DataFrame:

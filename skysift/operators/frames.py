@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 
 from skysift.functions.sky import unit_vector
 from skysift.operators.crossmatch import _cells
+from skysift.schema import IMAGE_TYPE
+from skysift.sources.fits import decode_frame
+from skysift.sources.npy import image_struct
 
 
 def sky_to_pixel(ra: Column, dec: Column, wcs: Column) -> tuple[Column, Column, Column]:
@@ -60,26 +63,37 @@ def match_frames(objects: DataFrame, frames: DataFrame, salts: int = JOIN_SALTS)
     `frames` holds decoded usable frames (path, band, width, height, wcs);
     returns objid, band, path, x, y. Ties go to the smaller path.
 
-    Cells are about two frame diagonals wide, so a densely observed region
-    puts many objects in one cell. Objects therefore carry a salt drawn
-    from their id, and each frame's cell rows (metadata only, no pixels)
-    are repeated once per salt, spreading a hot cell over `salts` tasks.
+    A frame's cells are between two and four of its radii wide, in powers of
+    two, and each object has one cell per width in use. So a frame whose
+    header claims half the sky widens its own cells, not those of others.
+    A densely observed region puts many objects in one cell. Objects
+    therefore carry a salt drawn from their id, and each frame's cell rows
+    (metadata only, no pixels) are repeated once per salt, spreading a hot
+    cell over `salts` tasks.
     """
-    meta = frames.select("path", "band", "width", "height", "wcs", frame_radius_deg(frames).alias("_rad"))
-    max_rad = meta.agg(F.max("_rad")).first()[0]
-    if max_rad is None:
+    w, radius = F.col("wcs"), frame_radius_deg(frames)
+    singular = w["cd1_1"] * w["cd2_2"] - w["cd1_2"] * w["cd2_1"] == 0
+    meta = frames.where(~singular & ~F.isnan(radius)).select(
+        "path", "band", "width", "height", "wcs",
+        (2.0 * F.sin(F.radians(F.least(radius * 1.01, F.lit(90.0))) / 2.0)).alias("_chord"))
+    meta = meta.withColumn("_cell", F.pow(F.lit(2.0), F.greatest(F.ceil(F.log2(2.0 * F.col("_chord"))), F.lit(-24))))
+    # At most 27 widths, from 2^-24 to 2^2.
+    widths = [r["_cell"] for r in meta.select("_cell").distinct().collect()]
+    if not widths:
         return objects.sparkSession.createDataFrame([], "objid long, band string, path string, x double, y double")
-    chord = 2.0 * math.sin(math.radians(min(max_rad * 1.01, 90.0)) / 2.0)
-    cell = 2.0 * chord
     fx, fy, fz = unit_vector(F.col("wcs.crval1"), F.col("wcs.crval2"))
-    frame_cells = meta.select("*", F.explode(_cells(fx, fy, fz, -chord, chord, cell)).alias("_c")).select(
-        "path", "band", "width", "height", "wcs", "_c.cx", "_c.cy", "_c.cz",
+    frame_cells = meta.select("*", F.explode(_cells(fx, fy, fz, -F.col("_chord"), F.col("_chord"), F.col("_cell"))
+                                             ).alias("_c")).select(
+        "path", "band", "width", "height", "wcs", "_cell", "_c.cx", "_c.cy", "_c.cz",
         F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("_salt"))
     ox, oy, oz = unit_vector(F.col("ra"), F.col("dec"))
     obj = objects.where(F.col("ra").isNotNull() & F.col("dec").isNotNull()).select(
-        "objid", "ra", "dec", F.floor(ox / cell).alias("cx"), F.floor(oy / cell).alias("cy"),
-        F.floor(oz / cell).alias("cz"), F.pmod(F.xxhash64("objid"), F.lit(salts)).cast("int").alias("_salt"))
-    pairs = obj.join(frame_cells, ["cx", "cy", "cz", "_salt"])
+        "objid", "ra", "dec", ox.alias("_x"), oy.alias("_y"), oz.alias("_z"),
+        F.explode(F.array(*[F.lit(c) for c in widths])).alias("_cell"),
+        F.pmod(F.xxhash64("objid"), F.lit(salts)).cast("int").alias("_salt"))
+    obj = obj.select("objid", "ra", "dec", "_cell", "_salt", *[
+        F.floor(F.col(v) / F.col("_cell")).alias(c) for v, c in (("_x", "cx"), ("_y", "cy"), ("_z", "cz"))])
+    pairs = obj.join(frame_cells, ["_cell", "cx", "cy", "cz", "_salt"])
     x, y, cos_c = sky_to_pixel(F.col("ra"), F.col("dec"), F.col("wcs"))
     pos = pairs.select("objid", "band", "path", "width", "height", x.alias("x"), y.alias("y"), cos_c.alias("_cc"))
     covered = pos.where((F.col("_cc") > 0) & (F.col("x") >= 0.5) & (F.col("x") <= F.col("width") + 0.5)
@@ -102,36 +116,34 @@ def cut_window(pixels: np.ndarray, width: int, height: int, x: float, y: float,
     return out
 
 
-def cut_per_frame(frames_with_targets: DataFrame, size: int = 64) -> DataFrame:
-    """Cutouts of every target listed on a frame row (path, width, height, pixels, targets).
+def cut_from_files(files: DataFrame, size: int = 64) -> DataFrame:
+    """Cutouts of every target listed on a frame file (content, targets).
 
+    A frame's pixels are decoded where its file is read and go no further.
     Returns objid, band and the flat size x size window.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, bands, datas = [], [], []
-            for rec in batch.to_pylist():
-                pix = np.asarray(rec["pixels"], dtype=np.float32)
-                for t in rec["targets"]:
-                    ids.append(t["objid"]), bands.append(rec["band"])
-                    datas.append(cut_window(pix, rec["width"], rec["height"], t["x"], t["y"], size).ravel())
-            offsets = np.cumsum([0] + [len(d) for d in datas]).astype(np.int32)
-            values = pa.array(np.concatenate(datas) if datas else np.zeros(0, np.float32), pa.float32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids, pa.int64()), pa.array(bands, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(offsets), values)], names=["objid", "band", "data"])
-    return frames_with_targets.mapInArrow(run, "objid bigint, band string, data array<float>")
+            for content, targets in zip(batch.column("content"), batch.column("targets")):
+                frame = decode_frame(content.as_py())
+                ids, xs, ys = (targets.values.field(k) for k in ("objid", "x", "y"))
+                data = np.concatenate([cut_window(frame["pixels"], frame["width"], frame["height"], x, y, size).ravel()
+                                       for x, y in zip(xs.to_numpy(), ys.to_numpy())])
+                offsets = pa.array(np.arange(len(ids) + 1, dtype=np.int32) * size * size)
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array([frame["band"]] * len(ids), pa.string()), pa.ListArray.from_arrays(offsets, data)],
+                    names=["objid", "band", "data"])
+    return files.select("content", "targets").mapInArrow(run, "objid bigint, band string, data array<float>")
 
 
 def stack_bands(cut: DataFrame, bands: list[str], size: int = 64) -> DataFrame:
     """Objects with a cutout in every band, stacked channels-last in band order."""
-    order = F.array_position(F.array(*[F.lit(b) for b in bands]), F.col("band"))
     per = cut.where(F.col("band").isin(bands)).groupBy("objid").agg(
-        F.array_sort(F.collect_list(F.struct(order.alias("k"), F.col("data")))).alias("_bands"))
-    full = per.where(F.size("_bands") == len(bands))
-    n = len(bands)
-    data = F.transform(F.sequence(F.lit(0), F.lit(size * size * n - 1)), lambda i: F.element_at(
-        F.element_at(F.col("_bands"), (i % n + 1).cast("int"))["data"], (F.floor(i / n) + 1).cast("int")))
-    image = F.struct(F.lit(size).alias("height"), F.lit(size).alias("width"), F.lit(n).alias("channels"),
-                     data.alias("data"))
-    return full.select("objid", image.alias("image"))
+        *[F.first(F.when(F.col("band") == b, F.col("data")), ignorenulls=True).alias(f"band_{b}") for b in bands])
+
+    def stack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            planes = [batch.column(f"band_{b}").flatten().to_numpy().reshape(-1, size, size) for b in bands]
+            yield pa.RecordBatch.from_arrays([batch.column("objid"), image_struct(list(np.stack(planes, axis=-1)))],
+                                             names=["objid", "image"])
+    return per.dropna().mapInArrow(stack, f"objid bigint, image {IMAGE_TYPE.simpleString()}")

@@ -94,7 +94,12 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Cleaned rows matched to votes, labelled and turned into features (lazy)."""
+    """Complete feature rows of the cleaned catalog (lazy)."""
+    return labelled_features(spark, folder).where("complete").drop("complete")
+
+
+def labelled_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned rows matched to votes, labelled and turned into features, with a flag for complete ones (lazy)."""
     votes = read_table(spark, folder, "zoo_votes")
     # Stored once: the match reads positions, the output every column.
     cleaned = materialize(spark, cleaned_rows(spark, folder), "cleaned_rows")
@@ -111,12 +116,13 @@ def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     from skysift.schema import CLASSES
     obs = Observation("features")
-    rows = feature_rows(spark, folder).observe(
-        obs, F.count(F.lit(1)).alias("rows"),
-        *[F.count_if(F.col("morph_class") == c).alias(c) for c in CLASSES + ["Lenticular"]])
-    stored = materialize(spark, rows, "feature_table")
+    rows = labelled_features(spark, folder).observe(
+        obs, F.count_if("complete").alias("rows"), F.count_if(~F.col("complete")).alias("incomplete"),
+        *[F.count_if(F.col("complete") & (F.col("morph_class") == c)).alias(c) for c in CLASSES + ["Lenticular"]])
+    stored = materialize(spark, rows.where("complete").drop("complete"), "feature_table")
     counts = obs.get
-    log.info("feature table: %s rows x 15 features; classes after cleaning %s", counts.get("rows"),
+    log.info("feature table: %s rows x 15 features, %s incomplete rows dropped; classes after cleaning %s",
+             counts.get("rows"), counts.get("incomplete"),
              {c: counts.get(c) for c in CLASSES + ["Lenticular"]})
     return stored
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 from skysift.operators import frames as fr
 from skysift.plans.catalog import labelled_catalog
 from skysift.plans.common import materialize
+from skysift.session import shared_dir
 from skysift.sources.fits import decode_frames as decode_files
+from skysift.sources.fits import read_headers
 from skysift.sources.npy import read_image_files as decode_images
-from skysift.sources.tables import read_table
+from skysift.sources.stores import IMAGES_SCHEMA
+from skysift.sources.tables import read_if_stored, read_table
 
 log = logging.getLogger("skysift")
 
@@ -25,53 +29,52 @@ def decode_frames(spark: SparkSession, folder: str) -> DataFrame:
     return decode_files(read_table(spark, folder, "frame_files"))
 
 
-def usable_frames(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded usable frames, stored once so matching and cutting read them cheaply."""
-    frames = decode_frames(spark, folder).where(F.col("status") == "ok")
-    return materialize(spark, frames, "frames")
-
-
 def match_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Per object and band, the covering frame nearest its centre and the pixel position."""
     photo = read_table(spark, folder, "photo_obj").select("objid", "ra", "dec")
-    frames = decode_frames(spark, folder).where(F.col("status") == "ok").drop("pixels")
-    return fr.match_frames(photo, frames)
+    return fr.match_frames(photo, frame_headers(spark, folder))
+
 
+def frame_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Band, size and position of the usable frames, stored once as matching reads them twice."""
+    return materialize(spark, read_headers(read_table(spark, folder, "frame_files")), "frame_headers")
 
-def cutouts_for(objects: DataFrame, frames: DataFrame, bands: list[str] = CUTOUT_BANDS,
+
+def cutouts_for(spark: SparkSession, folder: str, objects: DataFrame, bands: list[str] = CUTOUT_BANDS,
                 size: int = CUTOUT_SIZE) -> DataFrame:
-    """Stacked cutouts of `objects` (objid, ra, dec) from decoded `frames`."""
-    matches = fr.match_frames(objects, frames.where(F.col("band").isin(bands)).drop("pixels"))
+    """Stacked cutouts of `objects` (objid, ra, dec); only frames that hold some of them are decoded."""
+    matches = fr.match_frames(objects, frame_headers(spark, folder).where(F.col("band").isin(bands)))
     targets = matches.groupBy("path").agg(F.collect_list(F.struct("objid", "x", "y")).alias("targets"))
-    per_frame = frames.select("path", "band", "width", "height", "pixels").join(targets, "path")
-    return fr.stack_bands(fr.cut_per_frame(per_frame, size), bands, size)
+    files = read_table(spark, folder, "frame_files").select("path", "content").join(targets, "path")
+    return fr.stack_bands(fr.cut_from_files(files, size), bands, size)
 
 
 def extract_cutouts(spark: SparkSession, folder: str) -> DataFrame:
     """64 x 64 g, r, i cutouts of every object covered in all three bands."""
-    photo = read_table(spark, folder, "photo_obj").select("objid", "ra", "dec")
-    return cutouts_for(photo, usable_frames(spark, folder))
+    return cutouts_for(spark, folder, read_table(spark, folder, "photo_obj").select("objid", "ra", "dec"))
 
 
-def fetch_cutouts(spark: SparkSession, folder: str) -> DataFrame:
+def fetch_cutouts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Resumable image job: cut images for labelled objects with no stored image yet.
 
-    Objects already stored are skipped; each remaining object gets status
-    'ok' with its image, or 'no_frames' when a band lacks a covering
-    usable frame. New images are appended to a new store folder, never
-    over an existing image.
+    Images are added to the folder `store` (by default one under the shared
+    folder that belongs to `folder`), so a run after an interrupted or
+    finished one cuts only what is missing and replaces nothing. Each object
+    gets status 'ok' with its image, or 'no_frames' when a band lacks a
+    covering usable frame.
     """
+    store = store or f"{shared_dir(spark)}/skysift/cutouts/{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
     cat = labelled_catalog(spark, folder)
-    objects = cat.groupBy("objid").agg(F.first("ra").alias("ra"), F.first("dec").alias("dec"))
-    stored = decode_images(read_table(spark, folder, "image_files")).where(F.col("status") == "ok").select("objid")
-    pending = objects.join(stored, "objid", "left_anti")
-    cut = cutouts_for(pending, usable_frames(spark, folder))
-    result = pending.join(cut, "objid", "left").select(
+    objects = cat.groupBy("objid").agg(F.min(F.struct("ra", "dec")).alias("p")).select("objid", "p.ra", "p.dec")
+    given = decode_images(read_table(spark, folder, "image_files")).where(F.col("status") == "ok").select("objid")
+    wanted = materialize(spark, objects.join(given, "objid", "left_anti"), "wanted_cutouts")
+    before = read_if_stored(spark, store, IMAGES_SCHEMA)
+    pending = wanted if before is None else wanted.join(before.select("objid"), "objid", "left_anti")
+    new = Observation("new_cutouts")
+    cutouts_for(spark, folder, pending).observe(new, F.count(F.lit(1)).alias("fetched")).write.mode("append").parquet(store)
+    result = wanted.select("objid").join(spark.read.schema(IMAGES_SCHEMA).parquet(store), "objid", "left").select(
         "objid", F.when(F.col("image").isNotNull(), "ok").otherwise("no_frames").alias("status"), "image")
-    obs = Observation("fetch_cutouts")
-    result = result.observe(obs, F.count(F.lit(1)).alias("pending"),
-                            F.count_if(F.col("status") == "ok").alias("fetched"),
-                            F.count_if(F.col("status") != "ok").alias("failed"))
-    out = materialize(spark, result, "fetched_cutouts")
-    log.info("fetch_cutouts: %s", obs.get)
-    return out
+    counts = {r["status"]: r["count"] for r in result.groupBy("status").count().collect()}
+    log.info("cutouts in %s: %s fetched, %s skipped as stored, %s failed", store, new.get["fetched"],
+             counts.get("ok", 0) - new.get["fetched"], counts.get("no_frames", 0))
+    return result

@@ -11,6 +11,7 @@ from skysift.operators import images as im
 from skysift.plans.catalog import labelled_catalog
 from skysift.plans.cleaning import build_feature_table
 from skysift.plans.common import materialize
+from skysift.sources.npy import named_files
 from skysift.sources.npy import read_image_files as decode_files
 from skysift.sources.tables import read_table
 
@@ -56,14 +57,15 @@ def preprocess_image_set(spark: SparkSession, folder: str) -> DataFrame:
     """Stretched, scaled and resized cutouts, stored with their ids.
 
     The processed set is written as Parquet and the stored copy returned;
-    files that could not be read are counted and reported.
+    unreadable files and objects without a readable one are counted.
     """
     decoded = read_image_files(spark, folder)
     obs = Observation("image_decode")
     decoded = decoded.observe(obs, F.count(F.lit(1)).alias("files"),
                               F.count_if(F.col("status") != "ok").alias("unreadable"))
     stored = materialize(spark, im.preprocess_images(decoded.where(F.col("status") == "ok")), "image_set")
-    log.info("image set: %s", obs.get)
+    named = named_files(read_table(spark, folder, "image_files")).select("objid").distinct()
+    log.info("image set: %s; %s objects without a usable image", obs.get, named.join(stored, "objid", "left_anti").count())
     return stored
 
 

@@ -17,6 +17,7 @@ from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 FETCH_DDL = "address string, status string, attempts int, length long, content binary, error string"
 
@@ -63,15 +64,14 @@ def fetch_one(address: str, opener: Callable[[str, float], bytes], attempts: int
 
 def fetch(addresses: DataFrame, attempts: int = 3, waits: tuple[float, ...] = (5.0, 10.0), timeout: float = 60.0,
           opener: Callable[[str, float], bytes] = default_opener, address_col: str = "address",
-          parallelism: int | None = None) -> DataFrame:
+          parallelism: int = 64) -> DataFrame:
     """One status row (and the content when fetched) per distinct address.
 
-    `parallelism` sets how many fetches may run at once (one per task);
-    by default it is the shuffle partition count of the de-duplication.
+    `parallelism` is the number of tasks, each fetching one address at a
+    time. It is explicit because address rows are tiny: partitions sized
+    by their bytes would put them all into one task.
     """
-    distinct = addresses.select(address_col).distinct().withColumnRenamed(address_col, "address")
-    if parallelism:
-        distinct = distinct.repartition(parallelism)
+    distinct = addresses.select(F.col(address_col).alias("address")).distinct().repartition(parallelism)
 
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

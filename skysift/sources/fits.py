@@ -67,8 +67,8 @@ def _float(v: str | None) -> float | None:
         return None
 
 
-def decode_frame(content: bytes | None) -> dict | None:
-    """The decoded fields of one usable frame file, or None."""
+def decode_frame(content: bytes | None, pixels: bool = True) -> dict | None:
+    """The decoded fields of one usable frame file, or None; pixels only where wanted."""
     if not content:
         return None
     parsed = parse_header(content)
@@ -88,14 +88,32 @@ def decode_frame(content: bytes | None) -> dict | None:
     n = w * hh
     if len(content) - start < n * 4:
         return None
-    pixels = np.frombuffer(content, dtype=">f4", count=n, offset=start).astype(np.float32)
+    data = np.frombuffer(content, dtype=">f4", count=n, offset=start).astype(np.float32) if pixels else None
     band = (_text(h.get("FILTER")) or "").replace(" ", "") or None
     return {"band": band, "run": _int(h.get("RUN")), "camcol": _int(h.get("CAMCOL")), "field": _int(h.get("FIELD")),
-            "width": w, "height": hh, "wcs": dict(zip([k.lower() for k in WCS_KEYS], wcs)), "pixels": pixels}
+            "width": w, "height": hh, "wcs": dict(zip([k.lower() for k in WCS_KEYS], wcs)), "pixels": data}
+
+
+WCS_ARROW = pa.struct([(k.lower(), pa.float64()) for k in WCS_KEYS])
+HEADER_DDL = f"path string, band string, width int, height int, wcs {WCS_TYPE.simpleString()}"
+
+
+def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    types = {"band": pa.string(), "width": pa.int32(), "height": pa.int32(), "wcs": WCS_ARROW}
+    for batch in batches:
+        rows = [(p, h) for p, c in zip(batch.column("path").to_pylist(), batch.column("content"))
+                if (h := decode_frame(c.as_py(), pixels=False))]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _ in rows], pa.string()), *[pa.array([h[k] for _, h in rows], t) for k, t in types.items()]],
+            names=["path", *types])
+
+
+def read_headers(files: DataFrame) -> DataFrame:
+    """Band, size and sky position of every usable frame file, without decoding its pixels."""
+    return files.select("path", "content").mapInArrow(_header_batches, HEADER_DDL)
 
 
 def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    wcs_type = pa.struct([(k.lower(), pa.float64()) for k in WCS_KEYS])
     for batch in batches:
         rows = [decode_frame(c) for c in batch.column("content").to_pylist()]
         def col(name, typ):
@@ -111,7 +129,7 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([
             batch.column("path"), pa.array(["failed" if r is None else "ok" for r in rows]),
             col("band", pa.string()), col("run", pa.int32()), col("camcol", pa.int32()), col("field", pa.int32()),
-            col("width", pa.int32()), col("height", pa.int32()), col("wcs", wcs_type), pixels],
+            col("width", pa.int32()), col("height", pa.int32()), col("wcs", WCS_ARROW), pixels],
             names=["path", "status", "band", "run", "camcol", "field", "width", "height", "wcs", "pixels"])
 
 

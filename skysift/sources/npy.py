@@ -111,16 +111,20 @@ def _decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             names=["path", "objid", "status", "image"])
 
 
+def named_files(files: DataFrame, *columns: str) -> DataFrame:
+    """Path, object id and the given columns of the files named '<digits>.npy'."""
+    return files.where(F.col("path").rlike(r"/[0-9]+\.npy$")).select(
+        "path", F.regexp_extract("path", r"/([0-9]+)\.npy$", 1).try_cast("bigint").alias("objid"), *columns)
+
+
 def read_image_files(files: DataFrame) -> DataFrame:
     """Image rows keyed by object id from a binary-file listing.
 
     Only paths ending in '/<digits>.npy' are read; the digits are the
     object id. Unreadable files give status 'failed' and a NULL image.
     """
-    named = files.where(F.col("path").rlike(r"/[0-9]+\.npy$")).select(
-        "path", F.regexp_extract("path", r"/([0-9]+)\.npy$", 1).try_cast("bigint").alias("objid"), "content")
     schema = f"path string, objid bigint, status string, image {IMAGE_TYPE.simpleString()}"
-    return named.mapInArrow(_decode_batches, schema)
+    return named_files(files, "content").mapInArrow(_decode_batches, schema)
 
 
 def object_path(objid_col, folder: str) -> "F.Column":

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skysift.schema import IMAGE_TYPE
+from skysift.sources.tables import read_if_stored
 
 FEATURES_SCHEMA = T.StructType([
     T.StructField("objid", T.LongType()), T.StructField("morph_class", T.StringType()),
@@ -28,13 +29,11 @@ def save_features(spark: SparkSession, features: DataFrame, path: str,
 
 def load_features(spark: SparkSession, path: str) -> tuple[DataFrame, tuple[list[float], list[float]] | None]:
     """The stored feature rows and the scaler stored with them (None if none was)."""
-    import os
     features = spark.read.schema(FEATURES_SCHEMA).parquet(f"{path}/features")
-    scaler_path = f"{path}/scaler"
-    local = scaler_path.replace("file:", "")
-    if "://" not in scaler_path and not os.path.isdir(local):
+    scaler = read_if_stored(spark, f"{path}/scaler", SCALER_SCHEMA)
+    if scaler is None:
         return features, None
-    row = spark.read.schema(SCALER_SCHEMA).parquet(scaler_path).first()
+    row = scaler.first()
     return features, (list(row["mean"]), list(row["scale"]))
 
 

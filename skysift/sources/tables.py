@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -25,6 +26,17 @@ def read_table(spark: SparkSession, folder: str, name: str, required: list[str]
     return df
 
 
+def read_if_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at `path`, or None where nothing has been stored yet."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None):
     """Read a table as a stream of newly listed Parquet files.
 

@@ -21,7 +21,7 @@ from skysift.session import new_output_path
 from skysift.sources.fits import decode_frames
 from skysift.sources.npy import read_image_files
 from skysift.sources.tables import read_table_stream
-from skysift.streaming.upsert import UpsertTable
+from skysift.streaming.upsert import UpsertTable, latest_rows
 
 
 def _run(stream_df: DataFrame, checkpoint: str, handler, output_mode: str = "append",
@@ -112,8 +112,11 @@ def run_image_ingest(spark: SparkSession, folder: str, state_dir: str | None = N
         df.unpersist()
 
     _run(decoded, f"{base}/checkpoint", handle)
-    schema = decoded.schema
-    return store.current(spark, schema).unionByName(failures.current(spark, schema))
+    good, bad = store.rows(spark), failures.rows(spark)
+    if good is None or bad is None:
+        return spark.createDataFrame([], decoded.schema)
+    # A file may fail first and be whole later, or the reverse: its last listing counts, and 'ok' within one batch.
+    return latest_rows(good.unionByName(bad), ["path"], ["batch", "status"]).drop("batch")
 
 
 def stream_image_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -143,3 +143,42 @@ def test_fetch_retries_only_transient_errors():
 
     status, used, _, err = fetch_one("y", broken, 3, (5.0, 10.0), 60.0, sleep=waits.append)
     assert (status, used) == ("failed", 3) and "ConnectionError" in err and waits == [5.0, 10.0]
+
+
+def test_one_absurd_header_leaves_other_matches_alone(spark):
+    from skysift.operators.frames import match_frames
+    from skysift.schema import WCS_TYPE
+
+    def frame(path, ra, scale):
+        return path, "r", 100, 100, (50.5, 50.5, ra, 0.0, -scale, 0.0, 0.0, scale)
+
+    # made-up frames: two of usual size, one that claims a degree per pixel and one without any scale
+    frames = spark.createDataFrame([frame("a", 10.0, 1e-4), frame("b", 20.0, 1e-4), frame("c", 200.0, 1.0),
+                                    frame("d", 10.0, 0.0)],
+                                   f"path string, band string, width int, height int, wcs {WCS_TYPE.simpleString()}")
+    objects = spark.createDataFrame([(1, 10.001, 0.001), (2, 20.0, -0.002), (3, 15.0, 0.0), (4, 201.0, 1.0)],
+                                    "objid long, ra double, dec double")
+    assert {r["objid"]: r["path"] for r in match_frames(objects, frames).collect()} == {1: "a", 2: "b", 4: "c"}
+
+
+def test_a_second_cutout_run_cuts_nothing(spark, sf01, monkeypatch):
+    from skysift.plans import frames
+    from skysift.session import new_output_path
+    store = new_output_path(spark, "test_cutouts")
+    first = frames.fetch_cutouts(spark, sf01, store).collect()
+    cut = {r["objid"]: r["image"] for r in frames.extract_cutouts(spark, sf01).collect()}
+    assert any(r["status"] == "ok" for r in first)
+    assert all(r["image"] == cut.get(r["objid"]) and (r["status"] == "ok") == (r["objid"] in cut) for r in first)
+    asked, real = [], frames.cutouts_for
+    monkeypatch.setattr(frames, "cutouts_for", lambda s, f, objects: asked.append(objects) or real(s, f, objects))
+    again = frames.fetch_cutouts(spark, sf01, store).collect()
+    assert sorted(map(str, again)) == sorted(map(str, first))
+    assert {r["objid"] for r in asked[0].collect()} == {r["objid"] for r in first if r["status"] != "ok"}
+
+
+def test_addresses_are_fetched_by_many_tasks(spark):
+    from skysift.sources.fetch import fetch
+    addresses = spark.range(200).selectExpr("concat('made-up-', id) AS address")
+    tasks = fetch(addresses, opener=lambda address, timeout: b"x", parallelism=8).selectExpr(
+        "spark_partition_id() AS p").distinct().count()
+    assert tasks == 8

@@ -89,3 +89,33 @@ def test_training_logs_arriving_out_of_order(spark, sf01, tmp_path):
             jobs.run_training_monitor(spark, folder, state, max_files_per_trigger=1).collect()
     got = _rows(jobs.run_training_monitor(spark, folder, state, max_files_per_trigger=1), "run_id")
     assert got == _rows(early_stopping(spark, sf01), "run_id")
+
+
+def test_a_broken_file_listed_whole_later_has_one_row(spark, tmp_path):
+    import numpy as np
+    from skysift.sources.npy import encode_npy
+    good = encode_npy(np.ones((2, 2, 3), dtype=np.float32))
+    folder, state = str(tmp_path / "tables"), new_output_path(spark, "t_image_repair")
+    # made-up cutout files: the first is cut short, then listed again whole
+    for content in (good[:20], good):
+        spark.createDataFrame([("/img/7.npy", bytearray(content))], "path string, content binary").coalesce(1).write.mode(
+            "append").parquet(f"{folder}/image_files.parquet")
+        found = jobs.run_image_ingest(spark, folder, state).collect()
+        assert [(r["path"], r["status"]) for r in found] == [("/img/7.npy", "ok" if content is good else "failed")]
+
+
+def test_merged_versions_keep_the_latest_rows_also_after_a_stopped_merge(spark, monkeypatch):
+    from skysift.streaming import upsert
+    monkeypatch.setattr(upsert, "MERGE_EVERY", 3)
+    table = upsert.UpsertTable(new_output_path(spark, "t_upsert"), ["k"])
+    want = {}
+    for batch in range(8):
+        rows = {batch: batch, 0: batch * 10}
+        want |= rows
+        if batch == 6:
+            # a merge that stopped before its entry was written leaves only an unlisted folder
+            spark.createDataFrame([(0, -1, 5)], "k long, v long, batch int").write.parquet(f"{table.path}-merged/stopped")
+        for _ in range(2 if batch in (3, 6) else 1):  # replayed after a restart
+            table.write(spark.createDataFrame(list(rows.items()), "k long, v long"), batch)
+        assert {r["k"]: r["v"] for r in table.current(spark).collect()} == want
+    assert table._version(spark)[0] == 5
