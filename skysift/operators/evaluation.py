@@ -134,7 +134,7 @@ def formatted(df: DataFrame, metric_cols: list[str], pct_cols: list[str] = (), d
     """
     out = df
     for c in metric_cols:
-        out = out.withColumn(c, F.format_string(f"%.{digits}f", F.bround(F.col(c), digits)))
+        out = out.withColumn(c, F.when(F.col(c).isNotNull(), F.format_string(f"%.{digits}f", F.bround(F.col(c), digits))))
     for c in pct_cols:
         out = out.withColumn(c, F.format_string(f"%.{pct_digits}f%%", F.bround(F.col(c), pct_digits)))
     return out
