@@ -58,14 +58,14 @@ def _seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"seed": np.concatenate(seeds), "doc": np.concatenate(docs), "at": np.concatenate(places)})
 
 
-def chain(matches: np.ndarray) -> list[tuple[int, int, int, int]]:
+def chain(matches: np.ndarray) -> list[np.ndarray]:
     """Chains of matches that are in order in both texts, best first.
 
     `matches` has a row for each common seed: its place in one text and in the
     other. A match is worth 1, and the distance to the one before costs up to
     that. The best chain that a match can continue is the largest of all with
     a smaller place in the other text, which a Fenwick tree keeps. Returns the
-    places of the first match and of the last, for chains of two and more.
+    matches of each chain of two and more, in order.
     """
     matches = matches[np.lexsort((-matches[:, 1], matches[:, 0]))]
     places, ranks = np.unique(matches[:, 1], return_inverse=True)
@@ -85,25 +85,29 @@ def chain(matches: np.ndarray) -> list[tuple[int, int, int, int]]:
             at += at & -at
     out, used = [], [False] * len(worth)
     for last in np.argsort(np.negative(worth), kind="stable").tolist():
-        first, at, size = last, last, 0
+        links, at = [], last
         while at >= 0 and not used[at]:
-            used[at], first, at, size = True, at, previous[at], size + 1
-        if size > 1:
-            out.append((*matches[first].tolist(), *matches[last].tolist()))
+            used[at] = True
+            links.append(at)
+            at = previous[at]
+        if len(links) > 1:
+            out.append(matches[links[::-1]])
     return out
 
 
 def _chains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        rows = [(doc, other, *found) for doc, other, x, y in zip(frame["doc"], frame["other"], frame["x"], frame["y"])
+        rows = [(doc, other, *found.T) for doc, other, x, y in zip(frame["doc"], frame["other"], frame["x"], frame["y"])
                 for found in chain(np.stack([x, y], 1))]
-        yield pd.DataFrame(rows, columns=["doc", "other", "start", "other_start", "last", "other_last"])
+        yield pd.DataFrame(rows, columns=["doc", "other", "at", "other_at"])
 
 
-def _walk(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
-    """Runs of equal words from the start of both, each with its places and length, over small differences."""
+def _walk(x: np.ndarray, y: np.ndarray, near_x: np.ndarray, near_y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of equal words from the start of both, each with its places and length, over small differences.
+
+    `near_x` and `near_y` are hashes of the three-word runs of both.
+    """
     runs, i, j = [], 0, 0
-    near_x, near_y = shingle_hashes(x, 3), shingle_hashes(y, 3)
     while i < len(x) and j < len(y):
         start, size = i, 256
         while True:
@@ -124,14 +128,17 @@ def _walk(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
     return runs
 
 
-def align(x: np.ndarray, y: np.ndarray, i: int, j: int) -> list[tuple[int, int, int, int, float]]:
+def _align(x: np.ndarray, y: np.ndarray, near_x: np.ndarray, near_y: np.ndarray, i: int, j: int
+           ) -> tuple[list[tuple[int, int, int, int, float]], np.ndarray]:
     """Passages around the equal words x[i] and y[j]: first and end word in each text, and similarity.
 
     Runs of equal words join, from left to right, while the whole stays
-    similar enough; what is long enough then is a passage.
+    similar enough; what is long enough then is a passage. Comes with all
+    runs of equal words on the way: their places in both texts and lengths.
     """
-    back = [(i - a - size, j - b - size, size) for a, b, size in _walk(x[:i][::-1], y[:j][::-1])][::-1]
-    ahead = [(i + a, j + b, size) for a, b, size in _walk(x[i:], y[j:])]
+    back = [(i - a - size, j - b - size, size) for a, b, size in _walk(
+        x[:i][::-1], y[:j][::-1], near_x[:max(0, i - 2)][::-1], near_y[:max(0, j - 2)][::-1])][::-1]
+    ahead = [(i + a, j + b, size) for a, b, size in _walk(x[i:], y[j:], near_x[i:], near_y[j:])]
     if back and ahead and sum(back[-1][::2]) == ahead[0][0] and back[-1][1] + back[-1][2] == ahead[0][1]:
         a, b, size = back.pop()
         ahead[0] = (a, b, size + ahead[0][2])
@@ -148,7 +155,19 @@ def align(x: np.ndarray, y: np.ndarray, i: int, j: int) -> list[tuple[int, int,
                 continue
         passages.append((a, a + size, b, b + size, 1.0))
         shared = own
-    return [p for p in passages if p[1] - p[0] >= WORDS]
+    return [p for p in passages if p[1] - p[0] >= WORDS], np.array(back + ahead)
+
+
+def align(x: np.ndarray, y: np.ndarray, matches: np.ndarray) -> Iterator[tuple[list, np.ndarray]]:
+    """Passages and runs of equal words around each of the `matches` that no run before has covered."""
+    near_x, near_y = shingle_hashes(x, 3), shingle_hashes(y, 3)
+    while len(matches):
+        i, j = matches[0].tolist()
+        passages, runs = _align(x, y, near_x, near_y, i, j)
+        yield passages, runs
+        a, b, size = runs[np.maximum(0, np.searchsorted(runs[:, 0], matches[:, 0], "right") - 1)].T
+        on = (matches[:, 0] >= a) & (matches[:, 0] < a + size) & (matches[:, 0] - a == matches[:, 1] - b)
+        matches = matches[~on]
 
 
 def passages_of(text: str | None, quotes) -> list[tuple]:
@@ -160,12 +179,13 @@ def passages_of(text: str | None, quotes) -> list[tuple]:
         return []
     words, starts, ends = words_of(text.encode("utf-8", "replace"))
     found = []
-    for quote in sorted(quotes, key=lambda q: (q["start"], q["other"], q["other_start"])):
+    for quote in sorted(quotes, key=lambda q: (q["at"][0], q["other"], q["other_at"][0])):
         theirs, their_starts, their_ends = words_of(quote["quote"])
-        i = int(np.searchsorted(starts, quote["start"]))
-        j = int(np.searchsorted(their_starts, quote["other_start"] - quote["begin"]))
-        if i < len(words) and j < len(theirs) and words[i] == theirs[j]:
-            for a, b, c, d, alike in align(words, theirs, i, j):
+        matches = np.stack([np.searchsorted(starts, quote["at"]),
+                            np.searchsorted(their_starts, np.subtract(quote["other_at"], quote["begin"]))], 1)
+        matches = matches[(matches < (len(words), len(theirs))).all(1)]
+        for passages, _ in align(words, theirs, matches[words[matches[:, 0]] == theirs[matches[:, 1]]]):
+            for a, b, c, d, alike in passages:
                 found.append((int(starts[a]), int(ends[b - 1]), b - a, quote["other"],
                               int(their_starts[c]) + quote["begin"], int(their_ends[d - 1]) + quote["begin"], alike))
     found.sort(key=lambda p: (p[0], -p[1]))
@@ -188,17 +208,17 @@ def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str, DataFrame]:
              .select("doc", F.col("first.doc").alias("other"), "at", F.col("first.at").alias("other_at")))
     pairs = links.groupBy("doc", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("m")).filter(F.size("m") > 1)
     chains = pairs.select("doc", "other", "m.at", "m.other_at").toDF("doc", "other", "x", "y").mapInPandas(
-        _chains, "doc long, other long, start int, other_start int, last int, other_last int")
+        _chains, "doc long, other long, at array<int>, other_at array<int>")
     chains = materialize(docs.sparkSession, chains, "chains")
 
-    begin = F.greatest(F.col("other_start") - MARGIN, F.lit(0))
+    begin = F.greatest(F.col("other_at")[0] - MARGIN, F.lit(0))
     sources, _ = split_by_ids(texts, chains.select(F.col("other").alias("doc_id")))
     quoted = chains.join(sources.withColumnRenamed("doc_id", "other"), "other").select(
-        "doc", "other", "start", "other_start", begin.alias("begin"),
-        F.substring(F.col("text").cast("binary"), begin + 1, F.col("other_last") + MARGIN - begin).alias("quote"))
+        "doc", "other", "at", "other_at", begin.alias("begin"),
+        F.substring(F.col("text").cast("binary"), begin + 1, F.element_at("other_at", -1) + MARGIN - begin).alias("quote"))
     name, key = free_name(docs, "quotes"), free_name(docs, "quoting_doc")
     lists = quoted.groupBy(F.col("doc").alias(key)).agg(
-        F.collect_list(F.struct("start", "other", "other_start", "begin", "quote")).alias(name))
+        F.collect_list(F.struct("at", "other", "other_at", "begin", "quote")).alias(name))
     within, beyond = split_by_ids(docs, chains.select(F.col("doc").alias("doc_id")))
     return within.join(lists, F.col("doc_id").cast("long") == F.col(key), "left").drop(key), name, beyond
 
@@ -209,7 +229,8 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     Each text gives five-word seeds, chosen by their hash alone so that equal
     passages give equal seeds. A seed links its places to its first one in the
     corpus (by id), never all places to each other. Links between two
-    documents are chained, and the chains are aligned word by word; a passage
+    documents are chained, and the texts are aligned word by word around every
+    link of a chain, so that long gaps in it hide nothing; a passage
     may differ in a few words, as long as four fifths of all five-word runs
     are common. Letters A-Z match in either case.
 

@@ -213,6 +213,19 @@ def test_shared_passages_are_found_and_cut(spark, none):
     assert substring.repeated_passages(none).count() == 0 and substring.remove_repeated_passages(none).count() == 0
 
 
+def test_passages_with_other_words_between_them_are_all_found(spark):
+    one, two = prose(400, 60), prose(401, 60)
+    rows = [(1, f"{one} {prose(402, 100)} {two}"), (2, f"{one} {prose(403, 100)} {two}"),
+            (3, f"{prose(404, 90)} {prose(405, 25)} {prose(406, 90)}"), (4, f"{prose(404, 90)} {prose(406, 90)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = collections.defaultdict(list)
+    for r in substring.repeated_passages(docs).orderBy("start").collect():
+        found[r["doc_id"], r["source_doc_id"]].append(rows[r["doc_id"] - 1][1][r["start"]:r["end"]])
+    assert found == {(2, 1): [one, two], (4, 3): [prose(404, 90), prose(406, 90)]}
+    assert {r["doc_id"]: (r["text"] or "").split() for r in substring.remove_repeated_passages(docs).collect()} == {
+        1: rows[0][1].split(), 2: prose(403, 100).split(), 3: rows[2][1].split()}
+
+
 def test_katz_matches_a_plain_model_and_sums_to_one(spark, docs, texts, none):
     made = [(i, prose(i % 7, 40 + i) if i % 9 else None) for i in range(60)]
     frame = spark.createDataFrame(made, "doc_id long, text string").repartition(4)
