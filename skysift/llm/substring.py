@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skysift.llm.text import free_name, hash_words, shingle_hashes, split_by_ids
@@ -31,31 +31,36 @@ def words_of(raw: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return hash_words(raw.lower().split()), np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
 
 
-def select_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The selected seeds of a text and their places: the smallest hash in each window of five-word runs.
+def select_seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The selected seeds of a text, their places and first windows: the smallest hash in each window of five-word runs.
 
-    Of neighbours with one hash, as in a text that repeats a word, only the first counts.
+    Of neighbours with one hash, as in a text that repeats a word, only the
+    first counts. The windows of a seed end where those of the next begin; the
+    last array has one more entry, the number of windows.
     """
     hashes = shingle_hashes(words, SEED)
     if not len(hashes):
-        return hashes, np.empty(0, np.int64)
+        return hashes, np.empty(0, np.int64), np.zeros(1, np.int64)
     windows = np.lib.stride_tricks.sliding_window_view(hashes, min(WINDOW, len(hashes)))
-    places = np.unique(np.arange(len(windows)) + windows.argmin(1))
-    places = places[np.append(True, np.diff(hashes[places].view(np.int64)) != 0)]
-    return hashes[places], places
+    places, first = np.unique(np.arange(len(windows)) + windows.argmin(1), return_index=True)
+    new = np.append(True, np.diff(hashes[places].view(np.int64)) != 0)
+    return hashes[places[new]], places[new], np.append(first[new], len(windows))
 
 
 def _seeds(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
         for at in range(0, len(frame), 1000):
-            docs, seeds, places = [], [], []
+            docs, seeds, places, windows, ends = [], [], [], [], []
             for doc, text in zip(frame["doc_id"][at:at + 1000], frame["text"][at:at + 1000]):
                 words, starts, _ = words_of((text or "").encode("utf-8", "replace"))
-                hashes, chosen = select_seeds(words)
+                hashes, chosen, bounds = select_seeds(words)
                 docs.append(np.full(len(hashes), doc))
                 seeds.append(hashes.view(np.int64))
                 places.append(starts[chosen])
-            yield pd.DataFrame({"seed": np.concatenate(seeds), "doc": np.concatenate(docs), "at": np.concatenate(places)})
+                windows.append(bounds[:-1])
+                ends.append(bounds[1:])
+            yield pd.DataFrame({name: np.concatenate(parts) for name, parts in (
+                ("seed", seeds), ("doc", docs), ("at", places), ("window", windows), ("until", ends))})
 
 
 def chain(matches: np.ndarray) -> list[np.ndarray]:
@@ -95,11 +100,44 @@ def chain(matches: np.ndarray) -> list[np.ndarray]:
     return out
 
 
+def shared_stretches(windows: np.ndarray, ends: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Where runs of WORDS words may start that a text shares, as first and end word of each stretch.
+
+    All seeds of such a run are found elsewhere too: each that is smallest in
+    a window inside it. `windows` and `ends` bound the windows of the text's
+    common seeds. Runs whose seeds are all the `first` of their kind are left
+    out, since every later copy links to them alone, as are those in a part
+    with a single seed.
+    """
+    order = np.argsort(windows, kind="stable")
+    windows, ends, first = windows[order], ends[order], first[order]
+    inside = WORDS - SEED - WINDOW + 1
+    parts = np.flatnonzero(np.append(True, windows[1:] != ends[:-1]))
+    sizes = np.diff(np.append(parts, len(windows)))
+    start = np.maximum(np.repeat(windows[parts], sizes), windows - inside)
+    end = np.minimum(np.repeat(ends[parts + sizes - 1] - inside, sizes), ends)
+    wanted = ~first & (end > start) & (np.repeat(sizes, sizes) > 1)
+    start, end = start[wanted], end[wanted]
+    apart = start[1:] > end[:-1]
+    return np.stack([start[np.append(True, apart)[:len(start)]], end[np.append(apart, True)[:len(end)]]], 1)
+
+
 def _chains(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Chains to other documents and, without one, the stretches in which a text may share runs of words."""
     for frame in frames:
-        rows = [(doc, other, *found.T) for doc, other, x, y in zip(frame["doc"], frame["other"], frame["x"], frame["y"])
-                for found in chain(np.stack([x, y], 1))]
-        yield pd.DataFrame(rows, columns=["doc", "other", "at", "other_at"])
+        rows = []
+        for doc, *seeds in frame[["doc", "at", "other", "other_at", "window", "until"]].itertuples(index=False):
+            at, other, other_at, windows, ends = map(np.asarray, seeds)
+            first = (other == doc) & (at == other_at)
+            stretches = shared_stretches(windows, ends, first)
+            if len(stretches):
+                rows.append((doc, None, *stretches.T))
+            order = np.flatnonzero(~first)
+            order = order[np.argsort(other[order], kind="stable")]
+            for part in np.split(order, np.flatnonzero(np.diff(other[order])) + 1):
+                if len(part) > 1:
+                    rows += [(doc, int(other[part[0]]), *found.T) for found in chain(np.stack([at[part], other_at[part]], 1))]
+        yield pd.DataFrame(rows, columns=["doc", "other", "at", "other_at"]).astype({"other": "Int64"})
 
 
 def _walk(x: np.ndarray, y: np.ndarray, near_x: np.ndarray, near_y: np.ndarray) -> list[tuple[int, int, int]]:
@@ -170,21 +208,27 @@ def align(x: np.ndarray, y: np.ndarray, matches: np.ndarray) -> Iterator[tuple[l
         matches = matches[~on]
 
 
-def passages_of(text: str | None, quotes) -> list[tuple]:
-    """The passages of a text that its quotes from earlier documents repeat.
+def passages_of(text: str | None, quotes) -> tuple[list[tuple], list[tuple]]:
+    """The passages of a text that its quotes from earlier documents repeat, and runs of words to look up elsewhere.
 
-    Places are in bytes of UTF-8. A passage that an earlier one of the list covers is left out.
+    Places are in bytes of UTF-8. A passage that an earlier one of the list
+    covers is left out. The runs have WORDS words each: a hash, the first word,
+    the bytes where they start and end, and whether no passage covers them.
+    They lie in the stretches that come as a quote without a text, except
+    where a quote holds the very same words.
     """
     if not text or quotes is None or not len(quotes):
-        return []
+        return [], []
     words, starts, ends = words_of(text.encode("utf-8", "replace"))
-    found = []
-    for quote in sorted(quotes, key=lambda q: (q["at"][0], q["other"], q["other_at"][0])):
+    found, equal = [], []
+    stretches = [quote for quote in quotes if quote["quote"] is None]
+    for quote in sorted((q for q in quotes if q["quote"] is not None), key=lambda q: (q["at"][0], q["other"], q["other_at"][0])):
         theirs, their_starts, their_ends = words_of(quote["quote"])
         matches = np.stack([np.searchsorted(starts, quote["at"]),
                             np.searchsorted(their_starts, np.subtract(quote["other_at"], quote["begin"]))], 1)
         matches = matches[(matches < (len(words), len(theirs))).all(1)]
-        for passages, _ in align(words, theirs, matches[words[matches[:, 0]] == theirs[matches[:, 1]]]):
+        for passages, runs in align(words, theirs, matches[words[matches[:, 0]] == theirs[matches[:, 1]]]):
+            equal += [(a, a + size) for a, _, size in runs.tolist() if size >= WORDS]
             for a, b, c, d, alike in passages:
                 found.append((int(starts[a]), int(ends[b - 1]), b - a, quote["other"],
                               int(their_starts[c]) + quote["begin"], int(their_ends[d - 1]) + quote["begin"], alike))
@@ -193,34 +237,93 @@ def passages_of(text: str | None, quotes) -> list[tuple]:
     for passage in found:
         if not out or passage[1] > out[-1][1]:
             out.append(passage)
+    return out, _open_runs(words, starts, ends, stretches, equal, out) if stretches else []
+
+
+def _open_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, stretches: list, equal: list, passages: list) -> list[tuple]:
+    """Runs of WORDS words that start in the stretches and are not in an `equal` part; never one word over and over."""
+    wanted = np.zeros(max(0, len(words) - WORDS + 1), bool)
+    for stretch in stretches:
+        for first, end in zip(stretch["at"], stretch["other_at"]):
+            wanted[first:end] = True
+    for first, end in equal:
+        wanted[first:end - WORDS + 1] = False
+    changes = np.append(0, np.cumsum(words[1:] != words[:-1]))
+    wanted &= changes[WORDS - 1:] > changes[:len(wanted)]
+    bounds = np.flatnonzero(np.diff(np.pad(wanted, 1).astype(np.int8))).reshape(-1, 2)
+    out = []
+    for first, end in bounds.tolist():
+        places = np.arange(first, end)
+        begin, stop = starts[places], ends[places + WORDS - 1]
+        free = np.ones(len(places), bool)
+        for passage in passages:
+            free &= (begin < passage[0]) | (stop > passage[1])
+        hashes = shingle_hashes(words[first:end + WORDS - 1], WORDS).view(np.int64)
+        out += zip(hashes.tolist(), places.tolist(), begin.tolist(), stop.tolist(), free.tolist())
     return out
 
 
-def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str, DataFrame]:
-    """`docs` with the parts of earlier documents that may repeat in them, and that column's name.
-
-    Comes with the documents that repeat nothing, which needn't be moved.
-    """
+def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs` that may repeat passages, with the parts of earlier documents that they may repeat, and that column's name."""
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    seeds = texts.mapInPandas(_seeds, "seed long, doc long, at int")
+    seeds = texts.mapInPandas(_seeds, "seed long, doc long, at int, window int, until int")
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    links = (seeds.join(firsts, "seed").filter("doc != first.doc or at != first.at")
-             .select("doc", F.col("first.doc").alias("other"), "at", F.col("first.at").alias("other_at")))
-    pairs = links.groupBy("doc", "other").agg(F.collect_list(F.struct("at", "other_at")).alias("m")).filter(F.size("m") > 1)
-    chains = pairs.select("doc", "other", "m.at", "m.other_at").toDF("doc", "other", "x", "y").mapInPandas(
+    common = seeds.join(firsts, "seed").select(
+        "doc", F.struct("at", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at"), "window", "until").alias("m"))
+    lists = common.groupBy("doc").agg(F.collect_list("m").alias("m")).filter(F.size("m") > 1)
+    chains = lists.select("doc", "m.at", "m.other", "m.other_at", "m.window", "m.until").mapInPandas(
         _chains, "doc long, other long, at array<int>, other_at array<int>")
     chains = materialize(docs.sparkSession, chains, "chains")
 
     begin = F.greatest(F.col("other_at")[0] - MARGIN, F.lit(0))
-    sources, _ = split_by_ids(texts, chains.select(F.col("other").alias("doc_id")))
-    quoted = chains.join(sources.withColumnRenamed("doc_id", "other"), "other").select(
+    linked = chains.filter("other is not null")
+    sources, _ = split_by_ids(texts, linked.select(F.col("other").alias("doc_id")))
+    quoted = linked.join(sources.withColumnRenamed("doc_id", "other"), "other").select(
         "doc", "other", "at", "other_at", begin.alias("begin"),
         F.substring(F.col("text").cast("binary"), begin + 1, F.element_at("other_at", -1) + MARGIN - begin).alias("quote"))
+    stretches = chains.filter("other is null").select(
+        "doc", "other", "at", "other_at", F.lit(None).cast("int").alias("begin"), F.lit(None).cast("binary").alias("quote"))
     name, key = free_name(docs, "quotes"), free_name(docs, "quoting_doc")
-    lists = quoted.groupBy(F.col("doc").alias(key)).agg(
+    lists = quoted.union(stretches).groupBy(F.col("doc").alias(key)).agg(
         F.collect_list(F.struct("at", "other", "other_at", "begin", "quote")).alias(name))
-    within, beyond = split_by_ids(docs, chains.select(F.col("doc").alias("doc_id")))
-    return within.join(lists, F.col("doc_id").cast("long") == F.col(key), "left").drop(key), name, beyond
+    within, _ = split_by_ids(docs, chains.select(F.col("doc").alias("doc_id")))
+    return within.join(lists, F.col("doc_id").cast("long") == F.col(key)).drop(key), name
+
+
+_PASSAGE = ("start: long, end: long, words: long, source_doc_id: long, source_start: long, source_end: long, "
+            "similarity: double")
+
+
+def _passages(docs: DataFrame) -> DataFrame:
+    """The repeated passages of `docs`, with a hash of the text as `version`, since rows may share an id."""
+    quoting, name = _with_quotes(docs.select("doc_id", "text"))
+    kind = (f"struct<passages: array<struct<{_PASSAGE}>>, "
+            "runs: array<struct<run: long, word: int, start: long, end: long, free: boolean>>>")
+
+    def run(texts: pd.Series, quotes: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([passages_of(*row) for row in zip(texts, quotes)], columns=["passages", "runs"])
+
+    found = materialize(docs.sparkSession, quoting.select(
+        "doc_id", F.xxhash64("text").alias("version"), F.pandas_udf(run, kind)("text", name).alias("found")).select(
+        "doc_id", "version", "found.*").filter("size(passages) + size(runs) > 0"), "passages")
+    aligned = found.select("doc_id", "version", F.explode("passages").alias("p")).select("doc_id", "version", "p.*")
+    return aligned.union(_equal_passages(found.select("doc_id", "version", F.inline("runs")))).distinct()
+
+
+def _equal_passages(runs: DataFrame) -> DataFrame:
+    """Passages made of the free `runs` that an earlier place has word for word; neighbours join."""
+    firsts = runs.groupBy("run").agg(
+        F.min(F.struct("doc_id", "start", "end", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    links = runs.filter("free").join(firsts, "run").filter("doc_id != first.doc_id or start != first.start").withColumn(
+        "shift", F.col("word") - F.col("first.word"))
+    whole = ["doc_id", "version", "first.doc_id", "shift"]
+    order = F.row_number().over(Window.partitionBy(*whole).orderBy("word"))
+    return links.select("*", (F.col("word") - order).alias("part")).groupBy(
+        "doc_id", "version", F.col("first.doc_id").alias("source_doc_id"), "shift", "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + WORDS - 1).alias("words"),
+        F.min("first.start").alias("source_start"), F.max("first.end").alias("source_end")).select(
+        "doc_id", "version", "start", "end", "words", "source_doc_id", "source_start", "source_end",
+        F.lit(1.0).alias("similarity"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -234,6 +337,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     may differ in a few words, as long as four fifths of all five-word runs
     are common. Letters A-Z match in either case.
 
+    The first places of a passage's seeds may be spread over documents that
+    hold only parts of it. So where all seeds of 50 words are found elsewhere
+    but no link led to the same words, every run of 50 words is looked up as a
+    whole: what an earlier place has word for word is always found.
+
     Returns one row per passage: `doc_id`, `start` and `end` in bytes of the
     UTF-8 text, its `words`, the earlier place as `source_doc_id`,
     `source_start` and `source_end`, and the `similarity`. Texts that are NULL
@@ -241,15 +349,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     one id count as one document. A word that is merely said over and over is
     one seed, so such stretches are no passages.
     """
-    quoting, name, _ = _with_quotes(docs.select("doc_id", "text"))
-    kind = ("array<struct<start: long, end: long, words: long, source_doc_id: long, source_start: long, "
-            "source_end: long, similarity: double>>")
-
-    def run(texts: pd.Series, quotes: pd.Series) -> pd.Series:
-        return pd.Series([passages_of(*row) for row in zip(texts, quotes)], dtype=object)
-
-    return quoting.select("doc_id", F.explode(F.pandas_udf(run, kind)("text", name)).alias("p")).select(
-        "doc_id", "p.*").distinct()
+    return _passages(docs).drop("version").distinct()
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -258,23 +358,27 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     Documents without a repeated passage are returned as they are, and those
     that have no words left are dropped.
     """
-    quoting, name, others = _with_quotes(docs)
-
-    def run(texts: pd.Series, quotes: pd.Series) -> pd.Series:
+    found = materialize(docs.sparkSession, _passages(docs).select("doc_id", "version", "start", "end"), "cuts")
+    name, key, version = (free_name(docs, n) for n in ("cuts", "cut_doc", "cut_version"))
+    lists = found.groupBy(F.col("doc_id").alias(key), F.col("version").alias(version)).agg(
+        F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
+    within, others = split_by_ids(docs, found.select("doc_id"))
+    cutting = within.join(lists, (F.col("doc_id") == F.col(key)) & (F.xxhash64("text") == F.col(version)), "left")
+
+    def run(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         out = []
-        for text, quoted in zip(texts, quotes):
-            cuts = passages_of(text, quoted)
-            if cuts:
+        for text, places in zip(texts, cuts):
+            if places is not None:
                 raw, kept, at = text.encode("utf-8", "replace"), [], 0
-                for start, end, *_ in cuts:
-                    kept.append(raw[at:max(at, start)])
-                    at = max(at, end)
+                for place in places:
+                    kept.append(raw[at:max(at, place["start"])])
+                    at = max(at, place["end"])
                 text = b"".join([*kept, raw[at:]]).decode("utf-8")
                 text = text if text.strip() else None
             out.append(text)
         return pd.Series(out, dtype=object)
 
-    new = free_name(quoting, "new_text")
-    cut = quoting.withColumn(new, F.pandas_udf(run, "string").asNondeterministic()("text", name))
+    new = free_name(cutting, "new_text")
+    cut = cutting.withColumn(new, F.pandas_udf(run, "string").asNondeterministic()("text", name))
     return cut.filter(F.col(new).isNotNull() | F.col("text").isNull()).withColumn(
         "text", F.col(new)).select(*docs.columns).union(others)

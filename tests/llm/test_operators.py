@@ -226,6 +226,23 @@ def test_passages_with_other_words_between_them_are_all_found(spark):
         1: rows[0][1].split(), 2: prose(403, 100).split(), 3: rows[2][1].split()}
 
 
+def test_passages_held_in_parts_by_earlier_documents_are_found(spark):
+    rows = []
+    for n in range(0, 40, 4):
+        words = prose(500 + n, 60).split()
+        rows += [(n, f"{prose(600 + n, 30)} {' '.join(words[:40])}"), (n + 1, f"{' '.join(words[20:])} {prose(601 + n, 30)}"),
+                 (n + 2, f"{prose(602 + n, 30)} {' '.join(words)}"), (n + 3, f"{' '.join(words)} {prose(603 + n, 30)}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r["doc_id"]: r for r in substring.repeated_passages(docs).collect()}
+    assert {i: r["source_doc_id"] for i, r in found.items()} == {n + 3: n + 2 for n in range(0, 40, 4)}
+    for i, r in found.items():
+        passage = rows[i][1].encode()[r["start"]:r["end"]]
+        assert r["words"] == len(passage.split()) == 60
+        assert passage == rows[i - 1][1].encode()[r["source_start"]:r["source_end"]]
+    texts = {r["doc_id"]: r["text"].split() for r in substring.remove_repeated_passages(docs).collect()}
+    assert texts == {i: prose(600 + i, 30).split() if i % 4 == 3 else text.split() for i, text in rows}
+
+
 def test_katz_matches_a_plain_model_and_sums_to_one(spark, docs, texts, none):
     made = [(i, prose(i % 7, 40 + i) if i % 9 else None) for i in range(60)]
     frame = spark.createDataFrame(made, "doc_id long, text string").repartition(4)
