@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skysift.llm import byte_bpe, decision_list, katz, language, packing, quality_model, sharding, simhash, substring, winnowing
+from skysift.llm import (byte_bpe, decision_list, jaccard, katz, language, packing, phrases, quality_model, sharding, simhash,
+                         substring, winnowing)
 from skysift.llm.text import documents, fold, quality_labels, stored_statistics
 
 
@@ -85,3 +86,13 @@ def scored_documents(spark: SparkSession, folder: str) -> DataFrame:
     scored = katz.score_documents(documents(spark, folder), fold(5) != 1)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose sets of three-word shingles overlap by nine tenths or more."""
+    return jaccard.similar_sets(documents(spark, folder), shingle=3, percent=90)
+
+
+def language_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose words attract each other most, of those that occur 100 times or more."""
+    return phrases.collocations(documents(spark, folder), least=100, top=2000, share=100)
