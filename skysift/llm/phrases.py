@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -11,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skysift.llm.text import hash_words, mix, shingle_hashes
+from skysift.llm.text import mix, shingle_hashes
 from skysift.plans.common import materialize
 
 #: Words of a phrase at most.
@@ -65,25 +66,26 @@ def _parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["lang", "chunk", "own"])
 
 
-def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes], np.ndarray, np.ndarray]]:
-    """The dictionary in blocks of one language: words, and for each word its chunk's frequency and the words left.
+def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """The dictionary in blocks of one language: distinct words and, place by place, a word's number, its weight and reach.
 
-    Words left are those of the chunk from this one on; 0 where a word
-    belongs to the overlap and starts no phrase.
+    The weight is the frequency of the chunk, and the reach the number of
+    words from this one to the chunk's end; 0 in the overlap, where no phrase
+    starts.
     """
     def block(rows: list[pd.DataFrame]):
         for lang, part in pd.concat(rows).groupby("lang"):
-            words = [chunk.split() for chunk in part["chunk"]]
-            sizes = np.fromiter(map(len, words), np.int64, len(words))
-            ends = np.repeat(np.cumsum(sizes), sizes)
-            left = ends - np.arange(len(ends))
-            left[np.repeat(sizes - part["own"].to_numpy(), sizes) >= left] = 0
-            yield lang, [word for chunk in words for word in chunk], np.repeat(part["n"].to_numpy(), sizes), left
+            chunks = [chunk.split() for chunk in part["chunk"]]
+            sizes = np.fromiter(map(len, chunks), np.int64, len(chunks))
+            numbers, words = pd.factorize(np.array(list(itertools.chain.from_iterable(chunks)), dtype=object))
+            reach = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(numbers))
+            reach[np.repeat(sizes - part["own"].to_numpy(), sizes) >= reach] = 0
+            yield lang, words, numbers, np.repeat(part["n"].to_numpy(), sizes), reach
 
     rows, held = [], 0
     for frame in frames:
         rows.append(frame)
-        held += int(frame["chunk"].map(len).sum()) // 4
+        held += int(frame["own"].sum())
         if held > BLOCK:
             yield from block(rows)
             rows, held = [], 0
@@ -91,35 +93,37 @@ def _blocks(frames: Iterator[pd.DataFrame]) -> Iterator[tuple[str, list[bytes],
         yield from block(rows)
 
 
-def _pair_hashes(lang: str, words: list[bytes]) -> np.ndarray:
+def _pair_hashes(lang: str, words: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """A hash of every two neighbouring words in a language."""
-    return mix(shingle_hashes(hash_words(words), 2) + hash_words([lang.encode("utf-8", "replace")]))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))[numbers]
+    return mix(shingle_hashes(hashes, 2) + np.uint64(xxhash.xxh64_intdigest(lang)))
 
 
 def _count_pairs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for lang, words, weights, left in _blocks(frames):
-        inside = left[:-1] > 1
-        pairs, at = np.unique(_pair_hashes(lang, words)[inside], return_inverse=True)
-        yield pd.DataFrame({"pair": pairs.view(np.int64), "n": np.bincount(at, weights[:-1][inside], len(pairs)).astype(np.int64)})
+    for lang, words, numbers, weights, reach in _blocks(frames):
+        inside = reach[:-1] > 1
+        at, pairs = pd.factorize(_pair_hashes(lang, words, numbers)[inside].view(np.int64))
+        yield pd.DataFrame({"pair": pairs, "n": np.bincount(at, weights[:-1][inside], len(pairs)).astype(np.int64)})
 
 
 def _count_phrases(frames: Iterator[pd.DataFrame], bitmap: np.ndarray) -> Iterator[pd.DataFrame]:
     """Counts of all words, and of the phrases in which every pair of neighbours may be frequent."""
-    for lang, words, weights, left in _blocks(frames):
-        places = _pair_hashes(lang, words) % np.uint64(PLACES)
+    for lang, words, numbers, weights, reach in _blocks(frames):
+        own = np.where(reach > 0, weights, 0)
+        words = np.array([word.decode("utf-8") for word in words], dtype=object)
+        counts = np.bincount(numbers, own, len(words)).astype(np.int64)
+        yield pd.DataFrame({"lang": lang, "phrase": np.append(words, ""), "n": np.append(counts, own.sum())})
+        places = _pair_hashes(lang, words, numbers) % np.uint64(PLACES)
         common = (bitmap[places // np.uint64(64)] >> places % np.uint64(64) & np.uint64(1)).astype(bool)
-        starts = left > 0
-        yield pd.DataFrame({"lang": lang, "phrase": [""], "n": [int(weights[starts].sum())]})
-        holds = starts
-        for size in range(1, LONGEST + 1):
-            if size > 1:
-                holds = holds[:len(words) - size + 1] & (left[:len(words) - size + 1] >= size) & common[size - 2:]
+        holds = reach > 0
+        for size in range(2, LONGEST + 1):
+            ends = len(numbers) - size + 1
+            if ends < 1:
+                break
+            holds = holds[:ends] & (reach[:ends] >= size) & common[size - 2:]
             at = np.flatnonzero(holds)
-            found = [words[i] for i in at] if size == 1 else [b" ".join(words[i:i + size]) for i in at.tolist()]
-            codes, phrases = pd.factorize(np.array(found, dtype=object))
-            if len(phrases):
-                yield pd.DataFrame({"lang": lang, "phrase": [p.decode("utf-8") for p in phrases],
-                                    "n": np.bincount(codes, weights[at]).astype(np.int64)})
+            found, phrases = pd.factorize(np.array([" ".join(words[numbers[i:i + size]]) for i in at.tolist()], dtype=object))
+            yield pd.DataFrame({"lang": lang, "phrase": phrases, "n": np.bincount(found, weights[at], len(phrases)).astype(np.int64)})
 
 
 def _bitmap(pairs: DataFrame) -> np.ndarray:
@@ -197,5 +201,5 @@ def collocations(docs: DataFrame, least: int = 100, top: int = 2000, share: int
     weakest = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "k", "a", "l", "r", "n")).alias("cut")).select(
         "lang", "phrase", "cut.*")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
-    return weakest.withColumn("rank", rank.cast("long")).filter(F.col("rank") <= top).select(
-        "lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return weakest.withColumn("rank", rank).filter(F.col("rank") <= top).select(
+        "lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
