@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -39,42 +40,53 @@ def size_bands(percent: int) -> np.ndarray:
     return np.array(edges)
 
 
+@lru_cache(maxsize=4096)
+def parts_of_band(band: int, percent: int) -> tuple[int, int]:
+    """The parts that sets are split into for links whose smaller set lies in a band, and how many of them may be empty.
+
+    The smaller of two linked sets has at most d shingles more or less than
+    the other. Of d + 1 + e parts, e + 1 are equal in both.
+    """
+    least, most = size_bands(percent)[band:band + 2].tolist()
+    apart = (most - 1) * (100 - percent) // percent
+    empty = 0
+    for _ in range(30):
+        empty = round(2 * (apart + 1 + empty) * math.exp(-least / (apart + 1 + empty)))
+    return (apart + 1 + empty, empty) if apart else (0, 0)
+
+
 def part_keys(hashes: np.ndarray, percent: int) -> np.ndarray:
     """Keys of which any two different sets that link have at least one in common.
 
-    The smaller of two linked sets, in band b, has at most d shingles more or
-    less than the other, where d follows from the band. So of d + 1 parts into
-    which hash ranges split both sets, one is equal in both. A key names the
-    band, the part and what it holds. Each set has keys for its own band and
-    for the one below, where a smaller partner may lie. A part without
-    shingles says nothing and gets no key; a set with such a part is split
-    anew by other hashes, until no part is empty. Whichever of two linked sets
-    gets there first shares a part with the other that is not empty.
+    Hash ranges split a set into parts. There are more parts than linked sets
+    can have different ones (see `parts_of_band`), and a key names the band,
+    the part and what it holds. Each set has keys for its own band and for the
+    one below, where a smaller partner may lie. A part without shingles says
+    nothing and gets no key; a set with too many such parts is split anew by
+    other hashes. Whichever of two linked sets needs fewer splits shares a
+    part that is not empty with the other.
     """
-    edges = size_bands(percent)
-    own = int(np.searchsorted(edges, len(hashes), "right")) - 1
+    own = int(np.searchsorted(size_bands(percent), len(hashes), "right")) - 1
     keys = []
     for band in range(max(0, own - 1), own + 1):
-        parts = (int(edges[band + 1]) - 1) * (100 - percent) // percent + 1
-        if parts == 1:
-            continue
+        parts, empty = parts_of_band(band, percent)
+        ranked, turn = hashes, np.uint64(0)
         bounds = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
-        ranked, turn = hashes, 0
-        while True:
+        while parts:
             starts = np.searchsorted(ranked, bounds)
             full = np.flatnonzero(np.diff(np.append(starts, len(ranked))))
             sums = np.add.reduceat(mix(ranked), starts[full])
-            keys.append(mix(sums + mix(full.astype(np.uint64) + np.uint64((turn << 48) + (band << 32) + 1))))
-            if len(full) == parts:
+            keys.append(mix(sums + mix(full.astype(np.uint64) + mix(np.array([turn * np.uint64(1 << 32) + np.uint64(band)])))))
+            if parts - len(full) <= empty:
                 break
-            turn += 1
-            ranked = np.sort(mix(hashes + np.uint64(turn * 0x9E3779B97F4A7C15 % (1 << 64))))
+            turn += np.uint64(1)
+            ranked = np.sort(mix(hashes + mix(np.array([turn]))))
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """A bitmap with at least four places per shingle, each telling whether an odd number of shingles falls there."""
-    places = 1 << max(6, (4 * len(hashes) - 1).bit_length())
+    """A bitmap with at least eight places per shingle, each telling whether an odd number of shingles falls there."""
+    places = 1 << max(6, (8 * len(hashes) - 1).bit_length())
     odd = np.bincount((hashes & np.uint64(places - 1)).astype(np.int64), minlength=places) & 1
     return np.packbits(odd.astype(bool)).view(np.uint64)
 
@@ -134,12 +146,13 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.filter(F.pandas_udf(run, "boolean")("shingles", "b_shingles", "bits", "b_bits")).select("a", "b")
 
 
-def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent: int, nearest: bool) -> DataFrame:
     """Pairs of sets with a common key that may link, but that the `groups` found so far keep apart.
 
     Of keys with the same members one is looked at. Its members in the group
     of the smallest are known to be connected, so only the others are compared
-    with all, in tiles of at most TILE by TILE members.
+    with all, in tiles of about TILE by TILE members. With `nearest`, each of
+    them is paired with the most similar one only.
     """
     named = members.join(groups, F.col("content") == F.col("node"), "left").select(
         "key", "content", F.coalesce("component", "content").alias("group"))
@@ -147,9 +160,10 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
         F.min("group").alias("main"), F.max("group").alias("last"), F.count("*").alias("size"),
         F.bit_xor(F.xxhash64("content")).alias("x"), F.bit_xor(F.xxhash64("content", F.lit(1))).alias("y"))
     keys = keys.filter("main != last").groupBy("size", "x", "y").agg(F.min(F.struct("key", "main")).alias("k")).select("k.*", "size")
-    rows = materialize(members.sparkSession, named.join(keys, "key").join(sets.select("content", "size", "bits").withColumnRenamed(
-        "size", "n"), "content"), "tiles")
+    rows = named.join(keys, "key").join(sets.select("content", F.col("size").alias("n"), "bits"), "content")
+    rows = materialize(members.sparkSession, rows, "tiles")
     others = rows.filter("group != main").groupBy("key").agg(F.count("*").alias("others"))
+    rows = rows.join(others, "key")
 
     def block(count: str):
         return F.pmod(F.xxhash64("content"), F.expr(f"{count} div {TILE} + 1"))
@@ -157,25 +171,26 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     def every(count: str):
         return F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"{count} div {TILE}")))
 
-    rows = rows.join(others, "key")
-    ones = rows.filter("group != main").select("key", block("others").alias("i"), every("size").alias("j"),
-                                               "content", "group", "n", "bits", F.lit(True).alias("one"))
-    alls = rows.select("key", every("others").alias("i"), block("size").alias("j"), "content", "group", "n", "bits",
-                       F.lit(False).alias("one"))
+    columns = ["content", "group", "n", "bits"]
+    ones = rows.filter("group != main").select("key", block("others").alias("i"), every("size").alias("j"), *columns, F.lit(True).alias("one"))
+    alls = rows.select("key", every("others").alias("i"), block("size").alias("j"), *columns, F.lit(False).alias("one"))
 
     def run(tile: pd.DataFrame) -> pd.DataFrame:
         words = tile["bits"].map(len).min() // 8
         bits = np.stack([_folded(np.frombuffer(raw, np.uint64), words) for raw in tile["bits"]])
         sizes, group, one = tile["n"].to_numpy(), pd.factorize(tile["group"])[0], tile["one"].to_numpy()
-        found = []
+        content, found = tile["content"].tolist(), []
         for i in np.flatnonzero(one):
-            near = ~one & (group != group[i])
-            near[near] = may_link(sizes[i], bits[i], sizes[near], bits[near], percent)
-            found += [(tile["content"].iat[i], tile["content"].iat[j]) for j in np.flatnonzero(near)]
+            near = np.flatnonzero(~one & (group != group[i]))
+            near = near[may_link(sizes[i], bits[i], sizes[near], bits[near], percent)]
+            if nearest and len(near) > 1:
+                near = near[[np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64).argmin()]]
+            found += [(content[i], content[j]) for j in near]
         return pd.DataFrame(found, columns=["a", "b"])
 
     pairs = ones.union(alls).groupBy("key", "i", "j").applyInPandas(run, "a binary, b binary")
-    return pairs.select(F.least("a", "b").alias("b"), F.greatest("a", "b").alias("a")).distinct()
+    return materialize(members.sparkSession, pairs.select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
 
 
 def similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
@@ -186,16 +201,20 @@ def similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFr
     `part_keys`); each is first compared with the smallest set that it shares
     a key with, which gathers even very many near copies in one step. Keys
     whose sets are still apart are gone through in tiles of sets of similar
-    size: signatures rule out most pairs, and the shingles decide the rest. No
-    link between different groups is missed, and no pairs within a group are
-    listed.
+    size: signatures rule out most pairs, and the shingles decide the rest.
+    Sets join their most similar ones as long as that connects groups, then
+    all pairs between groups are tried. So no link between groups is missed,
+    and no pairs within a group are listed.
 
     Returns `doc_id`, `n_shingles` (size of the set) and `component_id`, the
     smallest id that links lead to. A NULL, empty or blank text has no set and
     is linked with nothing. Repeated rows each keep a row; rows without an id
     take part but never name a group. An empty table gives no rows, and other
-    columns are left out.
+    columns are left out. `percent` is at least 80, or parts of sets would be
+    too small to tell them apart.
     """
+    if not 80 <= percent <= 100:
+        raise ValueError(f"percent must lie between 80 and 100, not {percent}")
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     rows = materialize(spark, texts.mapInPandas(
@@ -203,9 +222,10 @@ def similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFr
         "doc_id long, n_shingles long, content binary, keys array<long>"), "shingle-sets")
 
     keyed = rows.filter("size(keys) > 0").groupBy("content").agg(F.first("keys").alias("keys"), F.min("doc_id").alias("doc_id"))
-    keyed = keyed.select("content", "doc_id", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("content").alias("first"), F.max("content").alias("last")).filter("first != last")
-    members = materialize(spark, keyed.join(shared.select("key", "first"), "key"), "shared-keys")
+    keyed = keyed.select("content", "doc_id", F.explode("keys").alias("key")).repartition("key")
+    number = F.xxhash64("content")
+    shared = keyed.groupBy("key").agg(F.min(number).alias("least"), F.max(number).alias("most")).filter("least != most")
+    members = materialize(spark, keyed.join(shared.select("key"), "key"), "shared-keys")
 
     within, _ = split_by_ids(texts, members.select("doc_id"))
     sets = within.union(texts.filter("doc_id is null")).mapInPandas(
@@ -213,10 +233,20 @@ def similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFr
     sets = materialize(spark, sets.join(members.select("content").distinct(), "content", "left_semi").dropDuplicates(["content"]),
                        "shingle-sets")
 
-    nearest = members.groupBy(F.col("content").alias("a")).agg(F.min("first").alias("b")).filter("a != b")
-    links = materialize(spark, _linked(nearest, sets, percent), "links")
-    more = _linked(_open_pairs(members, components(links), sets, percent), sets, percent)
-    groups = components(links.union(more))
+    firsts = members.groupBy("key").agg(F.min("content").alias("first"))
+    pairs = members.join(firsts, "key").groupBy(F.col("content").alias("a")).agg(F.min("first").alias("b")).filter("a != b")
+    links = materialize(spark, _linked(materialize(spark, pairs, "pairs"), sets, percent), "links")
+    groups, nearest = components(links), True
+    while True:
+        found = materialize(spark, _linked(_open_pairs(members, groups, sets, percent, nearest), sets, percent), "links")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
+        elif nearest:
+            nearest = False
+            continue
+        if not nearest:
+            break
 
     named = rows.filter("content is not null").groupBy("content").agg(F.min("doc_id").alias("first")).join(
         groups, F.col("content") == F.col("node"), "left").select("content", "first", F.coalesce("component", "content").alias("group"))

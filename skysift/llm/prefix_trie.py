@@ -49,7 +49,7 @@ def _padded(lists: pd.Series, places: pd.Series, kind: type) -> np.ndarray:
     return out
 
 
-def _name_prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _name_prefixes(frames: Iterator[pd.DataFrame], segment: int) -> Iterator[pd.DataFrame]:
     """One row per segment: two names for the beginning that ends with each turn, and for the one before it."""
     for frame in frames:
         columns = {"conv_id": frame["conv_id"], "segment": frame["segment"], "last": frame["last"], "sizes": frame["sizes"]}
@@ -61,7 +61,7 @@ def _name_prefixes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             before = above(turns, root, _name)
             names = _name(before, turns)
             before[:, 1:] = names[:, :-1]
-            if names.shape[1] == SEGMENT:
+            if names.shape[1] == segment:
                 names[:, -1] = end
             columns[name] = [row[:n].view(np.int64) for row, n in zip(names, counts)]
             columns[f"parent_{name}"] = [row[:n].view(np.int64) for row, n in zip(before, counts)]
@@ -106,14 +106,14 @@ def _digest(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([(*node, digest.hexdigest())], columns=["a", "b", "ends_sha256"])
 
 
-def _prefixes(turns: DataFrame) -> DataFrame:
+def _prefixes(turns: DataFrame, segment: int) -> DataFrame:
     """The names of all beginnings of every conversation, one row per segment."""
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     places = numbered(turns.filter("conv_id is not null").select("conv_id", "turn", role.alias("role"), text.alias("text")),
                       "conv_id", [F.col("turn"), F.col("role"), F.col("text")],
                       [F.xxhash64("role", "text").alias("a"), F.xxhash64("text", F.lit(1), "role").alias("b"),
                        F.octet_length("text").cast("long").alias("size")])
-    segments = places.groupBy("conv_id", F.expr(f"at div {SEGMENT}").alias("segment")).agg(
+    segments = places.groupBy("conv_id", F.expr(f"at div {segment}").alias("segment")).agg(
         F.sort_array(F.collect_list(F.struct("at", "a", "b", "size"))).alias("turns"),
         F.bit_xor(F.xxhash64("at", "a", "b")).alias("x_a"), F.bit_xor(F.xxhash64("b", "a", "at")).alias("x_b"))
     order = Window.partitionBy("conv_id").orderBy("segment")
@@ -123,11 +123,11 @@ def _prefixes(turns: DataFrame) -> DataFrame:
     rooted = ends.select("conv_id", "segment", "last", "turns.a", "turns.b", F.col("turns.size").alias("sizes"), "end_a", "end_b",
                          *[F.col(f"end_{name}").bitwiseXOR(F.col(f"x_{name}")).alias(f"root_{name}") for name in "ab"])
     return materialize(turns.sparkSession, rooted.mapInPandas(
-        _name_prefixes, "conv_id long, segment long, last boolean, sizes array<long>, a array<long>, b array<long>, "
+        lambda frames: _name_prefixes(frames, segment), "conv_id long, segment long, last boolean, sizes array<long>, a array<long>, b array<long>, "
                         "parent_a array<long>, parent_b array<long>"), "prefixes")
 
 
-def _totals(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
+def _totals(prefixes: DataFrame, nodes: DataFrame, segment: int) -> DataFrame:
     """Per node, the tokens saved and the leaves in its whole subtree.
 
     A node's own figures belong to its smallest member, so each is counted
@@ -136,8 +136,8 @@ def _totals(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
     """
     own = nodes.filter("depth > 0 and (saved > 0 or leaves > 0)").select(
         "conv_id", (F.col("depth") - 1).alias("at"), "saved", "leaves").groupBy(
-        "conv_id", F.expr(f"at div {SEGMENT}").alias("segment")).agg(
-        F.collect_list(F.struct((F.col("at") % SEGMENT).alias("at"), "saved", "leaves")).alias("own"),
+        "conv_id", F.expr(f"at div {segment}").alias("segment")).agg(
+        F.collect_list(F.struct((F.col("at") % segment).alias("at"), "saved", "leaves")).alias("own"),
         F.sum("saved").alias("sum_saved"), F.sum("leaves").alias("sum_leaves"))
     later = Window.partitionBy("conv_id").orderBy(F.desc("segment")).rowsBetween(Window.unboundedPreceding, -1)
     empty = F.array().cast("array<long>")
@@ -151,14 +151,15 @@ def _totals(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
         F.sum("saved").alias("saved_tokens"), F.sum("leaves").alias("n_leaves"))
 
 
-def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, segment: int = SEGMENT) -> DataFrame:
     """One row for every distinct beginning of a conversation: the nodes of a trie whose root is the empty beginning.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. Conversations are ordered
     by turn, NULL first; equal turns by role, then text. NULL roles and texts
     are empty. `conversations` may name further `conv_id`s that have no turn.
     Turns without a `conv_id` are left out; turns that repeat each count;
-    without any conversation there are no rows.
+    without any conversation there are no rows. Long conversations are handled
+    in pieces of `segment` turns, a power of two.
 
     Every beginning gets a name of 128 bits. Sequences are cut at half their
     depth, the cut beginnings are named, and the parts above and below the cuts
@@ -173,11 +174,11 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
     digest of the ids, in order, of the conversations that end there.
     """
     spark = turns.sparkSession
-    prefixes = _prefixes(turns)
+    prefixes = _prefixes(turns, segment)
     ids = turns.select("conv_id")
     ids = (ids.union(conversations.select("conv_id")) if conversations else ids).filter("conv_id is not null").distinct()
 
-    steps = prefixes.select("conv_id", F.col("segment") * SEGMENT + 1, F.arrays_zip("a", "b", "parent_a", "parent_b", "sizes")).toDF(
+    steps = prefixes.select("conv_id", F.col("segment") * segment + 1, F.arrays_zip("a", "b", "parent_a", "parent_b", "sizes")).toDF(
         "conv_id", "from", "steps").select("conv_id", "from", F.posexplode("steps").alias("i", "s")).select(
         "conv_id", (F.col("from") + F.col("i")).alias("depth"), "s.*")
     zero = F.lit(0).cast("long")
@@ -195,7 +196,7 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> Dat
         ((F.col("n_convs") - 1) * F.col("sizes")).alias("saved"), F.col("n_children").isNull().cast("long").alias("leaves")), "trie-nodes")
 
     root = nodes.groupBy().agg(F.sum("saved").alias("saved_tokens"), F.sum("leaves").alias("n_leaves")).filter("n_leaves > 0")
-    totals = _totals(prefixes, nodes).union(root.select(zero, zero, "saved_tokens", "n_leaves"))
+    totals = _totals(prefixes, nodes, segment).union(root.select(zero, zero, "saved_tokens", "n_leaves"))
 
     last = prefixes.filter("last").select("conv_id", F.element_at("a", -1).alias("a"), F.element_at("b", -1).alias("b"))
     ends = last.union(ids.join(last, "conv_id", "left_anti").select("conv_id", zero, zero))
