@@ -67,16 +67,20 @@ def pairs_within(lcells: DataFrame, rcells: DataFrame, left_keys: list[str], rad
 
 def nearest_within(left: DataFrame, right: DataFrame, left_keys: list[str], right_key: str,
                    radius_arcsec: float = 1.0, left_pos: tuple[str, str] = ("ra", "dec"),
-                   right_pos: tuple[str, str] = ("ra", "dec")) -> DataFrame:
+                   right_pos: tuple[str, str] = ("ra", "dec"), carry: list[str] = ()) -> DataFrame:
     """For each left row, its nearest right row within `radius_arcsec`.
 
-    Returns `left_keys`, `right_key` and `sep_arcsec`; left rows with no
+    Returns `left_keys`, `right_key`, `sep_arcsec` and the columns of the
+    right row that `carry` names; left rows with no
     right row in range (or a NULL position) are absent. An exact tie in
     separation goes to the smaller right key. Several left rows may share
     a right row. Left keys should identify a position: rows repeating a
     key are matched once.
     """
+    carried = [F.struct(*carry).alias("_carried")] if carry else []
     near = pairs_within(left_cells(left, left_keys, left_pos, radius_arcsec),
-                        right_cells(right, right_key, right_pos, radius_arcsec), left_keys, radius_arcsec)
-    best = near.groupBy(*left_keys).agg(F.min(F.struct("sep_arcsec", "_rkey")).alias("_m"))
-    return best.select(*left_keys, F.col("_m._rkey").alias(right_key), F.col("_m.sep_arcsec").alias("sep_arcsec"))
+                        right_cells(right, right_key, right_pos, radius_arcsec, carried), left_keys, radius_arcsec,
+                        ["_carried"] if carry else [])
+    best = near.groupBy(*left_keys).agg(F.min(F.struct("sep_arcsec", "_rkey", *(["_carried"] if carry else []))).alias("_m"))
+    return best.select(*left_keys, F.col("_m._rkey").alias(right_key), F.col("_m.sep_arcsec").alias("sep_arcsec"),
+                       *[F.col(f"_m._carried.{name}").alias(name) for name in carry])

@@ -67,16 +67,20 @@ def gradcam(image: np.ndarray, tab: np.ndarray | None, bank: FilterBank, net: Ne
 
 
 def gradcam_frame(rows: DataFrame, bank: FilterBank, net: Network, classes: list[str], size: int = 64) -> DataFrame:
-    """Heatmaps (layer size and upsampled to the image size) for rows with image and optional tab."""
-    has_tab = "tab" in rows.columns
+    """Heatmaps (layer size and upsampled to the image size) for rows with image and optional tab.
+
+    They explain the class in the column `explain`, or the predicted one where there is no such column.
+    """
+    has_tab, chosen = "tab" in rows.columns, "explain" in rows.columns
 
     def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             imgs = image_arrays(b.column("image"))
             tabs = b.column("tab").to_pylist() if has_tab else [None] * b.num_rows
+            wanted = [classes.index(c) for c in b.column("explain").to_pylist()] if chosen else [None] * b.num_rows
             maps, ups, cls_names, probs = [], [], [], []
-            for img, tab in zip(imgs, tabs):
-                hm, cls, p = gradcam(img, None if tab is None else np.asarray(tab), bank, net)
+            for img, tab, explained in zip(imgs, tabs, wanted):
+                hm, cls, p = gradcam(img, None if tab is None else np.asarray(tab), bank, net, explained)
                 maps.append(hm[:, :, None].astype(np.float32))
                 wy, wx = bilinear_weights(hm.shape[0], size), bilinear_weights(hm.shape[1], size)
                 ups.append((wy @ hm @ wx.T)[:, :, None].astype(np.float32))
@@ -87,17 +91,21 @@ def gradcam_frame(rows: DataFrame, bank: FilterBank, net: Network, classes: list
 
     ddl = (f"objid bigint, target_class string, probability double, heatmap {IMAGE_TYPE.simpleString()}, "
            f"heatmap_upsampled {IMAGE_TYPE.simpleString()}")
-    cols = ["objid", "image"] + (["tab"] if has_tab else [])
+    cols = ["objid", "image"] + (["tab"] if has_tab else []) + (["explain"] if chosen else [])
     return rows.select(*cols).mapInArrow(part, ddl)
 
 
 def top_deviations(df: DataFrame, names: list[str], means: list[float], scales: list[float], n: int = 8
                    ) -> DataFrame:
-    """Per row, the `n` features with the largest |z| (z against the fitted means and scales); NULL ones are passed over."""
-    cells = F.array(*[F.struct(F.lit(name).alias("feature"), F.col("features")[k].cast("double").alias("value"),
-                               ((F.col("features")[k].cast("double") - m) / s).alias("z"))
+    """Per row, the `n` features furthest from the fitted means, in units of the scales.
+
+    NULL ones are passed over; ties go by the order of `names`.
+    """
+    cells = F.array(*[F.struct(F.lit(k).alias("place"), F.lit(name).alias("feature"), F.col("features")[k].cast("double").alias("value"),
+                               F.lit(m).alias("train_mean"), F.lit(s).alias("train_std"))
                       for k, (name, m, s) in enumerate(zip(names, means, scales))])
-    long = df.select("objid", F.explode(cells).alias("_c")).select("objid", "_c.feature", "_c.value", "_c.z").where("value is not null")
-    w = Window.partitionBy("objid").orderBy(F.desc(F.abs("z")), "feature")
+    long = df.select("objid", F.explode(cells).alias("_c")).select("objid", "_c.*").where("value is not null")
+    long = long.withColumn("z_score", (F.col("value") - F.col("train_mean")) / F.col("train_std"))
+    w = Window.partitionBy("objid").orderBy(F.desc(F.abs("z_score")), "place")
     return long.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n).select(
-        "objid", "rank", "feature", "z", F.signum("z").cast("int").alias("sign"), "value")
+        "objid", "rank", "feature", "z_score", "value", "train_mean", "train_std")

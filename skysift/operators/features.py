@@ -40,6 +40,11 @@ def feature_vector(df: DataFrame, features: list[str] = FEATURES) -> DataFrame:
                          complete.alias("complete"))
 
 
+def feature_array(kind: str = "float", features: list[str] = FEATURES) -> Column:
+    """The ordered features of a row that `with_colours` has completed; missing ones are NULL."""
+    return F.array(*[nan_to_null(F.col(f)).cast(kind) for f in features])
+
+
 def fit_scaler(df: DataFrame, vector_col: str = "features", size: int = len(FEATURES)) -> DataFrame:
     """Per-position mean and population deviation (0 replaced by 1) of an array column.
 

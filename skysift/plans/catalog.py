@@ -11,6 +11,7 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skysift.functions.sky import ARCSEC_PER_DEG, separation_deg
 from skysift.operators.crossmatch import nearest_within
 from skysift.operators.features import concentration, with_colours
 from skysift.operators.labels import label_votes as label_vote_rows
@@ -20,7 +21,9 @@ from skysift.operators.selection import BRIGHT, FAINT, cone_search as cone_rows,
 from skysift.plans.common import materialize, missing_metrics, write_csv_observed
 from skysift.schema import (CATALOG_COLUMNS, CLASSES, DISK, LABELLED_COLUMNS, SMOOTH, SPIRAL, UNCERTAIN,
                             catalog_schema, labelled_schema)
+from skysift.sources.catalog import parse_catalog_tokens, read_by_header
 from skysift.sources.tables import read_table, require_rows
+from skysift.sources.votes import VOTE_COLUMNS
 from skysift.sources.votes import read_votes as read_vote_columns
 
 log = logging.getLogger("skysift")
@@ -112,9 +115,8 @@ def match_and_label(catalog: DataFrame, votes: DataFrame, left_keys: list[str],
     """
     v = read_vote_columns(votes).dropDuplicates(["gz2_objid"])
     match = nearest_within(catalog, v, left_keys, "gz2_objid", radius_arcsec,
-                           ("ra", "dec"), ("gz2_ra", "gz2_dec"))
-    joined = catalog.join(match.drop("sep_arcsec"), left_keys, "inner").join(v, "gz2_objid", "inner")
-    return with_morph_class(joined)
+                           ("ra", "dec"), ("gz2_ra", "gz2_dec"), [c for c in v.columns if c != "gz2_objid"])
+    return with_morph_class(catalog.join(match.drop("sep_arcsec"), left_keys, "inner"))
 
 
 def stored_targets(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,14 +146,18 @@ def build_labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
     require_rows(_photo(spark, folder), "photo_obj")
     require_rows(_spec(spark, folder), "spec_obj")
     require_rows(read_table(spark, folder, "zoo_votes"), "zoo_votes")
-    rows = labelled_rows(spark, folder)
+    return _write_labelled(spark, labelled_rows(spark, folder), "labelled_catalog")
+
+
+def _write_labelled(spark: SparkSession, rows: DataFrame, job: str) -> DataFrame:
+    """Matched rows without the Uncertain ones, written as CSV, with the counts reported."""
     metrics = [F.count(F.lit(1)).alias("matched"),
                F.count_if(F.col("morph_class") != UNCERTAIN).alias("labelled")]
     metrics += [F.count_if(F.col("morph_class") == c).alias(f"class_{c}") for c in CLASSES + ["Lenticular"]]
     # Observe before the Uncertain rows are dropped, so one pass reports both.
     obs = Observation("labelling")
     kept = rows.observe(obs, *metrics).where(F.col("morph_class") != UNCERTAIN)
-    out, _, _ = write_csv_observed(spark, kept, "labelled_catalog", labelled_schema(), [])
+    out, _, _ = write_csv_observed(spark, kept, job, labelled_schema(), [])
     counts = obs.get
     log.info("labelled catalog: matched %s, labelled %s, dropped as Uncertain %s, classes %s",
              counts.get("matched"), counts.get("labelled"),
@@ -160,6 +166,51 @@ def build_labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def label_catalog_files(spark: SparkSession, catalog_path: str, votes_path: str) -> DataFrame:
+    """A catalog of one's own labelled by a vote catalog, both given as CSV files with a header row.
+
+    Each path names a file, a folder of files or a pattern. Columns are found
+    by the names in each file's own header, so their order may differ from
+    file to file and further columns do no harm; a needed one that is missing
+    is an error, as is a path without files. Every catalog row is matched to
+    its nearest vote row within one arcsecond and labelled; those without a
+    match or a confident label are dropped. The labelled catalog is written as
+    CSV, and what was matched, labelled and dropped is reported.
+    """
+    catalog = parse_catalog_tokens(read_by_header(spark, catalog_path, CATALOG_COLUMNS)).select(*CATALOG_COLUMNS)
+    # Stored once: matching reads positions, the output every column.
+    catalog = materialize(spark, catalog, "user_catalog")
+    votes = read_by_header(spark, votes_path, VOTE_COLUMNS)
+    votes = votes.select(*[F.col(c).try_cast("bigint" if c in ("dr7objid", "total_votes") else "double").alias(c)
+                           for c in VOTE_COLUMNS])
+    rows = match_and_label(catalog, votes, ["objid", "ra", "dec"]).select(*LABELLED_COLUMNS)
+    return _write_labelled(spark, rows, "labelled_user_catalog")
+
+
+def reconcile_vote_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Each object's vote row by position beside the one by object id, and whether they agree.
+
+    By position it is the nearest within one arcsecond. By id it is the
+    nearest of all vote rows that name the object, however far away: a stale
+    id shows as a large `id_sep_arcsec`, as a conflict or as a match that
+    only one of the two ways finds. Objects that neither finds have no row.
+    """
+    photo = _photo(spark, folder).select("objid", "ra", "dec")
+    votes = read_table(spark, folder, "zoo_votes").dropDuplicates(["dr7objid"]).select(
+        "dr7objid", "objid", "ra", "dec", morph_class(F.col(SMOOTH), F.col(DISK), F.col(SPIRAL), F.col("total_votes")).alias("label"))
+    position = nearest_within(photo, votes, ["objid"], "dr7objid", MATCH_RADIUS_ARCSEC, carry=["label"]).select(
+        "objid", F.col("dr7objid").alias("position_dr7objid"), F.col("label").alias("position_class"))
+    named = votes.select("objid", "dr7objid", "label", F.col("ra").alias("vote_ra"), F.col("dec").alias("vote_dec"))
+    separation = separation_deg("ra", "dec", "vote_ra", "vote_dec") * ARCSEC_PER_DEG
+    by_id = photo.join(named, "objid").groupBy("objid").agg(
+        F.min(F.struct(separation.alias("sep"), "dr7objid", "label")).alias("m")).select(
+        "objid", F.col("m.dr7objid").alias("id_dr7objid"), F.col("m.sep").alias("id_sep_arcsec"), F.col("m.label").alias("id_class"))
+    status = (F.when(F.col("id_dr7objid").isNull(), "position_only").when(F.col("position_dr7objid").isNull(), "id_only")
+              .when(F.col("position_dr7objid") == F.col("id_dr7objid"), "agree").otherwise("conflict"))
+    return position.join(by_id, "objid", "full").select(
+        "objid", status.alias("status"), "position_dr7objid", "id_dr7objid", "id_sep_arcsec", "position_class", "id_class")
+
+
 def labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled catalog stored as Parquet for repeated analysis passes."""
     rows = labelled_rows(spark, folder).where(F.col("morph_class") != UNCERTAIN)

@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import itertools
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.operators import evaluation as ev
 from skysift.operators import training_log as tl
+from skysift.session import new_output_path
+from skysift.sources.catalog import write_csv
 from skysift.sources.tables import read_table
 
+log = logging.getLogger("skysift")
+
 # Listing order of the models; others follow by name.
 MODEL_ORDER = ["MLP", "CNN", "Hybrid"]
 
@@ -77,6 +84,55 @@ def model_comparison_wide(spark: SparkSession, folder: str) -> DataFrame:
     return ev.summary(long).join(wide, "model")
 
 
+def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The model comparison as a finished table: one row per model, every metric as text with three decimals.
+
+    The table is also written as one CSV file with a header row, models in
+    their listing order.
+    """
+    wide = model_comparison_wide(spark, folder).withColumnsRenamed({"macro_f1": "f1_macro", "weighted_f1": "f1_weighted"})
+    wide = wide.withColumnsRenamed({f"{c}_{long}": f"{short}_{c.lower()}" for c in ev.CLASSES
+                                    for long, short in (("completeness", "compl"), ("reliability", "reliab"))})
+    metrics = ["accuracy", "f1_macro", "f1_weighted", *[f"{kind}_{c.lower()}" for c in ev.CLASSES for kind in ("compl", "reliab")]]
+    # One row for each model.
+    table = ev.formatted(wide, metrics).repartition(1).sortWithinPartitions(_model_rank(), "model").select("model", *metrics)
+    path = new_output_path(spark, "metrics_report")
+    write_csv(table, path)
+    log.info("model comparison written to %s", path)
+    return spark.read.option("header", True).schema(table.schema).csv(path)
+
+
+def shared_test_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Models compared two by two on the objects that both scored.
+
+    Held-out sets differ, so a model's plain accuracy also reflects which
+    objects it happened to get. Per pair: how many objects both scored, how
+    many of them both, one or neither got right, and both accuracies there.
+    Pairs without a shared object have zeros and NULL accuracies.
+    """
+    rows = argmax_labels(spark, folder).select("model", "objid", (F.col("y_pred") == F.col("y_true")).alias("right"))
+    # One row for each model.
+    models = [r["model"] for r in rows.select("model").distinct().orderBy(_model_rank(), "model").collect()]
+    verdicts = rows.groupBy("objid").agg(*[F.max(F.when(F.col("model") == m, F.col("right"))).alias(f"m{i}")
+                                           for i, m in enumerate(models)] or [F.lit(None)])
+    pairs = list(itertools.combinations(range(len(models)), 2))
+    names = ["both_right", "only_a_right", "only_b_right", "both_wrong"]
+
+    def count(a: int, b: int, kind: int) -> F.Column:
+        first, second = (F.col(f"m{i}") if wanted else ~F.col(f"m{i}") for i, wanted in ((a, kind in (0, 1)), (b, kind in (0, 2))))
+        return F.count_if(first & second).alias(names[kind])
+
+    cells = [F.struct(F.lit(models[a]).alias("model_a"), F.lit(models[b]).alias("model_b"), *[count(a, b, k) for k in range(4)])
+             for a, b in pairs]
+    if not cells:
+        cells = [F.struct(*[F.lit(None).cast("string").alias(m) for m in ("model_a", "model_b")], *[F.count("objid").alias(n) for n in names])]
+    counted = verdicts.agg(F.array(*cells).alias("cells")).select(F.inline("cells")).where("model_a is not null")
+    counted = counted.withColumn("n", sum((F.col(name) for name in names[1:]), F.col(names[0])))
+    return counted.select("model_a", "model_b", "n", *names,
+                          F.try_divide(F.col("both_right") + F.col("only_a_right"), F.col("n")).alias("accuracy_a"),
+                          F.try_divide(F.col("both_right") + F.col("only_b_right"), F.col("n")).alias("accuracy_b"))
+
+
 def _model_rank() -> F.Column:
     order = F.array(*[F.lit(m) for m in MODEL_ORDER])
     pos = F.array_position(order, F.col("model"))

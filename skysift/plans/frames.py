@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from skysift.operators import frames as fr
 from skysift.plans.catalog import labelled_catalog
 from skysift.plans.common import materialize
+from skysift.plans.images import pending_images
 from skysift.session import shared_dir
 from skysift.sources.fits import decode_frames as decode_files
 from skysift.sources.fits import read_headers
@@ -22,6 +23,8 @@ log = logging.getLogger("skysift")
 
 CUTOUT_BANDS = ["g", "r", "i"]
 CUTOUT_SIZE = 64
+#: Targets of one frame that are cut together, about.
+TARGETS = 2000
 
 
 def decode_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +47,12 @@ def cutouts_for(spark: SparkSession, folder: str, objects: DataFrame, bands: lis
                 size: int = CUTOUT_SIZE) -> DataFrame:
     """Stacked cutouts of `objects` (objid, ra, dec); only frames that hold some of them are decoded."""
     matches = fr.match_frames(objects, frame_headers(spark, folder).where(F.col("band").isin(bands)))
-    targets = matches.groupBy("path").agg(F.collect_list(F.struct("objid", "x", "y")).alias("targets"))
+    # A crowded frame is cut by several tasks, each of which reads it for some of its targets.
+    matches = materialize(spark, matches, "frame_targets")
+    parts = matches.groupBy("path").agg(F.expr(f"count(*) div {TARGETS} + 1").alias("parts"))
+    part = F.pmod(F.xxhash64("objid"), F.col("parts"))
+    targets = matches.join(parts, "path").groupBy("path", part.alias("part")).agg(
+        F.collect_list(F.struct("objid", "x", "y")).alias("targets")).drop("part")
     files = read_table(spark, folder, "frame_files").select("path", "content").join(targets, "path")
     return fr.stack_bands(fr.cut_from_files(files, size), bands, size)
 
@@ -54,6 +62,22 @@ def extract_cutouts(spark: SparkSession, folder: str) -> DataFrame:
     return cutouts_for(spark, folder, read_table(spark, folder, "photo_obj").select("objid", "ra", "dec"))
 
 
+def frames_to_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Every frame that labelled objects without an image still need, once, with the number of objects waiting.
+
+    An object needs the g, r and i frames of the field that it was imaged in.
+    Frames count as present if a file decodes, whatever its path; broken files
+    and further copies change nothing. So an image job that fetches this list
+    downloads nothing twice, and finds it empty afterwards.
+    """
+    photo = read_table(spark, folder, "photo_obj").select("objid", "run", "camcol", "field")
+    fields = pending_images(spark, folder).join(photo, "objid").groupBy("run", "camcol", "field").agg(
+        F.count_distinct("objid").alias("n_objects"))
+    needed = fields.select("run", "camcol", "field", F.explode(F.array(*map(F.lit, CUTOUT_BANDS))).alias("band"), "n_objects")
+    present = read_headers(read_table(spark, folder, "frame_files")).select("run", "camcol", "field", "band")
+    return needed.join(present, ["run", "camcol", "field", "band"], "left_anti")
+
+
 def fetch_cutouts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Resumable image job: cut images for labelled objects with no stored image yet.
 

@@ -11,23 +11,29 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skysift.operators import evaluation as ev
 from skysift.operators import sampling as sm
 from skysift.operators.augment import augment
 from skysift.operators.convnet import feature_frame, learn_bank
-from skysift.operators.features import apply_scaler, fit_scaler, scaler_values
+from skysift.operators.explain import gradcam_frame, top_deviations
+from skysift.operators.features import apply_scaler, feature_array, fit_scaler, scaler_values, with_colours
+from skysift.operators.images import preprocess_images
 from skysift.operators.mlp import fit, predict_frame
 from skysift.operators.smote import smote
-from skysift.plans.common import materialize
+from skysift.plans.catalog import match_and_label, stored_targets
 from skysift.plans.cleaning import build_feature_table
+from skysift.plans.common import materialize
+from skysift.plans.evaluation import error_examples, misclassified_rows
 from skysift.plans.images import align, object_labels, preprocess_image_set
 from skysift.plans.training_sets import feature_units
-from skysift.schema import CLASSES, FEATURES
+from skysift.schema import CLASSES, FEATURES, UNCERTAIN
 from skysift.session import new_output_path, shared_dir
 from skysift.sources.model_store import latest_model, load_model, save_model, save_rows
+from skysift.sources.npy import named_files, read_image_files
+from skysift.sources.tables import read_table
 
 log = logging.getLogger("skysift")
 
@@ -108,8 +114,8 @@ def fit_with_validation(spark: SparkSession, folder: str) -> DataFrame:
     return train_tabular(spark, folder)["history"]
 
 
-def score_with_model(spark: SparkSession, path: str, rows: DataFrame) -> DataFrame:
-    """Scores rows with a stored model: class probabilities and the predicted class.
+def score_with_model(spark: SparkSession, path: str, rows: DataFrame, keep: tuple[str, ...] = ("objid",)) -> DataFrame:
+    """Scores rows with a stored model: the columns in `keep`, class probabilities and the predicted class.
 
     A tabular model reads `features`; an image model reads `image`; a
     fusion model reads both. Features are scaled with the stored scaler
@@ -123,11 +129,15 @@ def score_with_model(spark: SparkSession, path: str, rows: DataFrame) -> DataFra
         means, scales = model["scaler"]
         x = apply_scaler(x, means, scales, out_col="tab")
     if bank is None:
-        return predict_frame(x, net, "tab", ["objid"], classes)
-    keep = ["objid", "tab"] if model["kind"] == "Hybrid" else ["objid"]
-    f = feature_frame(x, bank, keep, pooled=True)
+        return predict_frame(x, net, "tab", list(keep), classes)
+    f = feature_frame(x, bank, [*keep, "tab"] if model["kind"] == "Hybrid" else list(keep), pooled=True)
     f = f.withColumn("x", F.concat("tab", "conv") if model["kind"] == "Hybrid" else F.col("conv"))
-    return predict_frame(f, net, "x", ["objid"], classes)
+    return predict_frame(f, net, "x", list(keep), classes)
+
+
+def _tabular_model(spark: SparkSession, folder: str) -> str:
+    """The newest stored tabular model that learned from `folder`; only where there is none, one is trained."""
+    return latest_model(spark, f"{shared_dir(spark)}/skysift/tabular_model", folder) or train_tabular(spark, folder)["path"]
 
 
 def score_catalog(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
@@ -136,11 +146,32 @@ def score_catalog(spark: SparkSession, folder: str, model: str | None = None) ->
     `model` is the path of the model; by default it is the newest one that
     learned from `folder`. Only where none is stored yet is one trained.
     """
-    path = (model or latest_model(spark, f"{shared_dir(spark)}/skysift/tabular_model", folder)
-            or train_tabular(spark, folder)["path"])
+    path = model or _tabular_model(spark, folder)
     return score_with_model(spark, path, build_feature_table(spark, folder)).select("objid", "probability", "y_pred")
 
 
+def classify_unlabelled_targets(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """A predicted class for every survey target that the votes leave without a confident label.
+
+    Each target's features come from its own row and are scored by a stored
+    tabular model (see `score_catalog`). A row that lacks a feature stays,
+    without a prediction. The result is written to storage.
+    """
+    path = model or _tabular_model(spark, folder)
+    targets = stored_targets(spark, folder)
+    labelled = match_and_label(targets, read_table(spark, folder, "zoo_votes"), ["objid"]).where(
+        F.col("morph_class") != UNCERTAIN).select("objid").distinct()
+    rows = with_colours(targets.join(labelled, "objid", "left_anti")).select("objid", "redshift", feature_array().alias("features"))
+    lacking = F.exists("features", F.isnull)
+    obs = Observation("unlabelled")
+    rows = materialize(spark, rows.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(lacking).alias("lacking")), "unlabelled_rows")
+    scored = score_with_model(spark, path, rows.where(~lacking), ("objid", "redshift"))
+    unscored = rows.where(lacking).select("objid", "redshift", F.lit(None).cast("array<double>").alias("probability"),
+                                          F.lit(None).cast("string").alias("y_pred"))
+    log.info("targets without a confident label: %s, of which %s lack a feature", obs.get["rows"], obs.get["lacking"])
+    return materialize(spark, scored.union(unscored), "classified_targets")
+
+
 # ---------------------------------------------------------------- images
 
 def labelled_image_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,7 +213,7 @@ def _vec_image(df: DataFrame, h: int = 64, w: int = 64, c: int = 3, offset: int
 
 
 def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val: DataFrame, test: DataFrame,
-                   tab_dims: int, patience: int = 15, plateau: int = 7,
+                   tab_dims: int, folder: str, patience: int = 15, plateau: int = 7,
                    scaler: tuple[list[float], list[float]] | None = None) -> dict:
     """Learn filters on training images, turn all images into features and fit the head.
 
@@ -208,7 +239,7 @@ def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val:
     result = fit(data, [dims, 128, 64, len(CLASSES)], patience=patience, plateau_patience=plateau)
     data.unpersist()
     path = new_output_path(spark, f"{model.lower()}_model")
-    save_model(spark, path, model, result.network, CLASSES, scaler, bank)
+    save_model(spark, path, model, result.network, CLASSES, scaler, bank, folder)
     test_f = feats(test)
     preds = predict_frame(test_f, result.network, "x", ["objid", "morph_class"], CLASSES).select(
         F.lit(model).alias("model"), "objid", F.col("morph_class").alias("y_true"), "probability", "y_pred")
@@ -231,7 +262,7 @@ def train_image(spark: SparkSession, folder: str) -> dict:
     train_imgs = _with_augmented(balanced, ("morph_class",))
     val = rows.where(F.col("split") == "val").select("objid", "morph_class", "image")
     test = rows.where(F.col("split") == "test").select("objid", "morph_class", "image")
-    return _train_on_conv(spark, "CNN", train_imgs, val, test, 0)
+    return _train_on_conv(spark, "CNN", train_imgs, val, test, 0, folder)
 
 
 def train_image_classifier(spark: SparkSession, folder: str) -> DataFrame:
@@ -254,7 +285,7 @@ def train_fusion(spark: SparkSession, folder: str) -> dict:
     train_imgs = _with_augmented(balanced, ("morph_class", "tab"))
     val = scaled.where(F.col("split") == "val").select("objid", "morph_class", "tab", "image")
     test = scaled.where(F.col("split") == "test").select("objid", "morph_class", "features", "tab", "image")
-    out = _train_on_conv(spark, "Hybrid", train_imgs, val, test, len(FEATURES), scaler=(means, scales))
+    out = _train_on_conv(spark, "Hybrid", train_imgs, val, test, len(FEATURES), folder, scaler=(means, scales))
     out["test_rows"] = test
     return out
 
@@ -311,29 +342,45 @@ def augment_images(spark: SparkSession, folder: str) -> DataFrame:
 
 def gradcam_maps(spark: SparkSession, folder: str, per_class: int = 3) -> DataFrame:
     """Class-activation heatmaps of the fusion model for the first test rows of each class."""
-    from skysift.operators.evaluation import ranked_first
-    from skysift.operators.explain import gradcam_frame
     trained = train_fusion(spark, folder)
-    chosen = ranked_first(trained["predictions"], ["y_true"], [F.col("objid")], per_class).select("objid")
+    chosen = ev.ranked_first(trained["predictions"], ["y_true"], [F.col("objid")], per_class).select("objid")
     rows = trained["test_rows"].join(chosen, "objid")
     return gradcam_frame(rows, trained["bank"], trained["network"], CLASSES)
 
 
+def gradcam_image_maps(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """Which image regions misled the image classifier: a heatmap for each galaxy that it got wrong.
+
+    Every misclassified object with a readable three-channel image in either
+    image store has a row. The map explains the class that was predicted
+    wrongly. `model` is the path of an image model; by default it is the
+    newest that learned from `folder`, and only where none is stored is one
+    trained. So the same maps come out again.
+    """
+    path = (model or latest_model(spark, f"{shared_dir(spark)}/skysift/cnn_model", folder) or train_image(spark, folder)["path"])
+    stored = load_model(spark, path)
+    wrong = misclassified_rows(spark, folder).where(F.col("model") == "CNN").select("objid", "y_true", F.col("y_pred").alias("explain"))
+    files = [named_files(read_table(spark, folder, name), "content") for name in ("image_files", "cutout_archive")]
+    wanted = files[0].union(files[1]).join(wrong.select("objid").distinct(), "objid", "left_semi").select("path", "content")
+    images = read_image_files(wanted).where("status = 'ok' and image.channels = 3")
+    first = images.groupBy("objid").agg(F.min_by(F.struct("path", "status", "image"), "path").alias("i")).select("objid", "i.*")
+    rows = materialize(spark, preprocess_images(first).select("objid", "image").join(wrong, "objid"), "misleading_images")
+    maps = gradcam_frame(rows, stored["bank"], stored["network"], stored["classes"])
+    return maps.join(wrong, "objid").select("objid", "y_true", F.col("explain").alias("explained_class"), F.col("heatmap.data").alias("map"),
+                                            F.col("heatmap_upsampled.data").alias("heatmap"))
+
+
 def survey_feature_rows(spark: SparkSession, folder: str, objids: DataFrame) -> DataFrame:
     """The 15 features of chosen survey objects from their photometry and first spectrum.
 
-    A feature that was not measured, or needs a spectrum that the object lacks, is NULL.
+    A missing value, or one from a spectrum that the object lacks, is NULL;
+    values that stand for missing ones, such as -9999, are kept.
     """
-    from skysift.functions.values import nan_to_null
-    from skysift.operators.features import with_colours
-    from skysift.sources.tables import read_table
     photo = read_table(spark, folder, "photo_obj").join(objids.select("objid").distinct(), "objid")
-    photo = photo.withColumns({band: F.when(F.col(band) != -9999, F.col(band)) for band in ("u", "g", "r", "i", "z")})
-    spec = read_table(spark, folder, "spec_obj")
-    first = spec.groupBy("bestobjid").agg(F.min_by(F.struct(
+    first = read_table(spark, folder, "spec_obj").groupBy("bestobjid").agg(F.min_by(F.struct(
         F.col("z").alias("redshift"), "velDisp"), "specobjid").alias("_s"))
     rows = photo.join(first, photo["objid"] == first["bestobjid"], "left").select("*", "_s.redshift", "_s.velDisp")
-    return with_colours(rows).select("objid", F.array(*[nan_to_null(f).cast("float") for f in FEATURES]).alias("features"))
+    return with_colours(rows).select("objid", feature_array("double").alias("features"))
 
 
 def top_deviating_features(spark: SparkSession, folder: str, n: int = 8) -> DataFrame:
@@ -342,15 +389,12 @@ def top_deviating_features(spark: SparkSession, folder: str, n: int = 8) -> Data
     Chosen objects are the representative fusion-model errors. Their 15
     features come from the survey tables (the scored objects are survey
     objects); deviations are z-scores against the scaler fitted on the
-    training split of the feature table, with sign and unscaled value.
+    training split of the feature table, with sign, unscaled value and the
+    mean and deviation that it is measured by.
     """
-    from skysift.operators.explain import top_deviations
-    from skysift.plans.evaluation import error_examples
     ft = build_feature_table(spark, folder)
     split = sm.stratified_split(feature_units(ft))
     train = ft.join(split.where(F.col("split") == "train").select("objid"), "objid")
     means, scales = scaler_values(fit_scaler(train))
-    chosen = error_examples(spark, folder).select("objid", "y_true", "y_pred")
-    rows = survey_feature_rows(spark, folder, chosen)
-    return top_deviations(rows, FEATURES, means, scales, n).join(chosen, "objid").select(
-        "objid", "y_true", "y_pred", "rank", "feature", "z", "sign", "value")
+    rows = survey_feature_rows(spark, folder, error_examples(spark, folder))
+    return top_deviations(rows, FEATURES, means, scales, n)

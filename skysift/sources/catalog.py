@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skysift.functions.values import token_to_double, token_to_long
-from skysift.schema import CATALOG_COLUMNS, catalog_schema
+from skysift.schema import CATALOG_COLUMNS
 
 
 def parse_catalog_tokens(text: DataFrame) -> DataFrame:
@@ -51,6 +54,30 @@ def read_csv(spark: SparkSession, path: str, schema, check_header: bool = True)
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a 21-column catalog CSV into typed columns."""
-    return read_csv(spark, path, catalog_schema())
+def read_by_header(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """The named columns, as text, of CSV files that may each have their columns in another order.
+
+    `path` names a file, a folder or a pattern. Spark reads all files of one
+    call in the order of a single header, so files are read together with
+    those of the same header. Fails when there is no file, or when one lacks
+    a column, naming it.
+    """
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+    first = lines.where("block = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    files: dict[str, list[str]] = {}
+    for row in first.collect():  # one short row for each file
+        files.setdefault(row["header"].removeprefix("\ufeff"), []).append(row["file"])
+    if not files:
+        raise ValueError(f"{path} holds no file with a header row")
+    out = None
+    for header, paths in sorted(files.items()):
+        names = next(csv.reader([header]))
+        missing = [c for c in columns if c not in names]
+        if missing:
+            raise ValueError(f"{paths[0]} lacks columns {missing}")
+        text = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(len(names))])
+        rows = spark.read.option("header", True).option("enforceSchema", True).option("escape", '"').schema(text).csv(
+            [unquote(p) for p in paths]).select(*[F.col(f"c{names.index(c)}").alias(c) for c in columns])
+        out = rows if out is None else out.union(rows)
+    return out

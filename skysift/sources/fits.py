@@ -95,11 +95,11 @@ def decode_frame(content: bytes | None, pixels: bool = True) -> dict | None:
 
 
 WCS_ARROW = pa.struct([(k.lower(), pa.float64()) for k in WCS_KEYS])
-HEADER_DDL = f"path string, band string, width int, height int, wcs {WCS_TYPE.simpleString()}"
+HEADER_DDL = f"path string, band string, run int, camcol int, field int, width int, height int, wcs {WCS_TYPE.simpleString()}"
 
 
 def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = {"band": pa.string(), "width": pa.int32(), "height": pa.int32(), "wcs": WCS_ARROW}
+    types = {"band": pa.string(), "run": pa.int32(), "camcol": pa.int32(), "field": pa.int32(), "width": pa.int32(), "height": pa.int32(), "wcs": WCS_ARROW}
     for batch in batches:
         rows = [(p, h) for p, c in zip(batch.column("path").to_pylist(), batch.column("content"))
                 if (h := decode_frame(c.as_py(), pixels=False))]
@@ -109,7 +109,7 @@ def _header_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def read_headers(files: DataFrame) -> DataFrame:
-    """Band, size and sky position of every usable frame file, without decoding its pixels."""
+    """Band, field, size and sky position of every usable frame file, without decoding its pixels."""
     return files.select("path", "content").mapInArrow(_header_batches, HEADER_DDL)
 
 
