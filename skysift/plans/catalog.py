@@ -353,6 +353,21 @@ SELECT objid, dr7objid, sep_arcsec FROM pairs WHERE sep_arcsec <= 1.0
 QUALIFY row_number() OVER (PARTITION BY objid ORDER BY sep_arcsec, dr7objid) = 1
 """
 
+RECONCILE_VOTE_MATCHES_SQL = """
+WITH near AS (""" + SKY_CROSSMATCH_SQL + """),
+labels AS (""" + LABEL_VOTES_SQL + """),
+named AS (
+  SELECT p.objid, v.dr7objid, """ + HAVERSINE_DEG.format(d1="p.dec", d2="v.dec", r1="p.ra", r2="v.ra") + """ * 3600 AS sep
+  FROM photo_obj p JOIN (SELECT DISTINCT dr7objid, objid, ra, dec FROM zoo_votes) v ON v.objid = p.objid
+  QUALIFY row_number() OVER (PARTITION BY p.objid ORDER BY sep, v.dr7objid) = 1)
+SELECT objid, CASE WHEN i.dr7objid IS NULL THEN 'position_only' WHEN n.dr7objid IS NULL THEN 'id_only'
+                   WHEN n.dr7objid = i.dr7objid THEN 'agree' ELSE 'conflict' END AS status,
+       n.dr7objid AS position_dr7objid, i.dr7objid AS id_dr7objid, i.sep AS id_sep_arcsec,
+       a.morph_class AS position_class, b.morph_class AS id_class
+FROM near n FULL JOIN named i USING (objid)
+LEFT JOIN labels a ON a.dr7objid = n.dr7objid LEFT JOIN labels b ON b.dr7objid = i.dr7objid
+"""
+
 LABELLED_ROWS_CTE = """
 targets AS (""" + SURVEY_TARGETS_SQL + """),
 v AS (SELECT DISTINCT * FROM zoo_votes),

@@ -240,6 +240,18 @@ f AS (
 
 ARGMAX_LABELS_SQL = "WITH " + SCORED_CTE + "SELECT model, objid, y_true, y_pred FROM scored"
 
+SHARED_TEST_COMPARISON_SQL = "WITH " + SCORED_CTE + """,
+verdicts AS (SELECT model, objid, y_pred = y_true AS hit,
+                    coalesce(list_position(['MLP', 'CNN', 'Hybrid'], model), 4) AS place FROM scored),
+models AS (SELECT DISTINCT model, place FROM verdicts),
+shared AS (SELECT a.model AS ma, b.model AS mb, a.hit AS ha, b.hit AS hb FROM verdicts a JOIN verdicts b USING (objid))
+SELECT a.model AS model_a, b.model AS model_b, count(ha) AS n, count(*) FILTER (WHERE ha AND hb) AS both_right,
+       count(*) FILTER (WHERE ha AND NOT hb) AS only_a_right, count(*) FILTER (WHERE hb AND NOT ha) AS only_b_right,
+       count(*) FILTER (WHERE NOT ha AND NOT hb) AS both_wrong,
+       avg(ha::INT) AS accuracy_a, avg(hb::INT) AS accuracy_b
+FROM models a JOIN models b ON (a.place, a.model) < (b.place, b.model)
+LEFT JOIN shared ON ma = a.model AND mb = b.model GROUP BY ALL"""
+
 CONFUSION_MATRIX_SQL = "WITH " + SCORED_CTE + "SELECT model, y_true, y_pred, n FROM cm"
 
 COMPLETENESS_RELIABILITY_SQL = "WITH " + SCORED_CTE + """

@@ -39,6 +39,8 @@ log = logging.getLogger("skysift")
 
 HISTORY_DDL = "model string, round int, loss double, accuracy double, val_loss double, val_accuracy double"
 PRED_COLS = ["model", "objid", "y_true", "probability", "y_pred"]
+#: Filters of each convolution block of the image models; the fourth sees 8 x 8 places of a 64 x 64 image.
+CONV_CHANNELS = (16, 32, 32, 64)
 
 
 def _class_index() -> F.Column:
@@ -219,7 +221,7 @@ def _train_on_conv(spark: SparkSession, model: str, train_imgs: DataFrame, val:
 
     Each input has objid, morph_class, image and (for fusion) tab.
     """
-    bank = learn_bank(train_imgs)
+    bank = learn_bank(train_imgs, CONV_CHANNELS)
     cols = ["objid", "morph_class", "tab"] if tab_dims else ["objid", "morph_class"]
 
     def feats(df):
