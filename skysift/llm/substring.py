@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skysift.llm.spread import lookup
 from skysift.llm.text import free_name, hash_words, shingle_hashes, split_by_ids
 from skysift.plans.common import materialize
 
@@ -266,11 +267,11 @@ def _open_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, stretche
 def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str]:
     """`docs` that may repeat passages, with the parts of earlier documents that they may repeat, and that column's name."""
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), "text")
-    seeds = texts.mapInPandas(_seeds, "seed long, doc long, at int, window int, until int")
+    seeds = materialize(docs.sparkSession, texts.mapInPandas(_seeds, "seed long, doc long, at int, window int, until int"), "seeds")
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc", "at")).alias("first"), F.count("*").alias("n")).filter("n > 1")
     common = seeds.join(firsts, "seed").select(
         "doc", F.struct("at", F.col("first.doc").alias("other"), F.col("first.at").alias("other_at"), "window", "until").alias("m"))
-    lists = common.groupBy("doc").agg(F.collect_list("m").alias("m")).filter(F.size("m") > 1)
+    lists = common.groupBy("doc").agg(F.collect_set("m").alias("m")).filter(F.size("m") > 1)  # rows may repeat
     chains = lists.select("doc", "m.at", "m.other", "m.other_at", "m.window", "m.until").mapInPandas(
         _chains, "doc long, other long, at array<int>, other_at array<int>")
     chains = materialize(docs.sparkSession, chains, "chains")
@@ -307,14 +308,14 @@ def _passages(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("version"), F.pandas_udf(run, kind)("text", name).alias("found")).select(
         "doc_id", "version", "found.*").filter("size(passages) + size(runs) > 0"), "passages")
     aligned = found.select("doc_id", "version", F.explode("passages").alias("p")).select("doc_id", "version", "p.*")
-    return aligned.union(_equal_passages(found.select("doc_id", "version", F.inline("runs")))).distinct()
+    return aligned.union(_equal_passages(found.select("doc_id", "version", F.inline("runs")).distinct())).distinct()
 
 
 def _equal_passages(runs: DataFrame) -> DataFrame:
     """Passages made of the free `runs` that an earlier place has word for word; neighbours join."""
     firsts = runs.groupBy("run").agg(
         F.min(F.struct("doc_id", "start", "end", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    links = runs.filter("free").join(firsts, "run").filter("doc_id != first.doc_id or start != first.start").withColumn(
+    links = lookup(runs.filter("free"), firsts, ["run"], "doc_id").filter("doc_id != first.doc_id or start != first.start").withColumn(
         "shift", F.col("word") - F.col("first.word"))
     whole = ["doc_id", "version", "first.doc_id", "shift"]
     order = F.row_number().over(Window.partitionBy(*whole).orderBy("word"))

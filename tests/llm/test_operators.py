@@ -226,13 +226,14 @@ def test_passages_with_other_words_between_them_are_all_found(spark):
         1: rows[0][1].split(), 2: prose(403, 100).split(), 3: rows[2][1].split()}
 
 
-def test_passages_held_in_parts_by_earlier_documents_are_found(spark):
+@pytest.mark.parametrize("copies", [1, 2])
+def test_passages_held_in_parts_by_earlier_documents_are_found(spark, copies):
     rows = []
     for n in range(0, 40, 4):
         words = prose(500 + n, 60).split()
         rows += [(n, f"{prose(600 + n, 30)} {' '.join(words[:40])}"), (n + 1, f"{' '.join(words[20:])} {prose(601 + n, 30)}"),
                  (n + 2, f"{prose(602 + n, 30)} {' '.join(words)}"), (n + 3, f"{' '.join(words)} {prose(603 + n, 30)}")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    docs = spark.createDataFrame(rows * copies, "doc_id long, text string")
     found = {r["doc_id"]: r for r in substring.repeated_passages(docs).collect()}
     assert {i: r["source_doc_id"] for i, r in found.items()} == {n + 3: n + 2 for n in range(0, 40, 4)}
     for i, r in found.items():
