@@ -38,7 +38,6 @@ from skysift.sources.tables import read_table
 log = logging.getLogger("skysift")
 
 HISTORY_DDL = "model string, round int, loss double, accuracy double, val_loss double, val_accuracy double"
-PRED_COLS = ["model", "objid", "y_true", "probability", "y_pred"]
 #: Filters of each convolution block of the image models; the fourth sees 8 x 8 places of a 64 x 64 image.
 CONV_CHANNELS = (16, 32, 32, 64)
 
