@@ -175,22 +175,25 @@ def _open_pairs(members: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     ones = rows.filter("group != main").select("key", block("others").alias("i"), every("size").alias("j"), *columns, F.lit(True).alias("one"))
     alls = rows.select("key", every("others").alias("i"), block("size").alias("j"), *columns, F.lit(False).alias("one"))
 
-    def run(tile: pd.DataFrame) -> pd.DataFrame:
-        words = tile["bits"].map(len).min() // 8
-        bits = np.stack([_folded(np.frombuffer(raw, np.uint64), words) for raw in tile["bits"]])
-        sizes, group, one = tile["n"].to_numpy(), pd.factorize(tile["group"])[0], tile["one"].to_numpy()
-        content, found = tile["content"].tolist(), []
-        for i in np.flatnonzero(one):
-            near = np.flatnonzero(~one & (group != group[i]))
-            near = near[may_link(sizes[i], bits[i], sizes[near], bits[near], percent)]
-            if nearest and len(near) > 1:
-                near = near[[np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64).argmin()]]
-            found += [(content[i], content[j]) for j in near]
-        return pd.DataFrame(found, columns=["a", "b"])
-
-    pairs = ones.union(alls).groupBy("key", "i", "j").applyInPandas(run, "a binary, b binary")
-    return materialize(members.sparkSession, pairs.select(
-        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "pairs")
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = []
+            for key, content, groups, sizes, signatures, one in frame.itertuples(index=False):
+                words = min(map(len, signatures)) // 8
+                bits = np.stack([_folded(np.frombuffer(raw, np.uint64), words) for raw in signatures])
+                numbers = {group: i for i, group in enumerate(groups)}
+                group = np.array([numbers[g] for g in groups])
+                for i in np.flatnonzero(one):
+                    near = np.flatnonzero(~one & (group != group[i]))
+                    near = near[may_link(sizes[i], bits[i], sizes[near], bits[near], percent)]
+                    if nearest and len(near) > 1:
+                        near = near[[np.bitwise_count(bits[near] ^ bits[i]).sum(1, dtype=np.int64).argmin()]]
+                    found += [(key, max(content[i], content[j]), min(content[i], content[j])) for j in near]
+            yield pd.DataFrame(found, columns=["key", "a", "b"])
+
+    tiles = ones.union(alls).groupBy("key", "i", "j").agg(F.collect_list(F.struct(*columns, "one")).alias("t"))  # of bounded size
+    return materialize(members.sparkSession, tiles.select("key", *[f"t.{name}" for name in (*columns, "one")]).mapInPandas(
+        run, "key long, a binary, b binary"), "pairs")
 
 
 def similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFrame:
@@ -238,7 +241,10 @@ def similar_sets(docs: DataFrame, shingle: int = 3, percent: int = 90) -> DataFr
     links = materialize(spark, _linked(materialize(spark, pairs, "pairs"), sets, percent), "links")
     groups, nearest = components(links), True
     while True:
-        found = materialize(spark, _linked(_open_pairs(members, groups, sets, percent, nearest), sets, percent), "links")
+        pairs = _open_pairs(members, groups, sets, percent, nearest)
+        found = materialize(spark, _linked(pairs.select("a", "b").distinct(), sets, percent), "links")
+        # Groups only grow, so keys without such a pair will never have one.
+        members = members.join(pairs.select("key").distinct(), "key", "left_semi")
         if not found.isEmpty():
             links = links.union(found)
             groups = components(links)
