@@ -23,6 +23,8 @@ SIMILARITY = 0.8
 REACH = 800
 #: Bytes quoted on either side of a chain, where the passage may go on.
 MARGIN = 600
+#: Runs of WORDS words that are looked up together, at most.
+SEQUENCE = 64
 _SPACE = np.isin(np.arange(256), list(b" \t\n\r\x0b\x0c"))
 
 
@@ -308,23 +310,80 @@ def _passages(docs: DataFrame) -> DataFrame:
         "doc_id", F.xxhash64("text").alias("version"), F.pandas_udf(run, kind)("text", name).alias("found")).select(
         "doc_id", "version", "found.*").filter("size(passages) + size(runs) > 0"), "passages")
     aligned = found.select("doc_id", "version", F.explode("passages").alias("p")).select("doc_id", "version", "p.*")
-    return aligned.union(_equal_passages(found.select("doc_id", "version", F.inline("runs")).distinct())).distinct()
-
-
-def _equal_passages(runs: DataFrame) -> DataFrame:
-    """Passages made of the free `runs` that an earlier place has word for word; neighbours join."""
-    firsts = runs.groupBy("run").agg(
-        F.min(F.struct("doc_id", "start", "end", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
-    links = lookup(runs.filter("free"), firsts, ["run"], "doc_id").filter("doc_id != first.doc_id or start != first.start").withColumn(
-        "shift", F.col("word") - F.col("first.word"))
-    whole = ["doc_id", "version", "first.doc_id", "shift"]
-    order = F.row_number().over(Window.partitionBy(*whole).orderBy("word"))
-    return links.select("*", (F.col("word") - order).alias("part")).groupBy(
-        "doc_id", "version", F.col("first.doc_id").alias("source_doc_id"), "shift", "part").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), (F.count("*") + WORDS - 1).alias("words"),
-        F.min("first.start").alias("source_start"), F.max("first.end").alias("source_end")).select(
-        "doc_id", "version", "start", "end", "words", "source_doc_id", "source_start", "source_end",
-        F.lit(1.0).alias("similarity"))
+    return aligned.union(_equal_passages(found)).distinct()
+
+
+def _settle(words: np.ndarray, runs: np.ndarray, starts: np.ndarray, ends: np.ndarray, free: np.ndarray, met
+            ) -> tuple[list[tuple], list[tuple]]:
+    """Stretches of a text's free runs that the `met` sequences hold in the same order, and the free runs left over.
+
+    Each sequence comes with the place of its first run in the text. One that
+    the text itself is the first to have settles its runs without a link.
+    """
+    links, left = [], np.array(free, bool)
+    for seq in () if met is None else met:
+        theirs = seq["words"]
+        wanted = seq["word"] + theirs - theirs[0]
+        at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
+        same = left[at] & (words[at] == wanted) & (runs[at] == seq["runs"])
+        left[at[same]] = False
+        if not seq["own"]:
+            for a, b in np.flatnonzero(np.diff(np.pad(same, 1).astype(np.int8))).reshape(-1, 2).tolist():
+                links.append((seq["source"], int(wanted[a]), int(wanted[b - 1]), int(starts[at[a]]), int(ends[at[b - 1]]),
+                              int(theirs[a]), int(seq["starts"][a]), int(seq["ends"][b - 1])))
+    return links, list(zip(*(values[left].tolist() for values in (runs, words, starts, ends))))
+
+
+def _equal_passages(found: DataFrame) -> DataFrame:
+    """Passages made of the free runs that an earlier place has word for word; neighbours join.
+
+    Runs that follow each other at their first place and occur equally often
+    form a sequence. A text looks up sequences by their first run, so that a
+    common passage costs each text that holds it one row, not one for each of
+    its runs. Runs that this leaves open are looked up one by one.
+    """
+    spark = found.sparkSession
+    found = found.filter("size(runs) > 0").select("doc_id", "version", "runs").dropDuplicates(["doc_id", "version"])
+    runs = found.select("doc_id", "version", F.inline("runs"))
+    firsts = materialize(spark, runs.groupBy("run").agg(
+        F.min(F.struct("doc_id", "start", "end", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1").select(
+        "run", "n", F.col("first.doc_id").cast("long").alias("source"), F.col("first.word").alias("source_word"),
+        F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end")), "first_places")
+
+    text = Window.partitionBy("source").orderBy("source_word", "run")
+    follows = (F.col("source_word") == F.lag("source_word").over(text) + 1) & (F.col("n") == F.lag("n").over(text))
+    sequences = firsts.withColumn("new", F.when(follows, 0).otherwise(1)).withColumn("sequence", F.sum("new").over(text)).groupBy(
+        "source", "sequence", F.expr(f"source_word div {SEQUENCE}")).agg(
+        F.sort_array(F.collect_list(F.struct("source_word", "run", "source_start", "source_end"))).alias("all")).select(
+        "source", "all", F.col("all")[0]["run"].alias("run"))
+    own = (F.col("doc_id") == F.col("source")) & (F.col("start") == F.col("all")[0]["source_start"])
+    met = lookup(runs.filter("free"), sequences, ["run"], "doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct(
+        "word", own.alias("own"), "source", F.col("all.source_word").alias("words"), F.col("all.run").alias("runs"),
+        F.col("all.source_start").alias("starts"), F.col("all.source_end").alias("ends"))).alias("met"))
+
+    link = ("source: long, word: int, until: int, start: long, end: long, source_word: int, source_start: long, "
+            "source_end: long")
+
+    def run(*columns: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([_settle(*row) for row in zip(*columns)], columns=["links", "rest"])
+
+    settle = F.pandas_udf(run, f"struct<links: array<struct<{link}>>, "
+                               "rest: array<struct<run: long, word: int, start: long, end: long>>>")
+    settled = materialize(spark, found.join(met, ["doc_id", "version"], "left").select("doc_id", "version", settle(
+        "runs.word", "runs.run", "runs.start", "runs.end", "runs.free", "met").alias("s")).select("doc_id", "version", "s.*"), "equal_runs")
+    single = lookup(settled.select("doc_id", "version", F.inline("rest")), firsts, ["run"], "doc_id").filter(
+        "doc_id != source or start != source_start").withColumn("until", F.col("word"))
+    links = settled.select("doc_id", "version", F.inline("links"))
+    links = links.union(single.select(links.columns)).withColumn("shift", F.col("word") - F.col("source_word"))
+
+    whole = ["doc_id", "version", "source", "shift"]
+    order = Window.partitionBy(*whole).orderBy("word")
+    joins = F.col("word") == F.lag("until").over(order) + 1
+    return links.withColumn("new", F.when(joins, 0).otherwise(1)).withColumn("part", F.sum("new").over(order)).groupBy(*whole, "part").agg(
+        F.min("start").alias("start"), F.max("end").alias("end"), F.min("word").alias("word"), F.max("until").alias("until"),
+        F.min("source_start").alias("source_start"), F.max("source_end").alias("source_end")).select(
+        "doc_id", "version", "start", "end", (F.col("until") - F.col("word") + WORDS).cast("long").alias("words"),
+        F.col("source").alias("source_doc_id"), "source_start", "source_end", F.lit(1.0).alias("similarity"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
