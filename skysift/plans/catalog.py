@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skysift.functions.sky import ARCSEC_PER_DEG, separation_deg
-from skysift.operators.crossmatch import nearest_within
+from skysift.operators.crossmatch import left_cells, nearest_within, pairs_within, right_cells
 from skysift.operators.features import concentration, with_colours
+from skysift.operators.graph import components
 from skysift.operators.labels import label_votes as label_vote_rows
 from skysift.operators.labels import morph_class, with_morph_class
 from skysift.operators.quantiles import exact_quantiles
@@ -29,6 +30,8 @@ from skysift.sources.votes import read_votes as read_vote_columns
 log = logging.getLogger("skysift")
 
 MATCH_RADIUS_ARCSEC = 1.0
+#: Vote-fraction thresholds whose class counts are compared.
+THRESHOLDS = [0.5, 0.6, 0.7, 0.8, 0.9]
 CONE_CENTRE = (300.0, -1.0)
 
 
@@ -211,6 +214,46 @@ def reconcile_vote_matches(spark: SparkSession, folder: str) -> DataFrame:
         "objid", status.alias("status"), "position_dr7objid", "id_dr7objid", "id_sep_arcsec", "position_class", "id_class")
 
 
+def vote_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many matched galaxies each class gets as the vote-fraction threshold changes.
+
+    Every matched row is labelled once for each threshold in a single pass.
+    All thresholds and classes have a row, also without members; `pct` is NULL
+    when nothing was matched.
+    """
+    rows = labelled_rows(spark, folder)
+    labels = F.array(*[F.struct(F.lit(t).alias("threshold"), morph_class(
+        F.col(SMOOTH), F.col(DISK), F.col(SPIRAL), F.col("total_votes_gz2"), t).alias("morph_class")) for t in THRESHOLDS])
+    counts = rows.select(F.inline(labels)).groupBy("threshold", "morph_class").agg(F.count("*").alias("n"))
+    every = spark.createDataFrame([(t, c) for t in THRESHOLDS for c in sorted([*CLASSES, "Lenticular", UNCERTAIN])],
+                                  "threshold double, morph_class string")
+    matched = F.sum("n").over(Window.partitionBy("threshold"))
+    return every.join(counts, ["threshold", "morph_class"], "left").withColumn("n", F.coalesce("n", F.lit(0))).select(
+        "threshold", "morph_class", "n", F.try_divide(100.0 * F.col("n"), matched).alias("pct"))
+
+
+def repeated_detections(spark: SparkSession, folder: str, radius_arcsec: float = MATCH_RADIUS_ARCSEC) -> DataFrame:
+    """Which photometric objects are one galaxy catalogued several times: its smallest objid and number of rows.
+
+    Rows within `radius_arcsec` of each other are linked, and so is whatever a
+    chain of links connects. Rows at one position are joined first, so copies
+    of a row never make pairs. A row without a finite position is a galaxy of
+    its own.
+    """
+    photo = _photo(spark, folder).select("objid", "ra", "dec")
+    finite = (F.abs("ra") < float("inf")) & (F.abs("dec") < float("inf"))
+    places = materialize(spark, photo.where(finite).groupBy("ra", "dec").agg(
+        F.min("objid").alias("node"), F.count("*").alias("n")), "positions")
+    links = pairs_within(left_cells(places, ["node"], ("ra", "dec"), radius_arcsec),
+                         right_cells(places, "node", ("ra", "dec"), radius_arcsec), ["node"], radius_arcsec)
+    groups = components(links.select(F.col("node").alias("a"), F.col("_rkey").alias("b")))
+    galaxies = places.join(groups, "node", "left").withColumn("galaxy_id", F.coalesce("component", "node"))
+    sizes = galaxies.groupBy("galaxy_id").agg(F.sum("n").alias("n_detections"))
+    found = galaxies.select("ra", "dec", "galaxy_id").join(sizes, "galaxy_id")
+    return photo.join(found, ["ra", "dec"], "left").select(
+        "objid", F.coalesce("galaxy_id", "objid").alias("galaxy_id"), F.coalesce("n_detections", F.lit(1)).alias("n_detections"))
+
+
 def labelled_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The labelled catalog stored as Parquet for repeated analysis passes."""
     rows = labelled_rows(spark, folder).where(F.col("morph_class") != UNCERTAIN)
@@ -258,7 +301,6 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
         "morph_class").agg(F.count(F.lit(1)).alias("n"))
     # The aggregated table has one row per class, so an unpartitioned
     # window over it is small.
-    from pyspark.sql import Window
     total = F.sum("n").over(Window.partitionBy())
     return counts.select("morph_class", "n", (F.col("n") * 100.0 / total).alias("pct")).orderBy(
         F.desc("n"), "morph_class")
@@ -412,6 +454,16 @@ SELECT morph_class, count(*) AS n, 100.0 * count(*) / sum(count(*)) OVER () AS p
 FROM catalog GROUP BY morph_class ORDER BY n DESC, morph_class
 """
 
+VOTE_THRESHOLD_SWEEP_SQL = "WITH " + LABELLED_ROWS_CTE + ", sweep AS (" + " UNION ALL ".join(
+    f"SELECT {t}::DOUBLE AS threshold, {VOTE_RULE.replace('0.8', str(t)).replace('total_votes', 'total_votes_gz2')} AS morph_class FROM labelled"
+    for t in THRESHOLDS) + """)
+SELECT t.threshold, c.morph_class, count(s.threshold) AS n,
+       100.0 * count(s.threshold) / nullif((SELECT count(*) FROM labelled), 0) AS pct
+FROM (SELECT unnest([0.5, 0.6, 0.7, 0.8, 0.9])::DOUBLE AS threshold) t
+CROSS JOIN (SELECT unnest(['Elliptical', 'Irregular', 'Lenticular', 'Spiral', 'Uncertain']) AS morph_class) c
+LEFT JOIN sweep s ON s.threshold = t.threshold AND s.morph_class = c.morph_class GROUP BY ALL
+"""
+
 COLOUR_CONCENTRATION_SQL = """
 SELECT objid, u - g AS u_g, g - r AS g_r, r - i AS r_i, i - z AS i_z, u - r AS u_r,
        CASE WHEN petroR50_r = 0 THEN NULL ELSE petroR90_r / petroR50_r END AS concentration

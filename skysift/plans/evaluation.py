@@ -31,6 +31,10 @@ ERROR_PRIORITY = [
 ]
 
 
+#: Properties by which errors are looked at, and how many bins each unit of them has.
+PROPERTY_BINS = {"r": 2, "petroR50_r": 2, "expAB_r": 10}
+
+
 def _pred(spark, folder):
     return read_table(spark, folder, "predictions")
 
@@ -102,6 +106,22 @@ def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("header", True).schema(table.schema).csv(path)
 
 
+def errors_by_property(spark: SparkSession, folder: str) -> DataFrame:
+    """How each true class is predicted as galaxies get fainter (r), larger (petroR50_r) or rounder (expAB_r).
+
+    Each property has its own bins, of half a magnitude, half an arcsecond and
+    a tenth. `share` is taken over the rows of one model, bin and true class. A
+    missing or infinite value leaves a row out for that property alone.
+    """
+    scored = ev.with_prediction(_pred(spark, folder)).select("model", "objid", "y_true", "y_pred")
+    photo = read_table(spark, folder, "photo_obj").select("objid", *PROPERTY_BINS)
+    cells = F.array(*[F.struct(F.lit(name).alias("property"), (F.col(name) * per_unit).alias("at"))
+                      for name, per_unit in PROPERTY_BINS.items()])
+    counts = scored.join(photo, "objid").select("model", "y_true", "y_pred", F.inline(cells)).where(
+        F.abs("at") < float("inf")).groupBy("model", "property", F.floor("at").alias("bin"), "y_true", "y_pred").agg(F.count("*").alias("n"))
+    return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("model", "property", "bin", "y_true")))
+
+
 def shared_test_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Models compared two by two on the objects that both scored.
 
@@ -252,6 +272,16 @@ SELECT a.model AS model_a, b.model AS model_b, count(ha) AS n, count(*) FILTER (
 FROM models a JOIN models b ON (a.place, a.model) < (b.place, b.model)
 LEFT JOIN shared ON ma = a.model AND mb = b.model GROUP BY ALL"""
 
+ERRORS_BY_PROPERTY_SQL = "WITH " + SCORED_CTE + """,
+joined AS (SELECT * FROM scored JOIN photo_obj USING (objid)),
+points AS (
+  SELECT model, 'r' AS property, r * 2 AS place, y_true, y_pred FROM joined
+  UNION ALL SELECT model, 'petroR50_r', petroR50_r * 2, y_true, y_pred FROM joined
+  UNION ALL SELECT model, 'expAB_r', expAB_r * 10, y_true, y_pred FROM joined)
+SELECT *, n / sum(n) OVER (PARTITION BY model, property, bin, y_true) AS share
+FROM (SELECT model, property, floor(place)::BIGINT AS bin, y_true, y_pred, count(*) AS n
+      FROM points WHERE isfinite(place) GROUP BY ALL)"""
+
 CONFUSION_MATRIX_SQL = "WITH " + SCORED_CTE + "SELECT model, y_true, y_pred, n FROM cm"
 
 COMPLETENESS_RELIABILITY_SQL = "WITH " + SCORED_CTE + """

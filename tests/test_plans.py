@@ -22,6 +22,8 @@ JOBS = [
     profile.describe_columns, profile.null_profile, profile.class_feature_stats, profile.feature_histogram,
     profile.kernel_density, profile.box_stats, profile.feature_correlation, profile.diagram_density,
     profile.approx_column_quantiles, profile.approx_class_medians, profile.exploratory_profile,
+    catalog.vote_threshold_sweep, catalog.repeated_detections, profile.class_diagrams, profile.feature_separation,
+    evaluation.errors_by_property,
 ]
 
 
