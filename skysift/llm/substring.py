@@ -244,7 +244,10 @@ def passages_of(text: str | None, quotes) -> tuple[list[tuple], list[tuple]]:
 
 
 def _open_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, stretches: list, equal: list, passages: list) -> list[tuple]:
-    """Runs of WORDS words that start in the stretches and are not in an `equal` part; never one word over and over."""
+    """Runs of WORDS words that start in the stretches and are not in an `equal` part; never one word over and over.
+
+    The first of equal ones also has their number, and the first free one is marked to be asked for.
+    """
     wanted = np.zeros(max(0, len(words) - WORDS + 1), bool)
     for stretch in stretches:
         for first, end in zip(stretch["at"], stretch["other_at"]):
@@ -262,8 +265,15 @@ def _open_runs(words: np.ndarray, starts: np.ndarray, ends: np.ndarray, stretche
         for passage in passages:
             free &= (begin < passage[0]) | (stop > passage[1])
         hashes = shingle_hashes(words[first:end + WORDS - 1], WORDS).view(np.int64)
-        out += zip(hashes.tolist(), places.tolist(), begin.tolist(), stop.tolist(), free.tolist())
-    return out
+        out.append((hashes, places, begin, stop, free))
+    if not out:
+        return []
+    hashes, places, begin, stop, free = map(np.concatenate, zip(*out))
+    _, first, times = np.unique(hashes, return_index=True, return_counts=True)
+    _, first_free = np.unique(hashes[free], return_index=True)
+    found, asked = np.zeros(len(hashes), np.int64), np.zeros(len(hashes), bool)
+    found[first], asked[np.flatnonzero(free)[first_free]] = times, True
+    return list(zip(*(values.tolist() for values in (hashes, places, begin, stop, free, found, asked))))
 
 
 def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str]:
@@ -295,13 +305,14 @@ def _with_quotes(docs: DataFrame) -> tuple[DataFrame, str]:
 
 _PASSAGE = ("start: long, end: long, words: long, source_doc_id: long, source_start: long, source_end: long, "
             "similarity: double")
+_RUN = "run: long, word: int, start: long, end: long, free: boolean, times: int, asked: boolean"
 
 
 def _passages(docs: DataFrame) -> DataFrame:
     """The repeated passages of `docs`, with a hash of the text as `version`, since rows may share an id."""
     quoting, name = _with_quotes(docs.select("doc_id", "text"))
     kind = (f"struct<passages: array<struct<{_PASSAGE}>>, "
-            "runs: array<struct<run: long, word: int, start: long, end: long, free: boolean>>>")
+            f"runs: array<struct<{_RUN}>>>")
 
     def run(texts: pd.Series, quotes: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([passages_of(*row) for row in zip(texts, quotes)], columns=["passages", "runs"])
@@ -317,36 +328,46 @@ def _settle(words: np.ndarray, runs: np.ndarray, starts: np.ndarray, ends: np.nd
             ) -> tuple[list[tuple], list[tuple]]:
     """Stretches of a text's free runs that the `met` sequences hold in the same order, and the free runs left over.
 
-    Each sequence comes with the place of its first run in the text. One that
-    the text itself is the first to have settles its runs without a link.
+    A sequence is looked for wherever its first run is. Where the text itself
+    is the first to have it, its runs are settled without a link. Links that
+    return to the same place at once, as in a text that says a few words over
+    and over, become one.
     """
     links, left = [], np.array(free, bool)
-    for seq in () if met is None else met:
+    places = [(seq, i) for seq in (() if met is None else met) for i in np.flatnonzero(runs == seq["runs"][0])]
+    for seq, i in places:
         theirs = seq["words"]
-        wanted = seq["word"] + theirs - theirs[0]
+        wanted = words[i] + theirs - theirs[0]
         at = np.minimum(np.searchsorted(words, wanted), len(words) - 1)
         same = left[at] & (words[at] == wanted) & (runs[at] == seq["runs"])
         left[at[same]] = False
-        if not seq["own"]:
+        if not (seq["own"] and starts[i] == seq["starts"][0]):
             for a, b in np.flatnonzero(np.diff(np.pad(same, 1).astype(np.int8))).reshape(-1, 2).tolist():
                 links.append((seq["source"], int(wanted[a]), int(wanted[b - 1]), int(starts[at[a]]), int(ends[at[b - 1]]),
                               int(theirs[a]), int(seq["starts"][a]), int(seq["ends"][b - 1])))
-    return links, list(zip(*(values[left].tolist() for values in (runs, words, starts, ends))))
+    joined: list[tuple] = []
+    for link in sorted(links):
+        last = joined[-1] if joined else None
+        if last and link[0] == last[0] and link[1] == last[2] + 1 and last[6] <= link[6] < last[7] and link[5] <= last[5] + last[2] - last[1]:
+            joined[-1] = (*last[:2], link[2], last[3], link[4], *last[5:7], max(last[7], link[7]))
+        else:
+            joined.append(link)
+    return joined, list(zip(*(values[left].tolist() for values in (runs, words, starts, ends))))
 
 
 def _equal_passages(found: DataFrame) -> DataFrame:
     """Passages made of the free runs that an earlier place has word for word; neighbours join.
 
-    Runs that follow each other at their first place and occur equally often
-    form a sequence. A text looks up sequences by their first run, so that a
+    Runs that follow each other at their first place and are in equally
+    many texts form a sequence. A text looks up sequences by their first run, so that a
     common passage costs each text that holds it one row, not one for each of
     its runs. Runs that this leaves open are looked up one by one.
     """
     spark = found.sparkSession
     found = found.filter("size(runs) > 0").select("doc_id", "version", "runs").dropDuplicates(["doc_id", "version"])
-    runs = found.select("doc_id", "version", F.inline("runs"))
-    firsts = materialize(spark, runs.groupBy("run").agg(
-        F.min(F.struct("doc_id", "start", "end", "word")).alias("first"), F.count("*").alias("n")).filter("n > 1").select(
+    runs = found.select("doc_id", "version", F.inline(F.filter("runs", lambda r: (r["times"] > 0) | r["asked"])))
+    firsts = materialize(spark, runs.filter("times > 0").groupBy("run").agg(
+        F.min(F.struct("doc_id", "start", "end", "word")).alias("first"), F.count("*").alias("n"), F.sum("times").alias("times")).filter("times > 1").select(
         "run", "n", F.col("first.doc_id").cast("long").alias("source"), F.col("first.word").alias("source_word"),
         F.col("first.start").alias("source_start"), F.col("first.end").alias("source_end")), "first_places")
 
@@ -356,9 +377,8 @@ def _equal_passages(found: DataFrame) -> DataFrame:
         "source", "sequence", F.expr(f"source_word div {SEQUENCE}")).agg(
         F.sort_array(F.collect_list(F.struct("source_word", "run", "source_start", "source_end"))).alias("all")).select(
         "source", "all", F.col("all")[0]["run"].alias("run"))
-    own = (F.col("doc_id") == F.col("source")) & (F.col("start") == F.col("all")[0]["source_start"])
-    met = lookup(runs.filter("free"), sequences, ["run"], "doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct(
-        "word", own.alias("own"), "source", F.col("all.source_word").alias("words"), F.col("all.run").alias("runs"),
+    met = lookup(runs.filter("asked"), sequences, ["run"], "doc_id").groupBy("doc_id", "version").agg(F.collect_list(F.struct(
+        (F.col("doc_id") == F.col("source")).alias("own"), "source", F.col("all.source_word").alias("words"), F.col("all.run").alias("runs"),
         F.col("all.source_start").alias("starts"), F.col("all.source_end").alias("ends"))).alias("met"))
 
     link = ("source: long, word: int, until: int, start: long, end: long, source_word: int, source_start: long, "

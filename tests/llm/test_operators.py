@@ -244,6 +244,20 @@ def test_passages_held_in_parts_by_earlier_documents_are_found(spark, copies):
     assert texts == {i: prose(600 + i, 30).split() if i % 4 == 3 else text.split() for i, text in rows}
 
 
+def test_a_few_words_said_over_and_over_are_one_passage(spark):
+    turns = "tick tock " * 300  # made-up text that repeats two words
+    rows = [(n, f"{prose(700 + n, 60)} {turns}{prose(720 + n, 60)}") for n in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = collections.defaultdict(list)
+    for r in substring.repeated_passages(docs).collect():
+        found[r["doc_id"]].append((r["start"], r["end"]))
+    for n, text in rows[1:]:
+        assert len(found[n]) <= 3
+        assert "tick tock tick" not in text.encode()[max(e for _, e in found[n]):].decode()
+    left = {r["doc_id"]: r["text"] for r in substring.remove_repeated_passages(docs).collect()}
+    assert all(left[n].count("tick") < 50 for n in range(1, 6))
+
+
 def test_katz_matches_a_plain_model_and_sums_to_one(spark, docs, texts, none):
     made = [(i, prose(i % 7, 40 + i) if i % 9 else None) for i in range(60)]
     frame = spark.createDataFrame(made, "doc_id long, text string").repartition(4)
