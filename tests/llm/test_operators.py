@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from skysift.llm import (byte_bpe, decision_list, graph, katz, language, packing, quality_model, sharding, simhash,
+from skysift.llm import (byte_bpe, decision_list, katz, language, packing, quality_model, sharding, simhash,
                          substring, winnowing)
+from skysift.operators import graph
 from skysift.llm.text import RATES, split_by_ids, statistics, stored_statistics
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string, run long, size string"
@@ -244,18 +245,15 @@ def test_passages_held_in_parts_by_earlier_documents_are_found(spark, copies):
     assert texts == {i: prose(600 + i, 30).split() if i % 4 == 3 else text.split() for i, text in rows}
 
 
-def test_a_few_words_said_over_and_over_are_one_passage(spark):
-    turns = "tick tock " * 300  # made-up text that repeats two words
-    rows = [(n, f"{prose(700 + n, 60)} {turns}{prose(720 + n, 60)}") for n in range(6)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = collections.defaultdict(list)
-    for r in substring.repeated_passages(docs).collect():
-        found[r["doc_id"]].append((r["start"], r["end"]))
-    for n, text in rows[1:]:
-        assert len(found[n]) <= 3
-        assert "tick tock tick" not in text.encode()[max(e for _, e in found[n]):].decode()
-    left = {r["doc_id"]: r["text"] for r in substring.remove_repeated_passages(docs).collect()}
-    assert all(left[n].count("tick") < 50 for n in range(1, 6))
+def test_runs_that_return_to_one_place_are_one_link():
+    words = np.arange(10, 30)
+    runs = np.where(words % 2, 8, 5)  # made-up hashes of a text that says two words in turn
+    earlier = {"own": False, "source": 7, "words": np.array([124, 125]), "runs": np.array([5, 8]),
+               "starts": np.array([600, 605]), "ends": np.array([850, 855])}
+    links, rest = substring._settle(words, runs, words * 5, words * 5 + 250, np.ones(20, bool), [earlier])
+    assert links == [(7, 10, 29, 50, 395, 124, 600, 855)] and rest == []
+    links, rest = substring._settle(words, runs, words * 5, words * 5 + 250, np.ones(20, bool), None)
+    assert links == [] and len(rest) == 20
 
 
 def test_katz_matches_a_plain_model_and_sums_to_one(spark, docs, texts, none):
