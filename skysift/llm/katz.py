@@ -27,6 +27,9 @@ LARGEST = 5
 #: Tokens in a block, and bytes of text to a bucket of keys; both bound a task's memory.
 BLOCK = 2_000_000
 BUCKET_BYTES = 20_000_000
+#: The least share of each context that is left to words not seen after it. Without it, a context that text repeats
+#: often leaves them next to nothing, and texts that go on otherwise score far below single words.
+LEFT = 0.05
 #: The token at each text's end, which is also what its first word follows.
 END = np.uint64(1)
 _DOCS = np.dtype([("doc_id", "<i8"), ("known_id", "?"), ("train", "?"), ("length", "<i8")])
@@ -96,14 +99,9 @@ class _Block:
 
 
 def _deal(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of the keys by bucket, and where each bucket begins in it."""
+    """An order of the keys by bucket, ascending in each, and where each bucket begins in it."""
     bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
-    return np.argsort(bucket, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
-
-
-def _short(keys: np.ndarray) -> np.ndarray:
-    """The upper 40 bits of pair hashes: in a bucket of millions, about one in 300,000 pairs meets another's."""
-    return np.ascontiguousarray(keys.view(np.uint8).reshape(-1, 8)[:, 3:])
+    return np.lexsort((keys, bucket)), np.concatenate([[0], np.cumsum(np.bincount(bucket, minlength=buckets))])
 
 
 def _questions(buckets: int):
@@ -118,9 +116,8 @@ def _questions(buckets: int):
                     order, cuts = _deal(keys, buckets)
                     for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])):
                         if b > a:
-                            asked = keys[order[a:b]]
-                            out.append((kind, bucket, row.block, (_short(asked) if kind else asked).tobytes(),
-                                        _pack(counts[order[a:b]])))
+                            steps = np.diff(keys[order[a:b]], prepend=np.uint64(0))  # smaller than the keys
+                            out.append((kind, bucket, row.block, _pack(steps), _pack(counts[order[a:b]])))
                 yield pd.DataFrame(out, columns=["kind", "bucket", "block", "keys", "counts"])
     return run
 
@@ -134,13 +131,7 @@ def _answers(asked: pd.DataFrame) -> pd.DataFrame:
     """
     asked = asked.sort_values("block")
     kind = int(asked["kind"].iloc[0])
-    if kind:
-        raw = np.frombuffer(b"".join(asked["keys"]), np.uint8).reshape(-1, 5)
-        keys = np.zeros((len(raw), 8), np.uint8)
-        keys[:, :5] = raw
-        keys = keys.view(np.uint64).ravel()
-    else:
-        keys = np.frombuffer(b"".join(asked["keys"]), np.uint64)
+    keys = np.concatenate([np.cumsum(_unpack(steps, np.uint64)) for steps in asked["keys"]])
     counts = [_unpack(c, np.uint32) for c in asked["counts"]]
     _, first, place = np.unique(keys, return_index=True, return_inverse=True)
     totals = np.bincount(place, np.concatenate(counts)).astype(np.int64)
@@ -193,8 +184,8 @@ class _Model:
         return np.where(counts > 0, known, self.unknown)
 
     def pair(self, counts: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Discounted probabilities of seen pairs; half a count more of the first word leaves something for the rest."""
-        return self.pair_discounts[np.minimum(counts, LARGEST + 1)] * counts / (before + 0.5)
+        """Discounted probabilities of seen pairs; those of a first word add up to 1 - LEFT at most."""
+        return (1 - LEFT) * self.pair_discounts[np.minimum(counts, LARGEST + 1)] * counts / np.maximum(before, 1)
 
 
 def _scores(model: _Model, buckets: int):

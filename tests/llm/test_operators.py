@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from skysift.llm import (byte_bpe, decision_list, katz, language, packing, quality_model, sharding, simhash,
                          substring, winnowing)
 from skysift.operators import graph
-from skysift.llm.text import RATES, split_by_ids, statistics, stored_statistics
+from skysift.llm.text import MIX, RATES, hash_words, mix, split_by_ids, statistics, stored_statistics
 
 SCHEMA = "doc_id long, text string, lang string, source string, extra string, run long, size string"
 VOCABULARY = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -292,6 +292,31 @@ def test_katz_matches_a_plain_model_and_sums_to_one(spark, docs, texts, none):
     assert katz.score_documents(none, F.lit(True)).count() == 0
 
 
+def test_katz_tells_pairs_apart_by_their_whole_hash(spark):
+    names = [f"w{i}" for i in range(2400)]
+    words = hash_words([w.encode() for w in names])
+    keys = mix(words[:, None] * MIX + words).ravel()
+    order = np.argsort(keys)
+    alike = np.flatnonzero(np.diff(keys[order] >> np.uint64(24)) == 0)  # equal in 40 of 64 bits
+    pairs = ((*divmod(order[k], 2400), *divmod(order[k + 1], 2400)) for k in alike)
+    a, b, c, d = next(p for p in pairs if len(set(p)) == 4)
+
+    def score(frequent: str) -> float:
+        rows = [(1, f"{names[a]} {names[b]}"), (2, f"{frequent} " * 50), (3, f"{names[a]} {names[a]}")]
+        scored = katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3)
+        return scored.filter("doc_id = 3").first()["score"]
+
+    assert math.isclose(score(f"{names[c]} {names[d]}"), score("ta ri"), rel_tol=1e-9)
+
+
+def test_katz_leaves_something_to_new_pairs_of_frequent_words(spark):
+    rows = [(1, "ta ri " * 2000), (2, "lu mo " * 2000), (3, "ta lu " * 50)]
+    scored = katz.score_documents(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") < 3)
+    row = scored.filter("doc_id = 3").first()
+    assert row["score"] > row["base_score"] + 1.1 * row["n_tokens"] * math.log10(katz.LEFT)
+    assert katz.LEFT >= 0.01
+
+
 def test_statistics_of_odd_texts():
     assert statistics(None) == statistics("") == (0,) * 10
     text = "A b c\nA b c\n\n x#1! é b c A"
