@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from skysift.operators.convnet import FilterBank, block_outputs, maxpool2, normalise
 from skysift.operators.mlp import Network
 from skysift.schema import IMAGE_TYPE
-from skysift.sources.npy import image_arrays, image_struct
+from skysift.sources.npy import image_arrays, image_struct, in_small_batches
 
 
 def bilinear_weights(n_in: int, n_out: int) -> np.ndarray:
@@ -92,7 +92,7 @@ def gradcam_frame(rows: DataFrame, bank: FilterBank, net: Network, classes: list
     ddl = (f"objid bigint, target_class string, probability double, heatmap {IMAGE_TYPE.simpleString()}, "
            f"heatmap_upsampled {IMAGE_TYPE.simpleString()}")
     cols = ["objid", "image"] + (["tab"] if has_tab else []) + (["explain"] if chosen else [])
-    return rows.select(*cols).mapInArrow(part, ddl)
+    return in_small_batches(rows.select(*cols)).mapInArrow(part, ddl)
 
 
 def top_deviations(df: DataFrame, names: list[str], means: list[float], scales: list[float], n: int = 8

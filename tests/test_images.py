@@ -5,7 +5,9 @@ from __future__ import annotations
 import io
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 
 def _npy(arr) -> bytes:
@@ -123,3 +125,36 @@ def test_feature_and_image_stores_round_trip(spark, sf01, tmp_path):
     save_images(imgs, str(tmp_path / "i"))
     rows = lambda df: sorted((r["objid"], tuple(r["image"]["data"])) for r in df.collect())
     assert rows(load_images(spark, str(tmp_path / "i"))) == rows(imgs)
+
+
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def test_python_gets_few_images_at_a_time(spark):
+    from skysift.sources.npy import BATCH_BYTES, in_small_batches
+    spark.conf.set(BATCH_SETTING, "64m")
+    content = _npy(np.zeros((64, 64, 3), np.float32))
+    files = spark.range(0, 200, 1, 1).select(F.lit(content).alias("content"))
+
+    def sizes(batches):
+        for b in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([b.num_rows])], names=["n"])
+
+    found = [r["n"] for r in in_small_batches(files).mapInArrow(sizes, "n long").collect()]
+    assert sum(found) == 200 and max(found) <= 1 + BATCH_BYTES // len(content)
+
+
+@pytest.mark.parametrize("work", ["read", "preprocess", "features", "augment", "explain", "write"])
+def test_image_work_asks_for_small_batches(spark, tmp_path, work):
+    from skysift.operators import augment, convnet, explain, images
+    from skysift.schema import IMAGE_TYPE
+    from skysift.sources import npy
+    spark.conf.set(BATCH_SETTING, "64m")
+    rows = spark.createDataFrame([], f"path string, objid long, content binary, image {IMAGE_TYPE.simpleString()}")
+    {"read": lambda: npy.read_image_files(rows),
+     "preprocess": lambda: images.preprocess_images(rows),
+     "features": lambda: convnet.feature_frame(rows, convnet.random_bank(3), ["objid"]),
+     "augment": lambda: augment.augment(rows),
+     "explain": lambda: explain.gradcam_frame(rows, None, None, []),
+     "write": lambda: npy.write_image_files(rows, str(tmp_path))}[work]()
+    assert int(spark.conf.get(BATCH_SETTING).removesuffix("b")) == npy.BATCH_BYTES
