@@ -33,6 +33,12 @@ def test_smote_balances_and_stays_on_segments(spark):
     assert sorted(map(key, out)) == sorted(map(key, again))
 
 
+def test_smote_blocks_of_images_stay_small():
+    from skysift.operators.smote import _block_count
+    dims = 15 + 64 * 64 * 3
+    assert 100_000 / _block_count(100_000, dims) * dims * 8 <= 50_000_000  # bytes of a block's vectors
+
+
 def test_smote_neighbours_are_nearest(spark):
     from skysift.operators.smote import nearest_same_class
     rng = np.random.default_rng(5)
