@@ -158,3 +158,11 @@ def test_image_work_asks_for_small_batches(spark, tmp_path, work):
      "explain": lambda: explain.gradcam_frame(rows, None, None, []),
      "write": lambda: npy.write_image_files(rows, str(tmp_path))}[work]()
     assert int(spark.conf.get(BATCH_SETTING).removesuffix("b")) == npy.BATCH_BYTES
+
+
+@pytest.mark.parametrize("query", ["rgb_composite"])
+def test_image_queries_ask_for_small_batches(spark, sf001, query):
+    from skysift.plans import images
+    spark.conf.set(BATCH_SETTING, "64m")
+    getattr(images, query)(spark, sf001)
+    assert spark.conf.get(BATCH_SETTING) == "2000000"
