@@ -160,7 +160,7 @@ def test_image_work_asks_for_small_batches(spark, tmp_path, work):
     assert int(spark.conf.get(BATCH_SETTING).removesuffix("b")) == npy.BATCH_BYTES
 
 
-@pytest.mark.parametrize("query", ["rgb_composite", "attach_images", "image_stats"])
+@pytest.mark.parametrize("query", ["rgb_composite", "attach_images", "image_stats", "read_image_files"])
 def test_image_queries_ask_for_small_batches(spark, sf001, query):
     from skysift.plans import images
     spark.conf.set(BATCH_SETTING, "64m")
